@@ -1,0 +1,169 @@
+"""Tables kept as Parquet folders under one root, replaced by publishing a new version.
+
+Plain Parquet has no transactional overwrite, and overwriting a path that the same
+plan reads destroys it. So a table here is a set of data folders plus a sequence of
+small manifests::
+
+    <root>/<layer>/<table>/data/run=<id>/part-*.parquet              unpartitioned
+    <root>/<layer>/<table>/data/<col>=<value>/run=<id>/part-*.parquet  partitioned
+    <root>/<layer>/<table>/_manifest/v00000007                        data folders of v7
+
+Writing stages the new contents in folders no version points at yet, then commits
+by creating the next manifest (write to a unique name, then rename, which fails if
+another writer got there first). Readers only follow committed manifests, so a write
+that stops half way leaves the previous version in place and the rerun simply writes
+again. A partitioned table replaces only the partitions a change touches: the next
+manifest reuses every other partition folder, and a partition left without rows
+drops out of the manifest. Nothing is deleted; superseded folders stay readable as
+older versions until an operator removes them.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+_RUN = "run"
+
+
+class TableStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark._jvm
+        self._jvm = jvm
+        self._conf = spark._jsc.hadoopConfiguration()
+
+    # -- file system helpers -------------------------------------------------
+    def _path(self, p: str):
+        return self._jvm.org.apache.hadoop.fs.Path(p)
+
+    def _fs(self, p: str):
+        return self._path(p).getFileSystem(self._conf)
+
+    def table_dir(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _manifest_dir(self, name: str) -> str:
+        return f"{self.table_dir(name)}/_manifest"
+
+    def _versions(self, name: str) -> list[int]:
+        d = self._manifest_dir(name)
+        fs = self._fs(d)
+        if not fs.exists(self._path(d)):
+            return []
+        out = []
+        for st in fs.listStatus(self._path(d)):
+            n = st.getPath().getName()
+            if n.startswith("v") and n[1:].isdigit():
+                out.append(int(n[1:]))
+        return sorted(out)
+
+    def _read_manifest(self, name: str, version: int) -> dict:
+        p = f"{self._manifest_dir(name)}/v{version:08d}"
+        stream = self._fs(p).open(self._path(p))
+        try:
+            text = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text)
+
+    def _commit(self, name: str, manifest: dict, expected_version: int) -> int:
+        version = expected_version + 1
+        final = f"{self._manifest_dir(name)}/v{version:08d}"
+        tmp = f"{self._manifest_dir(name)}/.tmp-{uuid.uuid4().hex}"
+        fs = self._fs(final)
+        fs.mkdirs(self._path(self._manifest_dir(name)))
+        out = fs.create(self._path(tmp), False)
+        try:
+            out.write(bytearray(json.dumps(manifest).encode("utf-8")))
+        finally:
+            out.close()
+        if fs.exists(self._path(final)) or not fs.rename(self._path(tmp), self._path(final)):
+            raise RuntimeError(f"concurrent write to table {name}: version {version} exists")
+        return version
+
+    # -- public API ---------------------------------------------------------
+    def version(self, name: str) -> int:
+        v = self._versions(name)
+        return v[-1] if v else 0
+
+    def exists(self, name: str) -> bool:
+        return self.version(name) > 0
+
+    def manifest(self, name: str) -> dict | None:
+        v = self.version(name)
+        return self._read_manifest(name, v) if v else None
+
+    def read(self, name: str, version: int | None = None) -> DataFrame | None:
+        """Latest committed contents (or a given version); None if never written."""
+        v = version or self.version(name)
+        if not v:
+            return None
+        m = self._read_manifest(name, v)
+        schema = StructType.fromJson(m["schema"])
+        if not m["paths"]:
+            return self.spark.createDataFrame([], schema)
+        base = f"{self.table_dir(name)}/data"
+        read_schema = StructType(list(schema.fields) + [StructField(_RUN, StringType(), True)])
+        df = (self.spark.read.schema(read_schema).option("basePath", base)
+              .parquet(*[f"{base}/{p}" for p in m["paths"]]))
+        return df.select(*schema.fieldNames())
+
+    def ensure(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
+        """Create an empty typed table if it does not exist."""
+        if not self.exists(name):
+            self._commit(name, {"schema": schema.jsonValue(), "partition_by": partition_by,
+                                "paths": []}, 0)
+
+    def drop(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
+        """Replace the table by an empty typed one (older versions stay on disk)."""
+        self._commit(name, {"schema": schema.jsonValue(), "partition_by": partition_by,
+                            "paths": []}, self.version(name))
+
+    def _stage(self, name: str, df: DataFrame, partition_by: str | None) -> tuple[str, list[str]]:
+        run = f"{self.version(name) + 1:08d}-{uuid.uuid4().hex[:8]}"
+        base = f"{self.table_dir(name)}/data"
+        staged = df.withColumn(_RUN, F.lit(run))
+        if partition_by:
+            # cluster rows by partition so each folder gets few files; the rebalance
+            # hint lets adaptive execution split a partition that is unusually large
+            (staged.hint("rebalance", partition_by)
+                   .write.mode("append").partitionBy(partition_by, _RUN).parquet(base))
+            fs = self._fs(base)
+            found = fs.globStatus(self._path(f"{base}/{partition_by}=*/{_RUN}={run}"))
+            paths = []
+            for st in found or []:
+                p = st.getPath()
+                paths.append(f"{p.getParent().getName()}/{p.getName()}")
+            return run, sorted(paths)
+        staged.write.mode("append").partitionBy(_RUN).parquet(base)
+        return run, [f"{_RUN}={run}"]
+
+    def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> int:
+        """Replace the whole table with ``df``."""
+        expected = self.version(name)
+        _, paths = self._stage(name, df, partition_by)
+        return self._commit(name, {"schema": df.schema.jsonValue(), "partition_by": partition_by,
+                                   "paths": paths}, expected)
+
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: str,
+                           touched: list) -> int:
+        """Replace only the partitions in ``touched`` with the rows of ``df`` (which must
+        hold the complete next contents of exactly those partitions). Partitions of
+        ``touched`` without rows in ``df`` leave the table; all others are reused."""
+        expected = self.version(name)
+        old = self._read_manifest(name, expected) if expected else {"paths": []}
+        _, new_paths = self._stage(name, df, partition_by)
+        drop = {f"{partition_by}={v}" for v in touched}
+        kept = [p for p in old["paths"] if p.split("/")[0] not in drop]
+        return self._commit(name, {"schema": df.schema.jsonValue(), "partition_by": partition_by,
+                                   "paths": sorted(kept + new_paths)}, expected)
+
+    def partition_folders(self, name: str) -> list[str]:
+        m = self.manifest(name)
+        return sorted({p.split("/")[0] for p in m["paths"]}) if m else []
