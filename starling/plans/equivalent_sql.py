@@ -1,9 +1,333 @@
 """SQL statements (DuckDB dialect) that state what some queries return, over the raw
 feeds registered as views under their own names. Tests run them next to the Spark
-jobs and compare results."""
+jobs and compare results; they are written independently of the DataFrame code.
+
+Surrogate keys follow the library's rule for a first load: rank by natural key.
+"""
 
 from __future__ import annotations
 
+# Accepted time layouts as (exact shape, strptime format), tried in this order.
+_TIME_LAYOUTS = [
+    ("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", "%Y-%m-%d %H:%M:%S"),
+    ("[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", "%Y/%m/%d %H:%M:%S"),
+    ("[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}", "%d/%m/%Y %H:%M:%S"),
+    ("[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}", "%d-%m-%Y %H:%M:%S"),
+    ("[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d"),
+    ("[0-9]{4}/[0-9]{2}/[0-9]{2}", "%Y/%m/%d"),
+    ("[0-9]{2}/[0-9]{2}/[0-9]{4}", "%d/%m/%Y"),
+    ("[0-9]{2}-[0-9]{2}-[0-9]{4}", "%d-%m-%Y"),
+]
+# The same layouts in the names reports use for them.
+_LAYOUT_NAMES = ["yyyy-MM-dd HH:mm:ss", "yyyy/MM/dd HH:mm:ss", "dd/MM/yyyy HH:mm:ss",
+                 "dd-MM-yyyy HH:mm:ss", "yyyy-MM-dd", "yyyy/MM/dd", "dd/MM/yyyy", "dd-MM-yyyy"]
+
+
+def time_sql(col: str) -> str:
+    whens = " ".join(f"WHEN regexp_full_match({col}, '{shape}') THEN try_strptime({col}, '{fmt}')"
+                     for shape, fmt in _TIME_LAYOUTS)
+    return f"(CASE {whens} END)"
+
+
+def time_outcome_sql(col: str) -> str:
+    whens = " ".join(
+        f"WHEN regexp_full_match({col}, '{shape}') AND try_strptime({col}, '{fmt}') IS NOT NULL THEN '{name}'"
+        for (shape, fmt), name in zip(_TIME_LAYOUTS, _LAYOUT_NAMES))
+    return f"(CASE WHEN {col} IS NULL THEN 'null_input' {whens} ELSE 'unparsed' END)"
+
+
+def money_sql(col: str) -> str:
+    return f"TRY_CAST(replace({col}, ',', '.') AS DECIMAL(18,2))"
+
+
+def _txt(c: str) -> str:
+    return f"coalesce({c}, '')"
+
+
+def _dec(c: str, zero: str = "0.00") -> str:
+    return f"coalesce(CAST({c} AS VARCHAR), '{zero}')"
+
+
+def _ts(c: str) -> str:
+    return f"coalesce(strftime({c}, '%Y-%m-%d %H:%M:%S'), '')"
+
+
+def _hash(*parts: str) -> str:
+    return f"sha256(concat_ws('||', {', '.join(parts)}))"
+
+
+AS_OF = "TIMESTAMP '2026-01-01 00:00:00'"
+OPEN_END = "TIMESTAMP '9999-12-31 00:00:00'"
+
+
+def _orders_stage(cutoff: str | None, where: str = "TRUE") -> str:
+    window = f"AND t >= {cutoff}" if cutoff else ""
+    return f"""
+    SELECT order_id, customer_id, CAST(t AS DATE) AS order_date, order_status, total_amount,
+           {_hash(_txt('customer_id'), "coalesce(strftime(CAST(t AS DATE), '%Y-%m-%d'), '')",
+                  _txt('order_status'), _dec('total_amount'))} AS row_hash
+    FROM (
+      SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY t DESC NULLS LAST,
+                customer_id DESC NULLS LAST, order_status DESC NULLS LAST,
+                total_amount DESC NULLS LAST) AS rn
+      FROM (SELECT order_id, customer_id, {time_sql('order_date')} AS t,
+                   trim(upper(order_status)) AS order_status, {money_sql('total_amount')} AS total_amount
+            FROM raw_orders WHERE order_id IS NOT NULL AND ({where}))
+      WHERE t IS NOT NULL {window}
+    ) WHERE rn = 1"""
+
+
+def _items_stage(cutoff: str | None, where: str = "TRUE") -> str:
+    window = f"AND updated_at >= {cutoff}" if cutoff else ""
+    return f"""
+    SELECT order_item_id, order_id, product_id, quantity, unit_price, discount_amount, updated_at,
+           {_hash(_dec('quantity'), _dec('unit_price'), _dec('discount_amount'), _ts('updated_at'))} AS row_hash
+    FROM (
+      SELECT *, row_number() OVER (PARTITION BY order_id, product_id ORDER BY updated_at DESC NULLS LAST,
+                order_item_id DESC NULLS LAST, quantity DESC NULLS LAST, unit_price DESC NULLS LAST,
+                discount_amount DESC NULLS LAST) AS rn
+      FROM (SELECT order_item_id, order_id, product_id, {money_sql('quantity')} AS quantity,
+                   {money_sql('unit_price')} AS unit_price,
+                   {money_sql("coalesce(discount_amount, '0')")} AS discount_amount,
+                   {time_sql('updated_at')} AS updated_at
+            FROM raw_order_items
+            WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND ({where}))
+      WHERE updated_at IS NOT NULL {window}
+    ) WHERE rn = 1"""
+
+
+def _products_stage(where: str = "TRUE") -> str:
+    return f"""
+    SELECT product_id, product_name, category, subcategory, brand, cost_price, list_price, is_active,
+           last_update,
+           {_hash(_txt('product_name'), _txt('category'), _txt('subcategory'), _txt('brand'),
+                  _dec('cost_price'), _dec('list_price'), _txt('is_active'), _ts('last_update'))} AS row_hash
+    FROM (
+      SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY last_update DESC NULLS LAST,
+                product_name DESC NULLS LAST, category DESC NULLS LAST, subcategory DESC NULLS LAST,
+                brand DESC NULLS LAST, cost_price DESC NULLS LAST, list_price DESC NULLS LAST,
+                is_active DESC NULLS LAST) AS rn
+      FROM (SELECT product_id, product_name, category, subcategory, brand,
+                   {money_sql('cost_price')} AS cost_price, {money_sql('list_price')} AS list_price,
+                   upper(is_active) AS is_active, {time_sql('last_update')} AS last_update
+            FROM raw_products WHERE product_id IS NOT NULL AND ({where}))
+    ) WHERE rn = 1"""
+
+
+def _customers_stage(as_of: str, cutoff: str, where: str = "TRUE") -> str:
+    return f"""
+    SELECT customer_id, customer_name, email, city, state, coalesce(t, {as_of}) AS start_at,
+           {_hash(_txt('customer_name'), _txt('email'), _txt('city'), _txt('state'))} AS row_hash
+    FROM (
+      SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY t DESC NULLS LAST,
+                customer_name DESC NULLS LAST, email DESC NULLS LAST, city DESC NULLS LAST,
+                state DESC NULLS LAST) AS rn
+      FROM (SELECT customer_id, customer_name, lower(email) AS email, city, trim(upper(state)) AS state,
+                   {time_sql('last_update_date')} AS t
+            FROM raw_customers WHERE customer_id IS NOT NULL AND ({where}))
+      WHERE coalesce(t, {as_of}) >= {cutoff}
+    ) WHERE rn = 1"""
+
+
+DAILY_REVENUE_FULL_HISTORY_SQL = f"""
+WITH o AS ({_orders_stage(None)}), i AS ({_items_stage(None)})
+SELECT o.order_date AS data,
+       CAST(sum(CAST(i.quantity * i.unit_price - coalesce(i.discount_amount, 0) AS DECIMAL(18,2)))
+            AS DECIMAL(28,2)) AS receita_liquida,
+       CAST(sum(i.quantity) AS DECIMAL(28,2)) AS itens
+FROM i JOIN o ON i.order_id = o.order_id
+GROUP BY o.order_date"""
+
+ORDERS_CLEAN_SQL = _orders_stage("TIMESTAMP '2025-11-02 00:00:00'")
+ORDER_ITEMS_CLEAN_SQL = _items_stage("TIMESTAMP '2025-11-02 00:00:00'")
+PRODUCTS_CLEAN_SQL = _products_stage()
+
+DIM_CUSTOMER_SCD_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY customer_id) AS BIGINT) AS customer_sk, customer_id,
+       customer_name, email, city, state, start_at AS effective_start, {OPEN_END} AS effective_end,
+       TRUE AS is_current, row_hash
+FROM ({_customers_stage(AS_OF, "TIMESTAMP '2025-10-03 00:00:00'")})"""
+
+DIM_PRODUTO_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY product_id) AS BIGINT) AS product_sk, product_id AS nk_product_id,
+       product_name, category, subcategory, brand, cost_price, list_price, is_active, last_update, row_hash
+FROM ({PRODUCTS_CLEAN_SQL})"""
+
+# Portuguese month and weekday names of the calendar (January.., Monday..).
+_MONTHS = "['janeiro','fevereiro','março','abril','maio','junho','julho','agosto','setembro','outubro','novembro','dezembro']"
+_DAYS = "['segunda','terça','quarta','quinta','sexta','sábado','domingo']"
+
+DIM_TEMPO_SQL = f"""
+WITH b AS (SELECT coalesce(min(order_date), DATE '2019-01-01') AS lo,
+                  coalesce(max(order_date), DATE '2030-12-31') AS hi FROM ({ORDERS_CLEAN_SQL})),
+d AS (SELECT CAST(g AS DATE) AS data FROM b, generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP),
+      INTERVAL 1 DAY) AS s(g))
+SELECT CAST(strftime(data, '%Y%m%d') AS INTEGER) AS tempo_sk, CAST(strftime(data, '%Y%m%d') AS INTEGER) AS date_id,
+       data, CAST(year(data) AS INTEGER) AS ano, CAST(quarter(data) AS INTEGER) AS trimestre,
+       CAST(month(data) AS INTEGER) AS mes, CAST(day(data) AS INTEGER) AS dia,
+       CAST(isodow(data) AS INTEGER) AS dia_semana,
+       {_MONTHS}[month(data)] AS nome_mes, {_DAYS}[isodow(data)] AS nome_dia
+FROM d"""
+
+
+def _two_runs(run1: str, run2: str, keys: list[str], columns: list[str]) -> str:
+    on = " AND ".join(f"r1.{k} = r2.{k}" for k in keys)
+    take2 = "r2.row_hash IS NOT NULL AND (r1.row_hash IS NULL OR r1.row_hash <> r2.row_hash)"
+    cols = ", ".join(f"CASE WHEN {take2} THEN r2.{c} ELSE r1.{c} END AS {c}" for c in columns)
+    return f"SELECT {cols} FROM ({run1}) r1 FULL OUTER JOIN ({run2}) r2 ON {on}"
+
+
+_ORDER_COLS = ["order_id", "customer_id", "order_date", "order_status", "total_amount", "row_hash"]
+_ITEM_COLS = ["order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount_amount",
+              "updated_at", "row_hash"]
+_PRODUCT_COLS = ["product_id", "product_name", "category", "subcategory", "brand", "cost_price",
+                 "list_price", "is_active", "last_update", "row_hash"]
+
+ORDERS_CLEAN_TWO_RUNS_SQL = _two_runs(
+    _orders_stage("TIMESTAMP '2025-10-02 00:00:00'",
+                  f"{time_sql('order_date')} < TIMESTAMP '2025-12-01 00:00:00'"),
+    ORDERS_CLEAN_SQL, ["order_id"], _ORDER_COLS)
+ORDER_ITEMS_CLEAN_TWO_RUNS_SQL = _two_runs(
+    _items_stage("TIMESTAMP '2025-10-02 00:00:00'",
+                 f"{time_sql('updated_at')} < TIMESTAMP '2025-12-01 00:00:00'"),
+    ORDER_ITEMS_CLEAN_SQL, ["order_id", "product_id"], _ITEM_COLS)
+PRODUCTS_CLEAN_TWO_RUNS_SQL = _two_runs(
+    _products_stage(f"{time_sql('last_update')} < TIMESTAMP '2025-09-01 00:00:00'"),
+    PRODUCTS_CLEAN_SQL, ["product_id"], _PRODUCT_COLS)
+
+ORDERS_WITHOUT_LINES_SQL = f"""
+SELECT o.order_id, o.order_date, o.order_status, o.total_amount FROM ({ORDERS_CLEAN_SQL}) o
+WHERE NOT EXISTS (SELECT 1 FROM ({ORDER_ITEMS_CLEAN_SQL}) i WHERE i.order_id = o.order_id)"""
+
+ORDER_STATUS_MIX_BY_MONTH_SQL = f"""
+SELECT month, order_status, orders, orders / sum(orders) OVER (PARTITION BY month) AS share
+FROM (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, order_status, count(*) AS orders
+      FROM ({_orders_stage(None)}) GROUP BY 1, 2)"""
+
+RAW_ROW_COUNTS_SQL = """
+SELECT 'raw_products' AS table_name, count(*) AS row_count FROM raw_products
+UNION ALL SELECT 'raw_customers', count(*) FROM raw_customers
+UNION ALL SELECT 'raw_orders', count(*) FROM raw_orders
+UNION ALL SELECT 'raw_order_items', count(*) FROM raw_order_items"""
+
+ORDER_STATUS_TOP10_SQL = """
+SELECT order_status, count(*) AS n FROM raw_orders GROUP BY order_status
+ORDER BY n DESC, order_status ASC NULLS FIRST LIMIT 10"""
+
+DUPLICATE_ORDER_IDS_TOP5_SQL = """
+SELECT order_id, count(*) AS n FROM raw_orders WHERE order_id IS NOT NULL GROUP BY order_id
+HAVING count(*) > 1 ORDER BY n DESC, order_id LIMIT 5"""
+
+DUPLICATE_ITEM_PAIRS_TOP5_SQL = """
+SELECT order_id, product_id, count(*) AS n FROM raw_order_items
+WHERE order_id IS NOT NULL AND product_id IS NOT NULL GROUP BY order_id, product_id
+HAVING count(*) > 1 ORDER BY n DESC, order_id, product_id LIMIT 5"""
+
+_FEED_KEYS = {"raw_products": "product_id", "raw_customers": "customer_id", "raw_orders": "order_id",
+              "raw_order_items": "order_item_id"}
+
+DUPLICATE_KEYS_REPORT_SQL = " UNION ALL ".join(
+    f"(SELECT '{t}' AS table_name, {k} AS key_value, count(*) AS n, count(DISTINCT t_row) AS distinct_rows "
+    f"FROM (SELECT {k}, {t} AS t_row FROM {t}) WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1)"
+    for t, k in _FEED_KEYS.items())
+
+STATE_VALUE_COUNTS_SQL = """
+SELECT state AS raw_state, trim(upper(state)) AS normalised_state, count(*) AS n
+FROM raw_customers GROUP BY state"""
+
+REFERENTIAL_ORPHANS_SQL = """
+SELECT 'orders.customer_id' AS check_name, customer_id AS missing_value, count(*) AS n FROM raw_orders
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM raw_customers WHERE customer_id IS NOT NULL)
+GROUP BY customer_id
+UNION ALL
+SELECT 'order_items.order_id', order_id, count(*) FROM raw_order_items
+WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM raw_orders WHERE order_id IS NOT NULL)
+GROUP BY order_id
+UNION ALL
+SELECT 'order_items.product_id', product_id, count(*) FROM raw_order_items
+WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM raw_products WHERE product_id IS NOT NULL)
+GROUP BY product_id"""
+
+_TIME_COLUMNS = [("raw_products", "last_update"), ("raw_customers", "last_update_date"),
+                 ("raw_orders", "order_date"), ("raw_order_items", "updated_at")]
+_MONEY_COLUMNS = [("raw_products", "cost_price"), ("raw_products", "list_price"),
+                  ("raw_orders", "total_amount"), ("raw_order_items", "quantity"),
+                  ("raw_order_items", "unit_price"), ("raw_order_items", "discount_amount")]
+
+TIMESTAMP_PARSE_AUDIT_SQL = " UNION ALL ".join(
+    f"(SELECT '{t}.{c}' AS column_name, {time_outcome_sql(c)} AS outcome, count(*) AS n FROM {t} GROUP BY 2)"
+    for t, c in _TIME_COLUMNS)
+
+
+def _money_outcome(c: str) -> str:
+    return (f"(CASE WHEN {c} IS NULL THEN 'null_input' "
+            f"WHEN TRY_CAST({c} AS DECIMAL(18,2)) IS NOT NULL THEN 'plain' "
+            f"WHEN {money_sql(c)} IS NOT NULL THEN 'comma' ELSE 'unreadable' END)")
+
+
+DECIMAL_PARSE_AUDIT_SQL = " UNION ALL ".join(
+    f"(SELECT '{t}.{c}' AS column_name, {_money_outcome(c)} AS outcome, count(*) AS n, "
+    f"max({money_sql(c)}) AS max_value FROM {t} GROUP BY 2)"
+    for t, c in _MONEY_COLUMNS)
+
+LATE_ROWS_REPORT_SQL = " UNION ALL ".join(
+    f"""(SELECT '{t}' AS table_name,
+          CASE WHEN {time_sql(c)} IS NULL THEN 'no_time'
+               WHEN {time_sql(c)} < TIMESTAMP '{cut}' THEN 'too_old'
+               WHEN {time_sql(c)} > {AS_OF} THEN 'future' ELSE 'in_window' END AS outcome,
+          count(*) AS n FROM {t} WHERE {keys} GROUP BY 2)"""
+    for t, c, cut, keys in [
+        ("raw_orders", "order_date", "2025-11-02 00:00:00", "order_id IS NOT NULL"),
+        ("raw_order_items", "updated_at", "2025-11-02 00:00:00", "order_id IS NOT NULL AND product_id IS NOT NULL"),
+        ("raw_customers", "last_update_date", "2025-10-03 00:00:00", "customer_id IS NOT NULL")])
+
+_REQUIRED = {"raw_products": "product_id IS NULL", "raw_customers": "customer_id IS NULL",
+             "raw_orders": "order_id IS NULL", "raw_order_items": "order_id IS NULL OR product_id IS NULL"}
+_FIRST_COLUMN = {"raw_products": "product_id", "raw_customers": "customer_id", "raw_orders": "order_id",
+                 "raw_order_items": "order_item_id"}
+
+
+def _quarantine_parts() -> list[str]:
+    parts = []
+    for t, cond in _REQUIRED.items():
+        parts.append(f"SELECT '{t}' AS table_name, {_FIRST_COLUMN[t]} AS record_key, 'null_key' AS reason, "
+                     f"CAST(NULL AS VARCHAR) AS column_name, CAST(NULL AS VARCHAR) AS raw_value FROM {t} WHERE {cond}")
+    for t, c in _TIME_COLUMNS:
+        parts.append(f"SELECT '{t}', {_FIRST_COLUMN[t]}, 'bad_time', '{c}', {c} FROM {t} "
+                     f"WHERE {c} IS NOT NULL AND {time_sql(c)} IS NULL")
+    for t, c in _MONEY_COLUMNS:
+        parts.append(f"SELECT '{t}', {_FIRST_COLUMN[t]}, 'bad_money', '{c}', {c} FROM {t} "
+                     f"WHERE {c} IS NOT NULL AND {money_sql(c)} IS NULL")
+    return parts
+
+
+RAW_QUARANTINE_SQL = " UNION ALL ".join(_quarantine_parts())
+
 
 def equivalent_sql() -> dict[str, str]:
-    return {}
+    """Query name to DuckDB SQL over the raw feeds."""
+    return {
+        "daily_revenue_full_history": DAILY_REVENUE_FULL_HISTORY_SQL,
+        "orders_clean": ORDERS_CLEAN_SQL,
+        "order_items_clean": ORDER_ITEMS_CLEAN_SQL,
+        "products_clean": PRODUCTS_CLEAN_SQL,
+        "dim_customer_scd": DIM_CUSTOMER_SCD_SQL,
+        "dim_produto": DIM_PRODUTO_SQL,
+        "dim_tempo": DIM_TEMPO_SQL,
+        "orders_clean_two_runs": ORDERS_CLEAN_TWO_RUNS_SQL,
+        "order_items_clean_two_runs": ORDER_ITEMS_CLEAN_TWO_RUNS_SQL,
+        "products_clean_two_runs": PRODUCTS_CLEAN_TWO_RUNS_SQL,
+        "orders_without_lines": ORDERS_WITHOUT_LINES_SQL,
+        "order_status_mix_by_month": ORDER_STATUS_MIX_BY_MONTH_SQL,
+        "raw_row_counts": RAW_ROW_COUNTS_SQL,
+        "order_status_top10": ORDER_STATUS_TOP10_SQL,
+        "duplicate_order_ids_top5": DUPLICATE_ORDER_IDS_TOP5_SQL,
+        "duplicate_item_pairs_top5": DUPLICATE_ITEM_PAIRS_TOP5_SQL,
+        "duplicate_keys_report": DUPLICATE_KEYS_REPORT_SQL,
+        "state_value_counts": STATE_VALUE_COUNTS_SQL,
+        "referential_orphans": REFERENTIAL_ORPHANS_SQL,
+        "timestamp_parse_audit": TIMESTAMP_PARSE_AUDIT_SQL,
+        "decimal_parse_audit": DECIMAL_PARSE_AUDIT_SQL,
+        "late_rows_report": LATE_ROWS_REPORT_SQL,
+        "raw_quarantine": RAW_QUARANTINE_SQL,
+    }
