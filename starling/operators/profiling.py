@@ -49,3 +49,8 @@ def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str, check_name: s
     domain = parent.where(F.col(pk).isNotNull()).select(F.col(pk).alias("_pk")).distinct()
     missing = counts.join(domain, counts["missing_value"] == domain["_pk"], "left_anti")
     return missing.select(F.lit(check_name).alias("check_name"), "missing_value", "n")
+
+
+def distinct_keys(df: DataFrame, col: str) -> DataFrame:
+    """The set of non-NULL values of ``col`` (a foreign-key domain), kept distributed."""
+    return df.where(F.col(col).isNotNull()).select(col).distinct()

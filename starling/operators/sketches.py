@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_OUTPUT_ROWS = 1000  # rows per yielded frame, to keep each Arrow batch small
+
 
 def _misra_gries(col: str, counters: int):
     """Per-partition Misra-Gries summary over Arrow batches: at most ``counters`` values
@@ -27,8 +29,12 @@ def _misra_gries(col: str, counters: int):
                 # drop those that reach zero: the batched form of the decrement step
                 cut = sorted(summary.values(), reverse=True)[counters]
                 summary = {v: c - cut for v, c in summary.items() if c > cut}
-        yield pd.DataFrame({"value": list(summary), "count": list(summary.values()),
-                            "seen": [seen] * len(summary)})
+        items = list(summary.items())
+        for start in range(0, len(items), _OUTPUT_ROWS):
+            chunk = items[start:start + _OUTPUT_ROWS]
+            yield pd.DataFrame({"value": pd.Series([v for v, _ in chunk], dtype=object),
+                                "count": pd.Series([c for _, c in chunk], dtype="int64"),
+                                "seen": pd.Series([seen] * len(chunk), dtype="int64")})
 
     return summarise
 
