@@ -1,0 +1,37 @@
+"""The feed generator: output independent of partitioning, valid foreign keys, and
+defect rates near their settings; the warehouse loads what it produces."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from starling.plans.warehouse import Warehouse
+from starling.session import new_work_dir
+from starling.sources.synthetic import FeedGenerator, FeedSizes
+
+SIZES = FeedSizes(products=200, customers=400, orders=2000, order_items=5000)
+
+
+def test_same_rows_whatever_the_partitioning(spark):
+    a = FeedGenerator(spark, SIZES, partitions=1).feeds()
+    b = FeedGenerator(spark, SIZES, partitions=7).feeds()
+    for name in a:
+        assert Counter(map(tuple, a[name].collect())) == Counter(map(tuple, b[name].collect())), name
+
+
+def test_keys_rates_and_load(spark):
+    feeds = FeedGenerator(spark, SIZES).feeds()
+    assert feeds["raw_orders"].count() == 2000 + 50
+    assert feeds["raw_order_items"].count() == 5000 + 250
+    customers = feeds["raw_customers"].select("customer_id").distinct()
+    orphans = feeds["raw_orders"].where("customer_id IS NOT NULL").join(customers, "customer_id", "left_anti")
+    assert orphans.count() == 0
+    null_share = feeds["raw_orders"].where("customer_id IS NULL").count() / 2050
+    assert 0.02 < null_share < 0.08
+    micro = feeds["raw_customers"].where(F.col("last_update_date").rlike(r"\.[0-9]{6}$")).count() / 440
+    assert 0.2 < micro < 0.4
+    wh = Warehouse(spark, new_work_dir(spark, "synthetic"))
+    counts = {r.table_name: r.row_count for r in wh.refresh(feeds).collect()}
+    assert counts["fact_vendas"] > 0 and counts["dim_tempo"] > 0
