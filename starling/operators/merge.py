@@ -80,6 +80,9 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: list[str],
     changes = changes.select(*columns)
     if target is None:
         return changes
+    # the change set is read twice below; materialise it once instead of evaluating
+    # the staged source (and re-reading its feed) twice
+    changes = changes.checkpoint(eager=True)
     ck = changes.select(*keys)
     kept = target.join(ck, _key_condition(target, ck, keys, null_safe), "left_anti")
     return kept.unionByName(changes)
@@ -102,6 +105,8 @@ def upsert_dimension(target: DataFrame | None, source: DataFrame, keys: list[str
     from starling.operators.keys import assign_surrogate_keys, max_key
 
     changes = changed_rows(target, source, keys, hash_col, preserve=(sk,))
+    if target is not None:
+        changes = changes.checkpoint(eager=True)  # read three times below
     columns = [sk] + [c for c in source.columns if c != sk]
     inserted = assign_surrogate_keys(changes.where(F.col("_is_new")).drop("_is_new", sk), sk, keys,
                                      start_after=max_key(target, sk))

@@ -59,6 +59,8 @@ def scd2_merge(history: DataFrame | None, incoming: DataFrame, key: str, time_co
     """
     at = F.coalesce(F.col(time_col), ts_lit(as_of))
     changes = detect_changes(history, incoming, key, hash_col, sk)
+    if history is not None:
+        changes = changes.checkpoint(eager=True)  # feeds both the closing and the opening
     attrs = [c for c in incoming.columns if c not in (key, time_col, hash_col)]
     opened = changes.select(
         F.col(key), *[F.col(c) for c in attrs],

@@ -304,6 +304,256 @@ def _quarantine_parts() -> list[str]:
 RAW_QUARANTINE_SQL = " UNION ALL ".join(_quarantine_parts())
 
 
+# -- customer history -----------------------------------------------------------
+_HIST_COLS = ("customer_sk, customer_id, customer_name, email, city, state, effective_start, "
+              "effective_end, is_current, row_hash")
+
+
+def _history_first_load(as_of: str, cutoff: str, where: str = "TRUE") -> str:
+    return f"""
+    SELECT CAST(row_number() OVER (ORDER BY customer_id) AS BIGINT) AS customer_sk, customer_id,
+           customer_name, email, city, state, start_at AS effective_start, {OPEN_END} AS effective_end,
+           TRUE AS is_current, row_hash
+    FROM ({_customers_stage(as_of, cutoff, where)})"""
+
+
+def _history_second_load(first: str, as_of: str, cutoff: str) -> str:
+    return f"""
+    WITH h AS ({first}),
+    s AS ({_customers_stage(as_of, cutoff)}),
+    cur AS (SELECT * FROM h WHERE is_current),
+    chg AS (SELECT s.*, cur.customer_sk AS old_sk FROM s LEFT JOIN cur ON s.customer_id = cur.customer_id
+            WHERE cur.customer_id IS NULL OR cur.row_hash <> s.row_hash),
+    mx AS (SELECT coalesce(max(customer_sk), 0) AS m FROM h)
+    SELECT h.customer_sk, h.customer_id, h.customer_name, h.email, h.city, h.state, h.effective_start,
+           CASE WHEN c.old_sk IS NOT NULL THEN c.start_at ELSE h.effective_end END AS effective_end,
+           CASE WHEN c.old_sk IS NOT NULL THEN FALSE ELSE h.is_current END AS is_current, h.row_hash
+    FROM h LEFT JOIN chg c ON c.old_sk = h.customer_sk
+    UNION ALL
+    SELECT CAST(mx.m + row_number() OVER (ORDER BY customer_id) AS BIGINT), customer_id, customer_name, email,
+           city, state, start_at, {OPEN_END}, TRUE, row_hash
+    FROM chg, mx"""
+
+
+CUSTOMERS_FIRST_LOAD_SQL = _history_first_load(
+    "TIMESTAMP '2025-10-01 00:00:00'", "TIMESTAMP '2025-07-03 00:00:00'",
+    f"{time_sql('last_update_date')} < TIMESTAMP '2025-10-01 00:00:00'")
+DIM_CUSTOMER_SCD_TWO_RUNS_SQL = _history_second_load(
+    CUSTOMERS_FIRST_LOAD_SQL, AS_OF, "TIMESTAMP '2025-10-03 00:00:00'")
+
+CUSTOMER_CHANGE_DETECTION_SQL = f"""
+WITH cur AS (SELECT * FROM ({CUSTOMERS_FIRST_LOAD_SQL}) WHERE is_current),
+s AS ({_customers_stage(AS_OF, "TIMESTAMP '2025-10-03 00:00:00'")})
+SELECT s.customer_id, CASE WHEN cur.customer_id IS NULL THEN 'new' ELSE 'changed' END AS change_kind,
+       cur.row_hash AS old_hash, s.row_hash AS new_hash
+FROM s LEFT JOIN cur ON s.customer_id = cur.customer_id
+WHERE cur.customer_id IS NULL OR cur.row_hash <> s.row_hash"""
+
+
+def _snapshot(history: str) -> str:
+    return f"""
+    SELECT customer_sk, customer_id AS nk_customer_id, customer_name, lower(email) AS email,
+           trim(city) AS city, trim(upper(state)) AS state, effective_start, effective_end,
+           {_hash(_txt('customer_name'), _txt('lower(email)'), _txt('trim(city)'), _txt('trim(upper(state))'),
+                  _ts('effective_start'), _ts('effective_end'))} AS row_hash
+    FROM ({history}) WHERE is_current
+    UNION ALL
+    SELECT CAST(0 AS BIGINT), '_UNKNOWN_', 'Desconhecido', NULL, NULL, NULL, TIMESTAMP '1900-01-01 00:00:00',
+           {OPEN_END}, sha256('_UNKNOWN_')"""
+
+
+def _history_copy(history: str) -> str:
+    return f"""
+    SELECT customer_sk, customer_id, customer_name, email, city, state, effective_start, effective_end,
+           is_current,
+           {_hash(_txt('customer_name'), _txt('lower(email)'), _txt('trim(city)'), _txt('trim(upper(state))'),
+                  _ts('effective_start'), _ts('effective_end'),
+                  "CASE WHEN is_current THEN 'true' ELSE 'false' END")} AS row_hash
+    FROM ({history})"""
+
+
+DIM_CLIENTE_SQL = _snapshot(DIM_CUSTOMER_SCD_TWO_RUNS_SQL)
+DIM_CLIENTE_SCD_SQL = _history_copy(DIM_CUSTOMER_SCD_TWO_RUNS_SQL)
+
+
+# -- facts and reports ------------------------------------------------------------
+def _calendar(orders: str) -> str:
+    return DIM_TEMPO_SQL.replace(f"FROM ({ORDERS_CLEAN_SQL})", f"FROM ({orders})")
+
+
+def _product_dim(products: str) -> str:
+    return DIM_PRODUTO_SQL.replace(f"FROM ({PRODUCTS_CLEAN_SQL})", f"FROM ({products})")
+
+
+def _fact(items: str, orders: str, calendar: str, products: str, customer_join: str,
+          cutoff: str | None) -> str:
+    window = f"WHERE o.order_date >= {cutoff}" if cutoff else ""
+    return f"""
+    SELECT i.order_id, i.order_item_id, c.tempo_sk AS fk_tempo_sk,
+           CAST(coalesce(h.customer_sk, 0) AS BIGINT) AS fk_customer_sk, p.product_sk AS fk_product_sk,
+           i.quantity, i.unit_price, i.discount_amount,
+           CAST(i.quantity * i.unit_price AS DECIMAL(18,2)) AS revenue_gross,
+           CAST(i.quantity * i.unit_price - coalesce(i.discount_amount, 0) AS DECIMAL(18,2)) AS revenue_net,
+           sha256(concat_ws('||', i.order_id, i.order_item_id, CAST(c.tempo_sk AS VARCHAR),
+                  CAST(coalesce(h.customer_sk, 0) AS VARCHAR), coalesce(CAST(p.product_sk AS VARCHAR), '0'),
+                  {_dec('i.quantity')}, {_dec('i.unit_price')}, {_dec('i.discount_amount')},
+                  {_dec('i.quantity * i.unit_price', '0.0000')})) AS row_hash
+    FROM ({items}) i
+    JOIN ({orders}) o ON i.order_id = o.order_id
+    JOIN ({calendar}) c ON o.order_date = c.data
+    LEFT JOIN ({products}) p ON p.nk_product_id = i.product_id
+    {customer_join}
+    {window}"""
+
+
+def _as_of_join(history: str, closed: bool = False) -> str:
+    upper = "<=" if closed else "<"
+    return (f"LEFT JOIN ({history}) h ON h.customer_id = o.customer_id "
+            f"AND CAST(h.effective_start AS DATE) <= o.order_date "
+            f"AND o.order_date {upper} CAST(h.effective_end AS DATE)")
+
+
+_CUTOFF = "DATE '2025-11-02'"
+FACT_VENDAS_SQL = _fact(ORDER_ITEMS_CLEAN_SQL, ORDERS_CLEAN_SQL, DIM_TEMPO_SQL, DIM_PRODUTO_SQL,
+                        _as_of_join(DIM_CLIENTE_SCD_SQL), _CUTOFF)
+FACT_VENDAS_CLOSED_BOUNDS_SQL = _fact(ORDER_ITEMS_CLEAN_SQL, ORDERS_CLEAN_SQL, DIM_TEMPO_SQL, DIM_PRODUTO_SQL,
+                                      _as_of_join(DIM_CLIENTE_SCD_SQL, closed=True), _CUTOFF)
+FACT_VENDAS_CURRENT_SQL = _fact(
+    ORDER_ITEMS_CLEAN_SQL, ORDERS_CLEAN_SQL, DIM_TEMPO_SQL, DIM_PRODUTO_SQL,
+    f"LEFT JOIN (SELECT customer_sk, nk_customer_id FROM ({DIM_CLIENTE_SQL})) h ON h.nk_customer_id = o.customer_id",
+    _CUTOFF)
+
+
+def _daily(fact: str, calendar: str) -> str:
+    return f"""
+    SELECT c.data, CAST(sum(f.revenue_net) AS DECIMAL(28,2)) AS receita_liquida,
+           CAST(sum(f.quantity) AS DECIMAL(28,2)) AS itens
+    FROM ({fact}) f JOIN ({calendar}) c ON f.fk_tempo_sk = c.tempo_sk GROUP BY c.data"""
+
+
+def _by_state(fact: str, calendar: str, customers: str) -> str:
+    return f"""
+    SELECT c.data, k.state, CAST(sum(f.revenue_net) AS DECIMAL(28,2)) AS receita_liquida
+    FROM ({fact}) f JOIN ({calendar}) c ON f.fk_tempo_sk = c.tempo_sk
+    JOIN ({customers}) k ON f.fk_customer_sk = k.customer_sk GROUP BY c.data, k.state"""
+
+
+VW_VENDAS_DIARIAS_SQL = _daily(FACT_VENDAS_SQL, DIM_TEMPO_SQL)
+VW_RECEITA_POR_ESTADO_SQL = _by_state(FACT_VENDAS_SQL, DIM_TEMPO_SQL,
+                                      f"SELECT customer_sk, state FROM ({DIM_CLIENTE_SQL})")
+REVENUE_BY_STATE_RECONCILED_SQL = _by_state(
+    FACT_VENDAS_SQL, DIM_TEMPO_SQL,
+    f"SELECT customer_sk, state FROM ({DIM_CLIENTE_SCD_SQL}) UNION ALL SELECT CAST(0 AS BIGINT), NULL")
+FACT_VENDAS_PARTITIONED_WRITE_SQL = f"""
+SELECT fk_tempo_sk, count(*) AS row_count FROM ({FACT_VENDAS_SQL}) GROUP BY fk_tempo_sk"""
+
+CUSTOMER_POINT_IN_TIME_LOOKUP_SQL = f"""
+SELECT o.order_id, o.customer_id, o.order_date, CAST(coalesce(h.customer_sk, 0) AS BIGINT) AS customer_sk,
+       h.customer_sk IS NOT NULL AS matched
+FROM ({_orders_stage(None)}) o {_as_of_join(DIM_CLIENTE_SCD_SQL)}"""
+
+# -- whole history, no lookbacks (the rebuilt warehouse) ------------------------------
+_FULL_ORDERS = _orders_stage(None)
+_FULL_ITEMS = _items_stage(None)
+_FULL_HISTORY = _history_first_load(AS_OF, "TIMESTAMP '0001-01-01 00:00:00'")
+_FULL_CALENDAR = _calendar(_FULL_ORDERS)
+_FULL_PRODUCTS = DIM_PRODUTO_SQL
+_FULL_HISTORY_COPY = _history_copy(_FULL_HISTORY)
+_FULL_FACT = _fact(_FULL_ITEMS, _FULL_ORDERS, _FULL_CALENDAR, _FULL_PRODUCTS,
+                   _as_of_join(_FULL_HISTORY_COPY), None)
+
+MONTHLY_REVENUE_BY_CATEGORY_SQL = f"""
+SELECT c.ano, c.mes, p.category, CAST(sum(f.revenue_net) AS DECIMAL(28,2)) AS receita_liquida,
+       CAST(sum(f.quantity) AS DECIMAL(28,2)) AS itens, count(DISTINCT f.order_id) AS orders
+FROM ({_FULL_FACT}) f JOIN ({_FULL_CALENDAR}) c ON f.fk_tempo_sk = c.tempo_sk
+LEFT JOIN ({_FULL_PRODUCTS}) p ON f.fk_product_sk = p.product_sk
+GROUP BY c.ano, c.mes, p.category"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""
+WITH f AS ({_FULL_FACT}),
+per AS (SELECT fk_product_sk, sum(revenue_net) AS receita FROM f WHERE fk_product_sk IS NOT NULL
+        GROUP BY fk_product_sk),
+tot AS (SELECT sum(revenue_net) AS total FROM f),
+ranked AS (SELECT p.nk_product_id, p.product_name, per.receita,
+                  row_number() OVER (ORDER BY per.receita DESC, p.nk_product_id ASC) AS rnk
+           FROM per LEFT JOIN ({_FULL_PRODUCTS}) p ON per.fk_product_sk = p.product_sk)
+SELECT CAST(rnk AS INTEGER) AS rank, nk_product_id, product_name,
+       CAST(receita AS DECIMAL(28,2)) AS receita_liquida, CAST(receita AS DOUBLE) / CAST(tot.total AS DOUBLE) AS share
+FROM ranked, tot WHERE rnk <= 20"""
+
+CUSTOMER_LIFETIME_REVENUE_SQL = f"""
+SELECT CASE WHEN f.fk_customer_sk = 0 THEN '_UNKNOWN_' ELSE h.customer_id END AS customer_id,
+       CAST(sum(f.revenue_net) AS DECIMAL(28,2)) AS receita_liquida, count(DISTINCT f.order_id) AS orders,
+       min(c.data) AS first_order, max(c.data) AS last_order, count(DISTINCT f.fk_customer_sk) AS versions
+FROM ({_FULL_FACT}) f JOIN ({_FULL_CALENDAR}) c ON f.fk_tempo_sk = c.tempo_sk
+LEFT JOIN ({_FULL_HISTORY_COPY}) h ON f.fk_customer_sk = h.customer_sk
+GROUP BY 1"""
+
+REVENUE_BY_WEEKDAY_SQL = f"""
+SELECT c.dia_semana, c.nome_dia, CAST(sum(f.revenue_net) AS DECIMAL(28,2)) AS receita_liquida, count(*) AS lines
+FROM ({_FULL_FACT}) f JOIN ({_FULL_CALENDAR}) c ON f.fk_tempo_sk = c.tempo_sk
+GROUP BY c.dia_semana, c.nome_dia"""
+
+DISCOUNT_SHARE_BY_CATEGORY_SQL = f"""
+SELECT p.category, CAST(sum(f.revenue_gross) AS DECIMAL(28,2)) AS gross,
+       CAST(sum(f.discount_amount) AS DECIMAL(28,2)) AS discount,
+       CASE WHEN sum(f.revenue_gross) = 0 THEN NULL
+            ELSE CAST(sum(f.discount_amount) AS DOUBLE) / CAST(sum(f.revenue_gross) AS DOUBLE) END AS discount_share
+FROM ({_FULL_FACT}) f LEFT JOIN ({_FULL_PRODUCTS}) p ON f.fk_product_sk = p.product_sk
+GROUP BY p.category"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+SELECT lines, count(*) AS orders, CAST(sum(net) AS DECIMAL(28,2)) AS receita_liquida
+FROM (SELECT order_id, count(*) AS lines, sum(revenue_net) AS net FROM ({_FULL_FACT}) GROUP BY order_id)
+GROUP BY lines"""
+
+# -- customer history replayed per day, in one pass ----------------------------------------
+CUSTOMER_HISTORY_REPLAY_DAILY_SQL = f"""
+WITH typed AS (
+  SELECT customer_id, customer_name, lower(email) AS email, city, trim(upper(state)) AS state,
+         {time_sql('last_update_date')} AS t
+  FROM raw_customers WHERE customer_id IS NOT NULL),
+b AS (
+  SELECT *, CASE WHEN t < TIMESTAMP '2025-10-01 00:00:00' THEN 0
+                 ELSE date_diff('day', DATE '2025-10-01', CAST(t AS DATE)) + 1 END AS batch
+  FROM typed WHERE t IS NOT NULL AND t < TIMESTAMP '2026-01-01 00:00:00'),
+latest AS (
+  SELECT *, {_hash(_txt('customer_name'), _txt('email'), _txt('city'), _txt('state'))} AS row_hash
+  FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, batch ORDER BY t DESC NULLS LAST,
+               customer_name DESC NULLS LAST, email DESC NULLS LAST, city DESC NULLS LAST,
+               state DESC NULLS LAST) AS rn FROM b) WHERE rn = 1),
+opened AS (
+  SELECT * FROM (SELECT *, lag(row_hash) OVER (PARTITION BY customer_id ORDER BY batch) AS prev FROM latest)
+  WHERE prev IS NULL OR prev <> row_hash),
+v AS (SELECT *, lead(t) OVER (PARTITION BY customer_id ORDER BY batch) AS next_start FROM opened)
+SELECT CAST(row_number() OVER (ORDER BY batch, customer_id) AS BIGINT) AS customer_sk, customer_id,
+       customer_name, email, city, state, t AS effective_start, coalesce(next_start, {OPEN_END}) AS effective_end,
+       next_start IS NULL AS is_current, row_hash
+FROM v"""
+
+STATE_MIGRATIONS_SQL = f"""
+SELECT from_state, to_state, count(DISTINCT customer_id) AS customers, count(*) AS transitions
+FROM (SELECT customer_id, state AS to_state,
+             lag(state) OVER (PARTITION BY customer_id ORDER BY effective_start, customer_sk) AS from_state,
+             lag(customer_sk) OVER (PARTITION BY customer_id ORDER BY effective_start, customer_sk) AS prev_sk
+      FROM ({CUSTOMER_HISTORY_REPLAY_DAILY_SQL}))
+WHERE prev_sk IS NOT NULL AND from_state IS DISTINCT FROM to_state
+GROUP BY from_state, to_state"""
+
+CUSTOMER_VERSION_COUNTS_SQL = f"""
+SELECT versions, count(*) AS customers
+FROM (SELECT customer_id, count(*) AS versions FROM ({CUSTOMER_HISTORY_REPLAY_DAILY_SQL}) GROUP BY customer_id)
+GROUP BY versions"""
+
+# -- streams: their final results equal batch queries over the whole feed -----------------
+STREAM_ORDERS_CLEAN_SQL = _FULL_ORDERS
+STREAM_ITEMS_EXACT_DEDUP_SQL = "SELECT DISTINCT * FROM raw_order_items"
+STREAM_RAW_LANDING_SQL = "SELECT * FROM raw_order_items"
+STREAM_ORDER_STATUS_COUNTS_SQL = """
+SELECT trim(upper(order_status)) AS order_status, count(*) AS n FROM raw_orders GROUP BY 1"""
+LAND_RAW_TABLES_SQL = RAW_ROW_COUNTS_SQL
+
+
 def equivalent_sql() -> dict[str, str]:
     """Query name to DuckDB SQL over the raw feeds."""
     return {
@@ -330,4 +580,31 @@ def equivalent_sql() -> dict[str, str]:
         "decimal_parse_audit": DECIMAL_PARSE_AUDIT_SQL,
         "late_rows_report": LATE_ROWS_REPORT_SQL,
         "raw_quarantine": RAW_QUARANTINE_SQL,
+        "dim_customer_scd_two_runs": DIM_CUSTOMER_SCD_TWO_RUNS_SQL,
+        "customer_change_detection": CUSTOMER_CHANGE_DETECTION_SQL,
+        "dim_cliente": DIM_CLIENTE_SQL,
+        "dim_cliente_scd": DIM_CLIENTE_SCD_SQL,
+        "fact_vendas": FACT_VENDAS_SQL,
+        "fact_vendas_closed_bounds": FACT_VENDAS_CLOSED_BOUNDS_SQL,
+        "fact_vendas_current": FACT_VENDAS_CURRENT_SQL,
+        "vw_vendas_diarias": VW_VENDAS_DIARIAS_SQL,
+        "vw_receita_por_estado": VW_RECEITA_POR_ESTADO_SQL,
+        "revenue_by_state_reconciled": REVENUE_BY_STATE_RECONCILED_SQL,
+        "fact_vendas_partitioned_write": FACT_VENDAS_PARTITIONED_WRITE_SQL,
+        "customer_point_in_time_lookup": CUSTOMER_POINT_IN_TIME_LOOKUP_SQL,
+        "monthly_revenue_by_category": MONTHLY_REVENUE_BY_CATEGORY_SQL,
+        "top_products_by_revenue": TOP_PRODUCTS_BY_REVENUE_SQL,
+        "customer_lifetime_revenue": CUSTOMER_LIFETIME_REVENUE_SQL,
+        "revenue_by_weekday": REVENUE_BY_WEEKDAY_SQL,
+        "discount_share_by_category": DISCOUNT_SHARE_BY_CATEGORY_SQL,
+        "basket_size_distribution": BASKET_SIZE_DISTRIBUTION_SQL,
+        "customer_history_replay_daily": CUSTOMER_HISTORY_REPLAY_DAILY_SQL,
+        "state_migrations": STATE_MIGRATIONS_SQL,
+        "customer_version_counts": CUSTOMER_VERSION_COUNTS_SQL,
+        "stream_orders_clean": STREAM_ORDERS_CLEAN_SQL,
+        "stream_daily_revenue": DAILY_REVENUE_FULL_HISTORY_SQL,
+        "stream_items_exact_dedup": STREAM_ITEMS_EXACT_DEDUP_SQL,
+        "stream_raw_landing": STREAM_RAW_LANDING_SQL,
+        "stream_order_status_counts": STREAM_ORDER_STATUS_COUNTS_SQL,
+        "land_raw_tables": LAND_RAW_TABLES_SQL,
     }

@@ -348,42 +348,58 @@ def land_raw_tables(spark, data_dir) -> DataFrame:
 
 
 # -- whole-history analytics ----------------------------------------------------------------
+class WholeHistory:
+    """The star schema a rebuild without lookbacks produces (calendar, product and
+    customer dimensions, sales fact), as DataFrames computed from the feeds without
+    storing them. Surrogate keys are assigned once (their ranking is checkpointed), so
+    every use of a dimension sees the same keys."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        feeds = _start(spark, data_dir)
+        self.orders = silver.orders_clean(feeds["raw_orders"], None, AS_OF, None)
+        self.items = silver.order_items_clean(feeds["raw_order_items"], None, AS_OF, None)
+        self.products = silver.products_clean(feeds["raw_products"])
+        self.history = silver.dim_customer_scd(feeds["raw_customers"], None, AS_OF, None).checkpoint(eager=True)
+        self.calendar = gold.dim_tempo(self.orders)
+        self.dim_produto = gold.dim_produto(self.products).checkpoint(eager=True)
+        self.dim_cliente_scd = gold.dim_cliente_scd(self.history)
+        self.fact = gold.fact_stage(self.items, self.orders, self.calendar, self.dim_produto,
+                                    self.dim_cliente_scd, AS_OF, None)
+
+
 def monthly_revenue_by_category(spark, data_dir) -> DataFrame:
-    wh = full_rebuild(spark, data_dir, "monthly_by_category")
-    return reports.monthly_revenue_by_category(wh.table("fact_vendas"), wh.table("dim_tempo"),
-                                               wh.table("dim_produto"))
+    w = WholeHistory(spark, data_dir)
+    return reports.monthly_revenue_by_category(w.fact, w.calendar, w.dim_produto)
 
 
 def top_products_by_revenue(spark, data_dir) -> DataFrame:
-    wh = full_rebuild(spark, data_dir, "top_products")
-    return reports.top_products_by_revenue(wh.table("fact_vendas"), wh.table("dim_produto"))
+    w = WholeHistory(spark, data_dir)
+    return reports.top_products_by_revenue(w.fact, w.dim_produto)
 
 
 def customer_lifetime_revenue(spark, data_dir) -> DataFrame:
-    wh = full_rebuild(spark, data_dir, "lifetime_revenue")
-    return reports.customer_lifetime_revenue(wh.table("fact_vendas"), wh.table("dim_tempo"),
-                                             wh.table("dim_cliente_scd"))
+    w = WholeHistory(spark, data_dir)
+    return reports.customer_lifetime_revenue(w.fact, w.calendar, w.dim_cliente_scd)
 
 
 def revenue_by_weekday(spark, data_dir) -> DataFrame:
-    wh = full_rebuild(spark, data_dir, "weekday")
-    return reports.revenue_by_weekday(wh.table("fact_vendas"), wh.table("dim_tempo"))
+    w = WholeHistory(spark, data_dir)
+    return reports.revenue_by_weekday(w.fact, w.calendar)
 
 
 def discount_share_by_category(spark, data_dir) -> DataFrame:
-    wh = full_rebuild(spark, data_dir, "discount_share")
-    return reports.discount_share_by_category(wh.table("fact_vendas"), wh.table("dim_produto"))
+    w = WholeHistory(spark, data_dir)
+    return reports.discount_share_by_category(w.fact, w.dim_produto)
 
 
 def basket_size_distribution(spark, data_dir) -> DataFrame:
-    wh = full_rebuild(spark, data_dir, "basket_size")
-    return reports.basket_size_distribution(wh.table("fact_vendas"))
+    return reports.basket_size_distribution(WholeHistory(spark, data_dir).fact)
 
 
 def approx_order_value_quantiles_by_state(spark, data_dir) -> DataFrame:
-    wh = full_rebuild(spark, data_dir, "order_value_quantiles")
+    w = WholeHistory(spark, data_dir)
     orders = silver.stage_orders(read_raw(spark, data_dir, "raw_orders"), days=None)
-    return analytics.approx_order_value_quantiles_by_state(orders, wh.table("dim_customer_scd"))
+    return analytics.approx_order_value_quantiles_by_state(orders, w.history)
 
 
 # -- clean-order analytics ------------------------------------------------------------------

@@ -64,6 +64,12 @@ class Warehouse:
     def table(self, table: str) -> DataFrame | None:
         return self.store.read(self.name(table))
 
+    def target(self, table: str) -> DataFrame | None:
+        """Current contents as a merge target: None when the table is missing or empty,
+        so merging into it takes the first-load path."""
+        name = self.name(table)
+        return self.store.read(name) if self.store.has_rows(name) else None
+
     def save(self, table: str, df: DataFrame) -> None:
         self.store.write(self.name(table), df, PARTITIONED.get(table))
 
@@ -78,18 +84,18 @@ class Warehouse:
 
     # silver steps: each merges one feed into its table
     def load_orders(self, raw: DataFrame, as_of, days: int | None) -> None:
-        self.save("orders_clean", silver.orders_clean(raw, self.table("orders_clean"), as_of, days))
+        self.save("orders_clean", silver.orders_clean(raw, self.target("orders_clean"), as_of, days))
 
     def load_items(self, raw: DataFrame, as_of, days: int | None) -> None:
         self.save("order_items_clean",
-                  silver.order_items_clean(raw, self.table("order_items_clean"), as_of, days))
+                  silver.order_items_clean(raw, self.target("order_items_clean"), as_of, days))
 
     def load_products(self, raw: DataFrame) -> None:
-        self.save("products_clean", silver.products_clean(raw, self.table("products_clean")))
+        self.save("products_clean", silver.products_clean(raw, self.target("products_clean")))
 
     def load_customers(self, raw: DataFrame, as_of, days: int | None) -> None:
         self.save("dim_customer_scd",
-                  silver.dim_customer_scd(raw, self.table("dim_customer_scd"), as_of, days))
+                  silver.dim_customer_scd(raw, self.target("dim_customer_scd"), as_of, days))
 
     def load_silver(self, as_of, lookbacks: Lookbacks, feeds: dict[str, DataFrame] | None = None) -> None:
         raw = feeds or {n: self.table(n) for n in FEEDS}
@@ -100,15 +106,15 @@ class Warehouse:
 
     # gold steps
     def load_calendar(self) -> None:
-        self.save("dim_tempo", gold.dim_tempo(self.table("orders_clean"), self.table("dim_tempo")))
+        self.save("dim_tempo", gold.dim_tempo(self.table("orders_clean"), self.target("dim_tempo")))
 
     def load_product_dim(self) -> None:
-        self.save("dim_produto", gold.dim_produto(self.table("products_clean"), self.table("dim_produto")))
+        self.save("dim_produto", gold.dim_produto(self.table("products_clean"), self.target("dim_produto")))
 
     def load_customer_dims(self) -> None:
         history = self.table("dim_customer_scd")
-        self.save("dim_cliente", gold.dim_cliente(history, self.table("dim_cliente")))
-        self.save("dim_cliente_scd", gold.dim_cliente_scd(history, self.table("dim_cliente_scd")))
+        self.save("dim_cliente", gold.dim_cliente(history, self.target("dim_cliente")))
+        self.save("dim_cliente_scd", gold.dim_cliente_scd(history, self.target("dim_cliente_scd")))
 
     def load_fact(self, as_of, days: int | None, bounds: str = "half_open") -> None:
         """Sales fact with the customer version valid on the order date."""
@@ -138,7 +144,7 @@ class Warehouse:
         that gain, lose or change rows. A partition left without rows leaves the
         table. Nothing is written when no row changes."""
         name = self.name(table)
-        target = self.store.read(name)
+        target = self.target(table)
         if target is None:
             self.store.write(name, stage.select(*gold.FACT_COLUMNS), FACT_PARTITION)
             return

@@ -95,6 +95,11 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.version(name) > 0
 
+    def has_rows(self, name: str) -> bool:
+        """Whether the latest version points at any data (read from the manifest)."""
+        m = self.manifest(name)
+        return bool(m and m["paths"])
+
     def manifest(self, name: str) -> dict | None:
         v = self.version(name)
         return self._read_manifest(name, v) if v else None

@@ -7,6 +7,7 @@ from __future__ import annotations
 import pytest
 
 from starling.plans import jobs
+from starling.streaming import jobs as stream_jobs
 from starling.plans.equivalent_sql import equivalent_sql
 from tests.compare import diff, duckdb_rows
 
@@ -17,7 +18,8 @@ NAMES = sorted(equivalent_sql())
 @pytest.mark.parametrize("name", NAMES)
 def test_query_matches_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
-    df = getattr(jobs, name)(spark, data_dir)
+    job = getattr(jobs, name, None) or getattr(stream_jobs, name)
+    df = job(spark, data_dir)
     cols, expected = duckdb_rows(data_dir, equivalent_sql()[name])
     assert df.columns == cols
     problem = diff([tuple(r) for r in df.collect()], expected)

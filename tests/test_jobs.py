@@ -106,6 +106,8 @@ def test_quantiles_are_values_of_the_right_rank(spark, small_dir):
     q = jobs.approx_order_value_quantiles_by_state(spark, small_dir).collect()
     wh_orders = silver.stage_orders(read_raw(spark, small_dir, "raw_orders"), days=None)
     hist = jobs.full_rebuild(spark, small_dir, "quantile_check").table("dim_customer_scd").where("is_current")
+    # the stored rebuild and the unstored whole-history star give the same history
+    assert _rows(hist) == _rows(jobs.WholeHistory(spark, small_dir).history.where("is_current"))
     rows = wh_orders.where("total_amount IS NOT NULL").join(
         hist.select(F.col("customer_id").alias("c"), "state"), F.col("customer_id") == F.col("c"))
     by_state = {}
