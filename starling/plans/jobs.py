@@ -21,7 +21,7 @@ from starling.operators.scd import detect_changes
 from starling.plans import analytics, forecast, gold, quality, reports, scoring, silver
 from starling.plans.replay import (arrived_before, customer_history_from_batches,
                                    replay_customer_history)
-from starling.plans.warehouse import Warehouse
+from starling.plans.warehouse import Warehouse, run_concurrently
 from starling.session import configure, new_work_dir
 from starling.sources.raw import FEEDS, read_feeds, read_raw
 
@@ -199,13 +199,12 @@ def star_schema(spark, data_dir, label: str = "star") -> Warehouse:
     dimensions built from the two-load customer history."""
     feeds = _start(spark, data_dir)
     wh = _warehouse(spark, label)
-    _customers_two_loads(wh, feeds["raw_customers"])
-    wh.load_orders(feeds["raw_orders"], AS_OF, DAYS)
-    wh.load_items(feeds["raw_order_items"], AS_OF, DAYS)
-    wh.load_products(feeds["raw_products"])
-    wh.load_calendar()
-    wh.load_product_dim()
-    wh.load_customer_dims()
+    run_concurrently(
+        lambda: _customers_two_loads(wh, feeds["raw_customers"]),
+        lambda: wh.load_orders(feeds["raw_orders"], AS_OF, DAYS),
+        lambda: wh.load_items(feeds["raw_order_items"], AS_OF, DAYS),
+        lambda: wh.load_products(feeds["raw_products"]))
+    wh.load_dimensions()
     return wh
 
 

@@ -13,6 +13,7 @@ the days that gain, lose or change a row are rewritten.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,17 @@ LAYER = {**{t: "bronze" for t in FEEDS}, **{t: "silver" for t in SILVER_TABLES},
 PARTITIONED = {"fact_vendas": FACT_PARTITION, "fact_vendas_current": FACT_PARTITION}
 
 
+def run_concurrently(*steps) -> None:
+    """Run independent steps as concurrent Spark jobs (one driver thread each) and
+    re-raise the first failure. Steps must write different tables."""
+    if len(steps) == 1:
+        steps[0]()
+        return
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 @dataclass
 class Lookbacks:
     """Days of history each incremental step looks at; ``None`` loads everything."""
@@ -79,8 +91,7 @@ class Warehouse:
     # -- steps ----------------------------------------------------------------
     def land(self, feeds: dict[str, DataFrame]) -> None:
         """Store each feed under its declared all-text schema, replacing the last load."""
-        for name in FEEDS:
-            self.save(name, conform_raw(feeds[name], name))
+        run_concurrently(*[(lambda n=name: self.save(n, conform_raw(feeds[n], n))) for name in FEEDS])
 
     # silver steps: each merges one feed into its table
     def load_orders(self, raw: DataFrame, as_of, days: int | None) -> None:
@@ -99,10 +110,11 @@ class Warehouse:
 
     def load_silver(self, as_of, lookbacks: Lookbacks, feeds: dict[str, DataFrame] | None = None) -> None:
         raw = feeds or {n: self.table(n) for n in FEEDS}
-        self.load_orders(raw["raw_orders"], as_of, lookbacks.orders)
-        self.load_items(raw["raw_order_items"], as_of, lookbacks.items)
-        self.load_products(raw["raw_products"])
-        self.load_customers(raw["raw_customers"], as_of, lookbacks.customers)
+        run_concurrently(
+            lambda: self.load_orders(raw["raw_orders"], as_of, lookbacks.orders),
+            lambda: self.load_items(raw["raw_order_items"], as_of, lookbacks.items),
+            lambda: self.load_products(raw["raw_products"]),
+            lambda: self.load_customers(raw["raw_customers"], as_of, lookbacks.customers))
 
     # gold steps
     def load_calendar(self) -> None:
@@ -113,8 +125,13 @@ class Warehouse:
 
     def load_customer_dims(self) -> None:
         history = self.table("dim_customer_scd")
-        self.save("dim_cliente", gold.dim_cliente(history, self.target("dim_cliente")))
-        self.save("dim_cliente_scd", gold.dim_cliente_scd(history, self.target("dim_cliente_scd")))
+        run_concurrently(
+            lambda: self.save("dim_cliente", gold.dim_cliente(history, self.target("dim_cliente"))),
+            lambda: self.save("dim_cliente_scd", gold.dim_cliente_scd(history, self.target("dim_cliente_scd"))))
+
+    def load_dimensions(self) -> None:
+        """Calendar, product and customer dimensions (independent of each other)."""
+        run_concurrently(self.load_calendar, self.load_product_dim, self.load_customer_dims)
 
     def load_fact(self, as_of, days: int | None, bounds: str = "half_open") -> None:
         """Sales fact with the customer version valid on the order date."""
@@ -129,13 +146,10 @@ class Warehouse:
             self.table("dim_produto"), self.table("dim_cliente"), as_of, days))
 
     def load_facts(self, as_of, days: int | None) -> None:
-        self.load_fact(as_of, days)
-        self.load_fact_current(as_of, days)
+        run_concurrently(lambda: self.load_fact(as_of, days), lambda: self.load_fact_current(as_of, days))
 
     def load_gold(self, as_of, lookbacks: Lookbacks) -> None:
-        self.load_calendar()
-        self.load_product_dim()
-        self.load_customer_dims()
+        self.load_dimensions()
         self.load_facts(as_of, lookbacks.facts)
         self.publish_views()
 
