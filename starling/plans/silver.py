@@ -34,6 +34,19 @@ CUSTOMER_HISTORY_COLUMNS = ["customer_sk", "customer_id", "customer_name", "emai
                             "effective_start", "effective_end", "is_current", "row_hash"]
 
 
+def _latest_in_window(typed: DataFrame, ts: str, days: int | None, as_of, keys: list[str],
+                      order_by: list[str]) -> DataFrame:
+    """Latest row per key among rows whose time lies in the lookback window.
+
+    With a window, rows are filtered first so old history never reaches the shuffle.
+    Without one only NULL times are dropped; since a NULL time always ranks last,
+    dropping it after picking the latest row gives the same result and lets the time
+    be parsed once instead of again inside a pushed-down filter."""
+    if days is not None:
+        return latest_per_key(lookback(typed, ts, days, as_of), keys, order_by)
+    return latest_per_key(typed, keys, order_by).where(F.col(ts).isNotNull())
+
+
 # -- orders ------------------------------------------------------------------
 def orders_hash():
     return H.row_hash(H.text_part("customer_id"), H.date_part("order_date"),
@@ -47,8 +60,8 @@ def stage_orders(raw: DataFrame, as_of=AS_OF, days: int | None = ORDERS_LOOKBACK
         parse_time("order_date").alias("_t"),
         upper_trim("order_status").alias("order_status"),
         parse_money("total_amount").alias("total_amount"))
-    recent = lookback(typed, "_t", days, as_of)
-    latest = latest_per_key(recent, ["order_id"], ["_t", "customer_id", "order_status", "total_amount"])
+    latest = _latest_in_window(typed, "_t", days, as_of, ["order_id"],
+                               ["_t", "customer_id", "order_status", "total_amount"])
     return (latest.withColumn("order_date", F.to_date("_t"))
                   .withColumn("row_hash", orders_hash())
                   .select(*ORDERS_COLUMNS))
@@ -75,9 +88,8 @@ def stage_order_items(raw: DataFrame, as_of=AS_OF, days: int | None = ORDERS_LOO
         parse_money("unit_price").alias("unit_price"),
         parse_money(F.coalesce(F.col("discount_amount"), F.lit("0"))).alias("discount_amount"),
         parse_time("updated_at").alias("updated_at"))
-    recent = lookback(typed, "updated_at", days, as_of)
-    latest = latest_per_key(recent, ["order_id", "product_id"],
-                            ["updated_at", "order_item_id", "quantity", "unit_price", "discount_amount"])
+    latest = _latest_in_window(typed, "updated_at", days, as_of, ["order_id", "product_id"],
+                               ["updated_at", "order_item_id", "quantity", "unit_price", "discount_amount"])
     return latest.withColumn("row_hash", items_hash()).select(*ITEMS_COLUMNS)
 
 

@@ -190,6 +190,7 @@ class Warehouse:
         """One incremental load. ``stop_after='bronze'`` or ``'silver'`` ends the run
         after that layer (the next full run picks up from the stored tables)."""
         lookbacks = lookbacks or Lookbacks()
+        self.ensure_tables()
         self.land(feeds)
         if stop_after != "bronze":
             self.load_silver(as_of, lookbacks)
