@@ -381,10 +381,6 @@ def _calendar(orders: str) -> str:
     return DIM_TEMPO_SQL.replace(f"FROM ({ORDERS_CLEAN_SQL})", f"FROM ({orders})")
 
 
-def _product_dim(products: str) -> str:
-    return DIM_PRODUTO_SQL.replace(f"FROM ({PRODUCTS_CLEAN_SQL})", f"FROM ({products})")
-
-
 def _fact(items: str, orders: str, calendar: str, products: str, customer_join: str,
           cutoff: str | None) -> str:
     window = f"WHERE o.order_date >= {cutoff}" if cutoff else ""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starling.functions.parsing import parse_time
 from starling.operators.cleanse import ts_lit
 from starling.operators.keys import assign_surrogate_keys
-from starling.operators.scd import OPEN_END, scd2_merge
+from starling.operators.scd import OPEN_END
 from starling.plans import silver
 from starling.plans.warehouse import Warehouse
 
@@ -88,9 +88,3 @@ def customer_history_from_batches(raw_customers: DataFrame, start: dt.date, end:
     keyed = assign_surrogate_keys(versions, "customer_sk", ["_batch", "customer_id"])
     return keyed.select(*silver.CUSTOMER_HISTORY_COLUMNS)
 
-
-def merge_customer_batch(history: DataFrame | None, batch: DataFrame, as_of) -> DataFrame:
-    """One Type 2 merge of a batch (no lookback) into a history."""
-    incoming = silver.stage_customers(batch, as_of, None)
-    return scd2_merge(history, incoming, "customer_id", "_t", as_of).select(
-        *silver.CUSTOMER_HISTORY_COLUMNS)
