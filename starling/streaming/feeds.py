@@ -6,6 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starling.sources.raw import raw_schema
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def configure_streaming(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, snapshotted to the checkpoint)
+    unless the session chose a provider: latest-version and dedup state hold one entry
+    per key, which outgrows executor memory on large feeds."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if not spark.conf.get(key, None):
+        spark.conf.set(key, STATE_STORE)
+
 
 def feed_stream(spark: SparkSession, landing_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:

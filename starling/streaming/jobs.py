@@ -14,11 +14,12 @@ from starling.plans.warehouse import Warehouse
 from starling.session import configure, new_work_dir
 from starling.sources.raw import raw_schema
 from starling.streaming import maintain
-from starling.streaming.feeds import feed_stream, run_to_end
+from starling.streaming.feeds import configure_streaming, feed_stream, run_to_end
 
 
 def _warehouse(spark: SparkSession, label: str) -> Warehouse:
     configure(spark)
+    configure_streaming(spark)
     return Warehouse(spark, new_work_dir(spark, label))
 
 
