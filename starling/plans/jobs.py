@@ -237,7 +237,9 @@ def fact_vendas_partitioned_write(spark, data_dir) -> DataFrame:
     return stored.groupBy("fk_tempo_sk").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def fact_vendas_two_runs(spark, data_dir) -> DataFrame:
+def fact_two_loads(spark, data_dir) -> tuple[Warehouse, dict[str, DataFrame]]:
+    """Warehouse after a first load of the feeds as they stood at the earlier instants
+    and a second load of everything; returns it with the feeds for further loads."""
     feeds = _start(spark, data_dir)
     wh = _warehouse(spark, "fact_two_loads")
     # first load: the feeds as they stood at the earlier instants
@@ -260,6 +262,14 @@ def fact_vendas_two_runs(spark, data_dir) -> DataFrame:
     wh.load_product_dim()
     wh.load_customer_dims()
     wh.load_fact(AS_OF, DAYS)
+    return wh, feeds
+
+
+def fact_vendas_two_runs(spark, data_dir) -> DataFrame:
+    """Sales fact after two incremental loads: lines re-pointed or re-measured by the
+    second load are updated (possibly moving to another day), the others kept; only
+    the touched day partitions are rewritten."""
+    wh, _ = fact_two_loads(spark, data_dir)
     return wh.table("fact_vendas")
 
 

@@ -155,3 +155,18 @@ def test_return_scores_rank_returns_higher(spark, data_root):
         i = j
     auc = (rank_sum - len(pos) * (len(pos) + 1) / 2) / (len(pos) * len(neg))
     assert auc >= 0.60
+
+
+def test_second_fact_load_rewrites_only_touched_days(spark, small_dir):
+    wh, feeds = jobs.fact_two_loads(spark, small_dir)
+    name = "gold/fact_vendas"
+    first_run = wh.store._read_manifest(name, 1)["paths"]
+    final = wh.store.manifest(name)["paths"]
+    runs = {p.split("/")[1] for p in final}
+    assert len(runs) == 2                                   # untouched days kept their folders
+    assert {p.split("/")[1] for p in first_run} <= runs
+    days = {f"fk_tempo_sk={r.fk_tempo_sk}" for r in wh.table("fact_vendas").select("fk_tempo_sk").distinct().collect()}
+    assert set(wh.store.partition_folders(name)) == days   # no empty partition is listed
+    version = wh.store.version(name)
+    wh.load_fact(jobs.AS_OF, jobs.DAYS)                     # the same second load again
+    assert wh.store.version(name) == version                # nothing changed, nothing written
