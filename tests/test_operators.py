@@ -94,3 +94,13 @@ def test_heavy_hitters_against_exact_counts(spark):
             assert value in got and abs(got[value] - count) <= 0.01 * count
         if count < 0.009 * n:
             assert value not in got
+
+
+def test_null_safe_upsert_is_idempotent_for_rows_without_an_id(spark):
+    # lines without a line id are told apart by their order
+    target = spark.createDataFrame([(None, "O1", "h1"), ("I2", "O2", "h2")],
+                                   "order_item_id string, order_id string, row_hash string")
+    again = upsert(target, target, ["order_item_id", "order_id"], null_safe=True)
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, target.collect()), key=str)
+    plain = upsert(target, target, ["order_item_id", "order_id"])
+    assert plain.count() == 3          # without NULL-safe keys the id-less line is inserted again
