@@ -83,6 +83,8 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: list[str],
     # the change set is read twice below; materialise it once instead of evaluating
     # the staged source (and re-reading its feed) twice
     changes = changes.checkpoint(eager=True)
+    if changes.isEmpty():
+        return target
     ck = changes.select(*keys)
     kept = target.join(ck, _key_condition(target, ck, keys, null_safe), "left_anti")
     return kept.unionByName(changes)
@@ -94,6 +96,8 @@ def insert_missing(target: DataFrame | None, source: DataFrame, keys: list[str])
     if target is None:
         return source
     new = source.join(target.select(*keys), keys, "left_anti")
+    if new.isEmpty():
+        return target
     return target.unionByName(new.select(*target.columns))
 
 
@@ -107,6 +111,8 @@ def upsert_dimension(target: DataFrame | None, source: DataFrame, keys: list[str
     changes = changed_rows(target, source, keys, hash_col, preserve=(sk,))
     if target is not None:
         changes = changes.checkpoint(eager=True)  # read three times below
+        if changes.isEmpty():
+            return target
     columns = [sk] + [c for c in source.columns if c != sk]
     inserted = assign_surrogate_keys(changes.where(F.col("_is_new")).drop("_is_new", sk), sk, keys,
                                      start_after=max_key(target, sk))

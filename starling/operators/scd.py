@@ -61,6 +61,8 @@ def scd2_merge(history: DataFrame | None, incoming: DataFrame, key: str, time_co
     changes = detect_changes(history, incoming, key, hash_col, sk)
     if history is not None:
         changes = changes.checkpoint(eager=True)  # feeds both the closing and the opening
+        if changes.isEmpty():
+            return history
     attrs = [c for c in incoming.columns if c not in (key, time_col, hash_col)]
     opened = changes.select(
         F.col(key), *[F.col(c) for c in attrs],
@@ -87,4 +89,6 @@ def ensure_unknown_member(dim: DataFrame | None, member: DataFrame, key: str) ->
     if dim is None:
         return member
     missing = member.join(dim.select(key), key, "left_anti")
+    if missing.isEmpty():
+        return dim
     return dim.unionByName(missing.select(*dim.columns))

@@ -85,6 +85,16 @@ class Warehouse:
     def save(self, table: str, df: DataFrame) -> None:
         self.store.write(self.name(table), df, PARTITIONED.get(table))
 
+    def merge_into(self, table: str, merge) -> None:
+        """Run ``merge(target)`` against the table's current contents and store the
+        result, unless the merge returned its target unchanged (then no version is
+        written)."""
+        target = self.target(table)
+        result = merge(target)
+        if target is not None and result.sameSemantics(target):
+            return
+        self.save(table, result)
+
     def tables(self) -> list[str]:
         return [t for t in list(LAYER) if self.store.exists(self.name(t))]
 
@@ -95,18 +105,16 @@ class Warehouse:
 
     # silver steps: each merges one feed into its table
     def load_orders(self, raw: DataFrame, as_of, days: int | None) -> None:
-        self.save("orders_clean", silver.orders_clean(raw, self.target("orders_clean"), as_of, days))
+        self.merge_into("orders_clean", lambda t: silver.orders_clean(raw, t, as_of, days))
 
     def load_items(self, raw: DataFrame, as_of, days: int | None) -> None:
-        self.save("order_items_clean",
-                  silver.order_items_clean(raw, self.target("order_items_clean"), as_of, days))
+        self.merge_into("order_items_clean", lambda t: silver.order_items_clean(raw, t, as_of, days))
 
     def load_products(self, raw: DataFrame) -> None:
-        self.save("products_clean", silver.products_clean(raw, self.target("products_clean")))
+        self.merge_into("products_clean", lambda t: silver.products_clean(raw, t))
 
     def load_customers(self, raw: DataFrame, as_of, days: int | None) -> None:
-        self.save("dim_customer_scd",
-                  silver.dim_customer_scd(raw, self.target("dim_customer_scd"), as_of, days))
+        self.merge_into("dim_customer_scd", lambda t: silver.dim_customer_scd(raw, t, as_of, days))
 
     def load_silver(self, as_of, lookbacks: Lookbacks, feeds: dict[str, DataFrame] | None = None) -> None:
         raw = feeds or {n: self.table(n) for n in FEEDS}
@@ -118,16 +126,18 @@ class Warehouse:
 
     # gold steps
     def load_calendar(self) -> None:
-        self.save("dim_tempo", gold.dim_tempo(self.table("orders_clean"), self.target("dim_tempo")))
+        orders = self.table("orders_clean")
+        self.merge_into("dim_tempo", lambda t: gold.dim_tempo(orders, t))
 
     def load_product_dim(self) -> None:
-        self.save("dim_produto", gold.dim_produto(self.table("products_clean"), self.target("dim_produto")))
+        products = self.table("products_clean")
+        self.merge_into("dim_produto", lambda t: gold.dim_produto(products, t))
 
     def load_customer_dims(self) -> None:
         history = self.table("dim_customer_scd")
         run_concurrently(
-            lambda: self.save("dim_cliente", gold.dim_cliente(history, self.target("dim_cliente"))),
-            lambda: self.save("dim_cliente_scd", gold.dim_cliente_scd(history, self.target("dim_cliente_scd"))))
+            lambda: self.merge_into("dim_cliente", lambda t: gold.dim_cliente(history, t)),
+            lambda: self.merge_into("dim_cliente_scd", lambda t: gold.dim_cliente_scd(history, t)))
 
     def load_dimensions(self) -> None:
         """Calendar, product and customer dimensions (independent of each other)."""

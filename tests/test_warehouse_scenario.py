@@ -127,8 +127,14 @@ def test_closed_bounds_match_both_versions_on_the_change_day(loads):
 def test_repeating_the_second_load_changes_nothing(loads):
     wh, _, feeds2 = loads
     before = _snapshot(wh)
+    unchanged = ["silver/orders_clean", "silver/order_items_clean", "silver/products_clean",
+                 "gold/dim_tempo", "gold/dim_produto", "gold/dim_cliente", "gold/dim_cliente_scd",
+                 "gold/fact_vendas", "gold/fact_vendas_current"]
+    versions = {t: wh.store.version(t) for t in unchanged}
     wh.refresh(feeds2, RUN2)
     assert _snapshot(wh) == before
+    # merges that change nothing write no new version
+    assert {t: wh.store.version(t) for t in unchanged} == versions
 
 
 def test_fact_partitions_follow_rows(loads):
