@@ -156,7 +156,7 @@ def dim_customer_scd(raw: DataFrame, history: DataFrame | None = None, as_of=AS_
     """Type 2 customer history after one load: stored hashes are backfilled first so a
     missing hash never hides a change, then changed versions close and new ones open
     in one plan."""
-    if history is not None:
+    if history is not None and not history.where(F.col("row_hash").isNull()).isEmpty():
         history = backfill_hash(history, customer_hash())
     incoming = stage_customers(raw, as_of, days)
     return scd2_merge(history, incoming, "customer_id", "_t", as_of).select(*CUSTOMER_HISTORY_COLUMNS)

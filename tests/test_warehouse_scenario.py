@@ -128,6 +128,7 @@ def test_repeating_the_second_load_changes_nothing(loads):
     wh, _, feeds2 = loads
     before = _snapshot(wh)
     unchanged = ["silver/orders_clean", "silver/order_items_clean", "silver/products_clean",
+                 "silver/dim_customer_scd",
                  "gold/dim_tempo", "gold/dim_produto", "gold/dim_cliente", "gold/dim_cliente_scd",
                  "gold/fact_vendas", "gold/fact_vendas_current"]
     versions = {t: wh.store.version(t) for t in unchanged}
