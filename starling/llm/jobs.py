@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import language, mixing, packing, quality, topk
+from starling.llm import fingerprint, language, mixing, packing, privacy, quality, scoring, similar, topk
+from starling.llm.neighbours import map_with_next
 from starling.session import ensure_checkpoint_dir
 
 #: A word, for the jobs that count words: anything between spaces, tabs and line ends.
@@ -55,3 +59,44 @@ def mix_by_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, sources weighing 1, 2, 3 in turn."""
     docs = read(spark, data_dir, "documents").select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).alias("size"))
     return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every text and a copy whose last quarter comes from the next document."""
+    def compare(rows: pa.Table, following: pa.Table) -> pa.RecordBatch:
+        texts = [text or "" for text in rows["text"].to_pylist()]
+        after = [text or "" for text in following["text"].to_pylist()]
+        edited = [a[:len(a) - len(a) // 4] + b[:len(a) // 4] for a, b in zip(texts, after)]
+        *own, last = fingerprint.fingerprints(pa.array([*texts, after[-1]], pa.string()))
+        changed = fingerprint.fingerprints(pa.array(edited, pa.string()))
+        return pa.RecordBatch.from_pydict({
+            "doc_id": rows["doc_id"].combine_chunks(), "n_chars": pa.array(map(len, texts), pa.int64()),
+            "edited_sha256": [hashlib.sha256(text.encode()).hexdigest() for text in edited],
+            "fingerprint": own, "edited_fingerprint": changed,
+            "near_edited": fingerprint.likeness(own, changed), "near_next": fingerprint.likeness(own, [*own[1:], last])})
+
+    return map_with_next(read(spark, data_dir, "documents"), compare,
+                         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
+                         "edited_fingerprint string, near_edited double, near_next double")
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every text: counts by kind, a digest of what patterns find, and all spans."""
+    found = privacy.find_personal_data(read(spark, data_dir, "documents"))
+    of = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    by_pattern = F.filter("spans", lambda s: s["kind"] != privacy.TERM)
+    return found.select("doc_id", *map(of, privacy.KINDS),
+                        F.sha2(privacy.described(by_pattern), 256).alias("base_sha256"),
+                        privacy.described(F.col("spans")).alias("spans"))
+
+
+def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text with a language model and with word frequencies of six sevenths of them."""
+    docs = read(spark, data_dir, "documents")
+    scores = scoring.score_texts(docs, docs.where(~fold(7, 2)))
+    return scores.withColumn("held_out", fold(7, 2))
+
+
+def link_similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of texts that share at least 85% of their distinct runs of four words."""
+    return similar.link(read(spark, data_dir, "documents"), 4, 85).withColumnRenamed("size", "n_shingles")

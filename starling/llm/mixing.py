@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starling.session import ensure_checkpoint_dir
 
-ROWS_PER_RANGE = 50_000
+ROWS_PER_RANGE = 5_000
 
 
 def source_targets(totals: DataFrame, cycle=(1, 2, 3), epochs: int = 3) -> DataFrame:

@@ -29,8 +29,7 @@ BYTE_KINDS[3, ord("|")] = 1
 BYTE_KINDS[4, ord("\n")] = 1
 
 
-@F.arrow_udf(f"struct<{', '.join(f'{name}: double' for name in STATISTICS)}>")
-def statistics(texts: pa.Array) -> pa.Array:
+def describe_texts(texts: pa.Array) -> pa.Array:
     """Shares of kinds of characters and words in each whole text; all 0 for an empty one."""
     data, offsets = as_bytes(texts)
     codes, starts, ends, at = words(data, offsets)
@@ -46,6 +45,10 @@ def statistics(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(x) for x in rows.T], STATISTICS)
 
 
+def statistics(text: Column) -> Column:
+    return F.arrow_udf(describe_texts, f"struct<{', '.join(f'{name}: double' for name in STATISTICS)}>")(text)
+
+
 def tree_rules(description: str) -> set[tuple[tuple[int, str, float], ...]]:
     """Every path of the trees in a model's debug text, as sorted (statistic, sign, bound)."""
     rules, path = set(), []
