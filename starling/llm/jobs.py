@@ -42,7 +42,7 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the quality of every text by rules learnt from four fifths of the labelled ones."""
     ensure_checkpoint_dir(spark)
     docs = read(spark, data_dir, "documents")
-    stats = docs.select("doc_id", fold(5, 0).alias("held_out"), quality.statistics("text").alias("stats")).checkpoint()
+    stats = docs.select("doc_id", fold(5, 0).alias("held_out"), quality.statistics(F.col("text")).alias("stats")).checkpoint()
     labels = read(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     rules = quality.fit_rules(stats.where(~F.col("held_out")).join(labels, "doc_id"))
     score = quality.rule_score(rules, F.col("stats"))

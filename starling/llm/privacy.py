@@ -145,7 +145,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Spans by pattern come first; disclosing words have the kind ``term``. NULL and empty texts
     have no spans."""
     ensure_checkpoint_dir(docs.sparkSession)
-    found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", scan("text").alias("found"))
+    found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", scan(F.col("text")).alias("found"))
     found = found.select("row", "doc_id", "found.*").checkpoint()
     context = found.select("row", F.inline("context"))
     terms = context.join(disclosing_terms(docs, context), ["term", "kind"])

@@ -3,12 +3,14 @@
 Two texts whose sets of shingles have a Jaccard similarity of at least t share a shingle among
 the first (1 - t) of each set, in any fixed order of all shingles. Here frequent shingles come
 last, so that common passages don't bring unlike texts together. Texts with the same prefix and
-size form one group; groups are matched by prefix shingles, and the pairs of members of matching
-groups are verified on their whole sets.
-
-Links are only needed as far as they connect texts. So the members of a shingle's list are
-compared with a few of them first, then with more, and pairs that are connected already are
-left out. Every other pair is compared in the end: no link between components is lost.
+size form one group; groups are matched by prefix shingles and then expand to their members.
+
+Sketches of each set, the numbers of its shingles in a few cells, bound what two sets can have in
+common and remove most pairs, first with 64 cells and then with about a quarter as many cells as
+shingles. The rest are verified on whole sets. Links are only
+needed as far as they connect texts: each text is compared with a few others first, then with
+more, and pairs that are connected already are left out. Every other pair is compared in the
+end, so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -23,9 +25,11 @@ from starling.llm.components import connected_components
 from starling.llm.text import as_bytes, mix, shingle_sets, shingles, words
 from starling.session import ensure_checkpoint_dir
 
-FREQUENT = 50
+FREQUENT = 6
 REPEATED = 3
 TEXTS_AT_ONCE = 2000
+CELLS = 64
+FIRST_PIVOTS = 64
 
 
 def parts(batch: pa.RecordBatch):
@@ -37,6 +41,38 @@ def set_key(hashes: np.ndarray) -> int:
     return int(mix(mix(hashes).sum(keepdims=True) + np.uint64(len(hashes))).view(np.int64)[0])
 
 
+def sketch(hashes: np.ndarray, count: int = CELLS) -> bytes:
+    """How many shingles fall in each cell, as 8-bit numbers that stop at their limit."""
+    cells = np.bincount((hashes & np.uint64(count - 1)).astype(np.int64), minlength=count)
+    return np.minimum(cells, 255).astype(np.uint8).tobytes()
+
+
+def fine_sketch(hashes: np.ndarray) -> bytes:
+    """The same for a number of cells that grows with the set."""
+    return sketch(hashes, max(CELLS, 1 << (len(hashes) // 4).bit_length()))
+
+
+def most_in_common(left: pa.Array, right: pa.Array) -> pa.Array:
+    """An upper bound of the size of each intersection, from two sketches."""
+    a, b = (np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, CELLS) for side in (left, right))
+    least = np.minimum(a, b)
+    return pa.array(np.where((least == 255).any(axis=1), 2**62, least.sum(axis=1, dtype=np.int64)))
+
+
+def most_in_common_fine(left: pa.Array, right: pa.Array) -> pa.Array:
+    """An upper bound of the size of each intersection, from two fine sketches."""
+    out = []
+    for pair in zip(left.to_pylist(), right.to_pylist()):
+        a, b = (np.frombuffer(side, np.uint8) for side in pair)
+        if max(a.max(), b.max()) == 255:
+            out.append(2**62)
+            continue
+        count = min(len(a), len(b))
+        a, b = (side.reshape(-1, count).sum(axis=0, dtype=np.int64) for side in (a, b))
+        out.append(int(np.minimum(a, b).sum()))
+    return pa.array(out, pa.int64())
+
+
 def frequent_shingles(docs: DataFrame, k: int) -> np.ndarray:
     """A bitmap of the shingles that occur at least about FREQUENT times.
 
@@ -55,7 +91,7 @@ def frequent_shingles(docs: DataFrame, k: int) -> np.ndarray:
 
 
 def describe(docs: DataFrame, k: int, percent: int) -> DataFrame:
-    """doc_id, size and key of each set, and its group with the group's prefix.
+    """doc_id, size, key and sketch of each set, and its group with the group's prefix.
 
     A prefix is given once for each batch of texts, however many of them share it."""
     frequent = frequent_shingles(docs, k)
@@ -66,20 +102,21 @@ def describe(docs: DataFrame, k: int, percent: int) -> DataFrame:
             for part in parts(batch):
                 for hashes in shingle_sets(part.column("text"), k):
                     if not len(hashes):
-                        rows.append((0, None, None, None))
+                        rows.append((0, None, None, None, None, None))
                         continue
                     length = len(hashes) + percent * -len(hashes) // 100 + 1
                     late = may_hold(frequent, hashes)
                     prefix = np.concatenate([hashes[~late][:length], hashes[late][:length]])[:length]
                     group = set_key(np.append(prefix, np.uint64(len(hashes))))
-                    rows.append((len(hashes), set_key(hashes), group, None if group in given else prefix.view(np.int64)))
+                    rows.append((len(hashes), set_key(hashes), sketch(hashes), fine_sketch(hashes), group,
+                                 None if group in given else prefix.view(np.int64)))
                     given.add(group)
-            columns = list(zip(*rows)) or [[]] * 4
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+            columns = list(zip(*rows)) or [[]] * 6
+            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns, kinds)],
-                                             ["doc_id", "size", "key", "group", "prefix"])
+                                             ["doc_id", "size", "key", "sketch", "fine", "group", "prefix"])
 
-    return docs.mapInArrow(read, "doc_id long, size long, key long, group long, prefix array<long>")
+    return docs.mapInArrow(read, "doc_id long, size long, key long, sketch binary, fine binary, group long, prefix array<long>")
 
 
 def candidate_lists(described: DataFrame) -> DataFrame:
@@ -87,21 +124,21 @@ def candidate_lists(described: DataFrame) -> DataFrame:
 
     A group of several texts is one more list. ``place`` numbers a list's texts."""
     texts = (described.where("key is not null").groupBy("key")
-             .agg(F.min("doc_id").alias("first"), F.first("size").alias("size"), F.first("group").alias("group")))
+             .agg(F.min("doc_id").alias("first"), *[F.first(c).alias(c) for c in ("size", "sketch", "group")]))
     texts = texts.checkpoint()
     groups = (described.where("prefix is not null").select(F.explode("prefix").alias("list"), "group")
               .repartition("list").distinct())
     shared = groups.withColumn("groups", F.count("*").over(Window.partitionBy("list"))).where("groups > 1")
-    lists = shared.select("list", "group").join(texts, "group").select("list", "key", "first", "size")
-    lists = lists.union(texts.select(F.col("group").alias("list"), "key", "first", "size"))
+    lists = shared.select("list", "group").join(texts, "group").select("list", "key", "first", "size", "sketch")
+    lists = lists.union(texts.select(F.col("group").alias("list"), "key", "first", "size", "sketch"))
     order = Window.partitionBy("list").orderBy("first", "key")
     lists = lists.withColumn("place", F.row_number().over(order) - 1)
     return lists.withColumn("length", F.count("*").over(Window.partitionBy("list"))).where("length > 1").checkpoint()
 
 
-def whole_sets(docs: DataFrame, lists: DataFrame, k: int) -> DataFrame:
-    """The shingle sets of the texts in the lists."""
-    listed = bitmap_of(lists, F.xxhash64("first"))
+def whole_sets(docs: DataFrame, first: DataFrame, k: int) -> DataFrame:
+    """The shingle sets of the texts whose first document is listed, and of a few others."""
+    listed = bitmap_of(first, F.xxhash64("first"))
 
     def read(batches):
         for batch in batches:
@@ -112,8 +149,36 @@ def whole_sets(docs: DataFrame, lists: DataFrame, k: int) -> DataFrame:
                     [pa.array([set_key(s) for s in sets], pa.int64()),
                      pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["key", "set"])
 
-    sets = docs.select(F.xxhash64("doc_id").alias("hash"), "text").mapInArrow(read, "key long, set array<long>")
-    return sets.join(lists.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]).checkpoint()
+    hashed = docs.select(F.xxhash64("doc_id").alias("hash"), "text")
+    return hashed.mapInArrow(read, "key long, set array<long>").checkpoint()
+
+
+def unconnected(pairs: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """The pairs whose texts a and b are not known to be in one component."""
+    if roots is None:
+        return pairs
+    for side in ("a", "b"):
+        pairs = pairs.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root")), side, "left")
+    return pairs.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).drop("a_root", "b_root")
+
+
+def verify(pairs: DataFrame, sets: DataFrame, roots: DataFrame | None, percent: int) -> DataFrame | None:
+    """Compare the whole sets of pairs until all are compared or connected; the new roots."""
+    width = 1
+    while True:
+        turn = F.row_number().over(Window.partitionBy("b").orderBy("first", "a"))
+        pairs = unconnected(pairs, roots).withColumn("turn", turn).checkpoint()
+        if not pairs.take(1):
+            return roots
+        now = pairs.where(F.col("turn") <= width).select("a", "b")
+        common = F.size(F.array_intersect("a_set", "b_set"))
+        found = (now.join(sets.select(F.col("key").alias("b"), F.col("set").alias("b_set")), "b")
+                 .join(sets.select(F.col("key").alias("a"), F.col("set").alias("a_set")), "a")
+                 .where(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b"))
+        known = found if roots is None else found.union(roots.select("node", "root"))
+        roots = connected_components(known)
+        pairs = pairs.where(F.col("turn") > width)
+        width *= 16
 
 
 def link(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
@@ -126,33 +191,35 @@ def link(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     described = describe(docs, k, percent).checkpoint()
     lists = candidate_lists(described)
-    sets = whole_sets(docs, lists, k)
-    roots, links, begin, width = None, None, 0, 1
+    fine = described.where("key is not null").groupBy("key").agg(F.first("fine").alias("fine"))
+    enough = 100 * F.col("common") >= percent * (F.col("both") - F.col("common"))
+    roots, sets, begin, width = None, None, 0, FIRST_PIVOTS
     while lists.take(1):
         pivots = lists.where(F.col("place").between(begin, begin + width - 1))
-        left, right = pivots.alias("p"), lists.alias("x")
-        pairs = left.join(right, "list").where("x.place > p.place and p.root != x.root" if roots else "x.place > p.place")
-        pairs = pairs.where(f"100 * least(p.size, x.size) >= {percent} * greatest(p.size, x.size)")
-        pairs = pairs.select(F.col("p.key").alias("a"), F.col("x.key").alias("b")).distinct()
-        other = pairs.join(sets.select(F.col("key").alias("b"), F.col("set").alias("b_set")), "b")
-        common = F.size(F.array_intersect("set", "b_set"))
-        found = (other.join(sets.withColumnRenamed("key", "a"), "a")
-                 .where(100 * common >= percent * (F.size("set") + F.size("b_set") - common)).select("a", "b"))
-        links = found if links is None else links.union(found)
-        roots = connected_components(links)
-        links = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-        begin, width = begin + width, 3 * width
-        lists = (lists.drop("root").join(roots.withColumnRenamed("node", "key"), "key", "left")
-                 .withColumn("root", F.coalesce("root", "key")))
-        every = Window.partitionBy("list")
-        lists = (lists.withColumns({"low": F.min("root").over(every), "high": F.max("root").over(every)})
-                 .where((F.col("low") != F.col("high")) & (F.col("length") > begin + 1)).drop("low", "high").checkpoint())
+        pairs = pivots.alias("p").join(lists.alias("x"), "list").where(
+            f"x.place > p.place and 100 * least(p.size, x.size) >= {percent} * greatest(p.size, x.size)")
+        pairs = pairs.select(F.col("p.key").alias("a"), F.col("x.key").alias("b"), "p.first", F.expr("p.size + x.size").alias("both"),
+                             F.arrow_udf(most_in_common, "long")("p.sketch", "x.sketch").alias("common"))
+        pairs = unconnected(pairs.where(enough).drop("common").distinct(), roots)
+        for side in ("a", "b"):
+            pairs = pairs.join(fine.select(F.col("key").alias(side), F.col("fine").alias(f"{side}_fine")), side)
+        pairs = pairs.withColumn("common", F.arrow_udf(most_in_common_fine, "long")("a_fine", "b_fine"))
+        pairs = pairs.where(enough).select("a", "b", "first").checkpoint()
+        begin, width = begin + width, 4 * width
+        lists = lists.where(F.col("length") > begin + 1)
+        if sets is None:
+            keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).union(lists.select("key")).distinct()
+            sets = whole_sets(docs, described.join(keys, "key").groupBy("key").agg(F.min("doc_id").alias("first")), k)
+        roots = verify(pairs, sets, roots, percent)
+        if roots is not None:
+            every = Window.partitionBy("list")
+            rooted = lists.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+            rooted = rooted.withColumns({"low": F.min("root").over(every), "high": F.max("root").over(every)})
+            lists = rooted.where("low != high").drop("root", "low", "high").checkpoint()
     named = described.select("doc_id", "size", "key")
-    if roots:
-        named = named.join(roots.withColumnRenamed("node", "key"), "key", "left")
-    else:
-        named = named.withColumn("root", F.lit(None).cast("long"))
-    named = named.withColumn("root", F.coalesce("root", "key"))
+    if roots is None:
+        return named.select("doc_id", "size", F.col("doc_id").alias("component_id"))
+    named = named.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     names = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return named.join(names, "root", "left").select(
         "doc_id", "size", F.coalesce("component_id", "doc_id").alias("component_id"))
