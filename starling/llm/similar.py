@@ -26,10 +26,10 @@ from starling.llm.text import as_bytes, mix, shingle_sets, shingles, words
 from starling.session import ensure_checkpoint_dir
 
 FREQUENT = 6
-REPEATED = 3
+REPEATED = 2
 TEXTS_AT_ONCE = 2000
 CELLS = 64
-FIRST_PIVOTS = 64
+FIRST_PIVOTS = 8
 
 
 def parts(batch: pa.RecordBatch):
@@ -162,23 +162,21 @@ def unconnected(pairs: DataFrame, roots: DataFrame | None) -> DataFrame:
     return pairs.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).drop("a_root", "b_root")
 
 
-def verify(pairs: DataFrame, sets: DataFrame, roots: DataFrame | None, percent: int) -> DataFrame | None:
-    """Compare the whole sets of pairs until all are compared or connected; the new roots."""
-    width = 1
-    while True:
-        turn = F.row_number().over(Window.partitionBy("b").orderBy("first", "a"))
-        pairs = unconnected(pairs, roots).withColumn("turn", turn).checkpoint()
-        if not pairs.take(1):
-            return roots
-        now = pairs.where(F.col("turn") <= width).select("a", "b")
-        common = F.size(F.array_intersect("a_set", "b_set"))
-        found = (now.join(sets.select(F.col("key").alias("b"), F.col("set").alias("b_set")), "b")
+def verify(pairs: DataFrame, sets: DataFrame, roots: DataFrame | None, percent: int) -> DataFrame:
+    """Compare the whole sets of pairs and return the new roots.
+
+    Each text is compared with one other first; what this doesn't connect is compared next."""
+    turn = F.row_number().over(Window.partitionBy("b").orderBy("first", "a"))
+    pairs = pairs.withColumn("turn", turn).checkpoint()
+    common = F.size(F.array_intersect("a_set", "b_set"))
+    for now in ("turn = 1", "turn > 1"):
+        chosen = unconnected(pairs.where(now), roots).select("a", "b")
+        found = (chosen.join(sets.select(F.col("key").alias("b"), F.col("set").alias("b_set")), "b")
                  .join(sets.select(F.col("key").alias("a"), F.col("set").alias("a_set")), "a")
                  .where(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b"))
-        known = found if roots is None else found.union(roots.select("node", "root"))
-        roots = connected_components(known)
-        pairs = pairs.where(F.col("turn") > width)
-        width *= 16
+        found = found if roots is None else found.union(roots.select("node", "root"))
+        roots = connected_components(found.checkpoint())
+    return roots
 
 
 def link(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
@@ -205,12 +203,13 @@ def link(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
             pairs = pairs.join(fine.select(F.col("key").alias(side), F.col("fine").alias(f"{side}_fine")), side)
         pairs = pairs.withColumn("common", F.arrow_udf(most_in_common_fine, "long")("a_fine", "b_fine"))
         pairs = pairs.where(enough).select("a", "b", "first").checkpoint()
-        begin, width = begin + width, 4 * width
+        begin, width = begin + width, 16 * width
         lists = lists.where(F.col("length") > begin + 1)
         if sets is None:
             keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).union(lists.select("key")).distinct()
             sets = whole_sets(docs, described.join(keys, "key").groupBy("key").agg(F.min("doc_id").alias("first")), k)
-        roots = verify(pairs, sets, roots, percent)
+        if pairs.take(1):
+            roots = verify(pairs, sets, roots, percent)
         if roots is not None:
             every = Window.partitionBy("list")
             rooted = lists.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
