@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import fingerprint, language, mixing, packing, privacy, quality, scoring, similar, topk
+from starling.llm import fingerprint, language, mixing, packing, privacy, quality, repeats, scoring, similar, topk
 from starling.llm.neighbours import map_with_next
 from starling.session import ensure_checkpoint_dir
 
@@ -100,3 +100,10 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of texts that share at least 85% of their distinct runs of four words."""
     return similar.link(read(spark, data_dir, "documents"), 4, 85).withColumnRenamed("size", "n_shingles")
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every text without passages of 100 bytes or more that occur earlier."""
+    left = repeats.remove_repeats(read(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+                       "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
