@@ -41,7 +41,7 @@ def changed_rows(target: DataFrame | None, source: DataFrame, keys: list[str],
     t = t.select(*[F.col(c).alias(f"_t_{c}") for c in t.columns])
     tk = [f"_t_{k}" for k in keys]
 
-    def cond(src: DataFrame, tgt: DataFrame) -> Column:
+    def cond(src: DataFrame, tgt: DataFrame, null_safe: bool = null_safe) -> Column:
         return reduce(lambda a, b: a & b,
                       [(src[k].eqNullSafe(tgt[tk[i]]) if null_safe else src[k] == tgt[tk[i]])
                        for i, k in enumerate(keys)])
@@ -50,6 +50,14 @@ def changed_rows(target: DataFrame | None, source: DataFrame, keys: list[str],
     # small on incremental loads and is broadcast), then join the batch to them
     src_keys = source.select(*keys)
     t_hit = t.join(src_keys, cond(src_keys, t), "left_semi")
+    if not preserve:
+        # every source row of a key with a new or changed row; neither join multiplies rows
+        unmatched = source.join(t_hit, cond(source, t_hit) & (t_hit[f"_t_{hash_col}"] == source[hash_col]), "left_anti")
+        touched = unmatched.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
+        rows = source.join(touched, cond(source, touched, null_safe=True), "left_semi")
+        known = t_hit.select(*tk, "_t__present").distinct()
+        return rows.join(known, cond(rows, known), "left").select(
+            *source.columns, F.col("_t__present").isNull().alias("_is_new"))
     joined = source.join(t_hit, cond(source, t_hit), "left")
     differs = (F.col("_t__present").isNull() | F.col(f"_t_{hash_col}").isNull()
                | (F.col(f"_t_{hash_col}") != F.col(hash_col)))

@@ -20,13 +20,13 @@ def configure_streaming(spark: SparkSession) -> None:
 
 def feed_stream(spark: SparkSession, landing_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of one feed's files in ``landing_dir`` (files named ``<feed>*.parquet``).
+    """Stream of one feed's files in ``landing_dir`` (``<feed>*.parquet``, each a
+    file or a folder of part files).
     The schema is declared, never inferred."""
-    reader = (spark.readStream.schema(raw_schema(name))
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(raw_schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(f"{landing_dir}/{name}*.parquet")
 
 
 def run_to_end(writer, checkpoint: str) -> None:
