@@ -3,58 +3,20 @@ quantiles."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_OUTPUT_ROWS = 1000  # rows per yielded frame, to keep each Arrow batch small
-
-
-def _misra_gries(col: str, counters: int):
-    """Per-partition Misra-Gries summary over Arrow batches: at most ``counters`` values
-    with counts that undercount each value by at most (rows seen) / (counters + 1)."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: dict[str, int] = {}
-        seen = 0
-        for pdf in batches:
-            values = pdf[col].dropna()
-            seen += len(values)
-            for value, count in values.value_counts().items():
-                summary[value] = summary.get(value, 0) + int(count)
-            if len(summary) > counters:
-                # subtract the (counters+1)-th largest count from every counter and
-                # drop those that reach zero: the batched form of the decrement step
-                cut = sorted(summary.values(), reverse=True)[counters]
-                summary = {v: c - cut for v, c in summary.items() if c > cut}
-        items = list(summary.items())
-        for start in range(0, len(items), _OUTPUT_ROWS):
-            chunk = items[start:start + _OUTPUT_ROWS]
-            yield pd.DataFrame({"value": pd.Series([v for v, _ in chunk], dtype=object),
-                                "count": pd.Series([c for _, c in chunk], dtype="int64"),
-                                "seen": pd.Series([seen] * len(chunk), dtype="int64")})
-
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, col: str, min_share: float, counters: int = 10_000) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, min_share: float, tracked: int = 100_000) -> DataFrame:
     """Values holding at least ``min_share`` of the non-NULL rows, found in one pass.
 
-    Each partition keeps a Misra-Gries summary of ``counters`` counters (pandas over
-    Arrow batches inside the task); the summaries are summed per value. Every estimate
-    undercounts by at most N / (counters + 1), so a value with ``min_share`` of N rows
-    is always reported, and one below ``min_share`` - 1/counters never is. Only the
-    summaries (at most ``counters`` rows per partition) are shuffled.
+    Spark's frequent-items sketch tracks ``tracked`` values per partition; its counts err by
+    a few rows in ``tracked``. At most 1 / ``min_share`` values can qualify.
     """
-    summaries = df.select(col).mapInPandas(
-        _misra_gries(col, counters), "value string, count long, seen long")
-    total = df.where(F.col(col).isNotNull()).agg(F.count(F.lit(1))).first()[0]
-    slack = total / (counters + 1)
-    merged = summaries.groupBy("value").agg(F.sum("count").alias("approx"))
-    return (merged.where(F.col("approx") >= F.lit(min_share * total - slack))
-                  .select(F.col("value").alias(col), F.col("approx").cast("double").alias("approx_lines")))
+    top = F.call_function("approx_top_k", F.col(col), F.lit(int(1 / min_share) + 1), F.lit(tracked))
+    found = df.agg(top.alias("top"), F.count(col).alias("total"))
+    return (found.select("total", F.inline("top"))
+                 .where(F.col("count") >= (min_share - 2 / tracked) * F.col("total"))
+                 .select(F.col("item").alias(col), F.col("count").cast("double").alias("approx_lines")))
 
 
 def approx_distinct(df: DataFrame, group: list, col: str, rsd: float = 0.01, out: str = "approx") -> DataFrame:

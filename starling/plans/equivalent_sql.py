@@ -281,17 +281,19 @@ LATE_ROWS_REPORT_SQL = " UNION ALL ".join(
         ("raw_order_items", "updated_at", "2025-11-02 00:00:00", "order_id IS NOT NULL AND product_id IS NOT NULL"),
         ("raw_customers", "last_update_date", "2025-10-03 00:00:00", "customer_id IS NOT NULL")])
 
-_REQUIRED = {"raw_products": "product_id IS NULL", "raw_customers": "customer_id IS NULL",
-             "raw_orders": "order_id IS NULL", "raw_order_items": "order_id IS NULL OR product_id IS NULL"}
 _FIRST_COLUMN = {"raw_products": "product_id", "raw_customers": "customer_id", "raw_orders": "order_id",
                  "raw_order_items": "order_item_id"}
 
 
+_KEY_COLUMNS = [("raw_products", "product_id"), ("raw_customers", "customer_id"), ("raw_orders", "order_id"),
+                ("raw_order_items", "order_id"), ("raw_order_items", "product_id")]
+
+
 def _quarantine_parts() -> list[str]:
     parts = []
-    for t, cond in _REQUIRED.items():
+    for t, c in _KEY_COLUMNS:
         parts.append(f"SELECT '{t}' AS table_name, {_FIRST_COLUMN[t]} AS record_key, 'null_key' AS reason, "
-                     f"CAST(NULL AS VARCHAR) AS column_name, CAST(NULL AS VARCHAR) AS raw_value FROM {t} WHERE {cond}")
+                     f"'{c}' AS column_name, {c} AS raw_value FROM {t} WHERE {c} IS NULL")
     for t, c in _TIME_COLUMNS:
         parts.append(f"SELECT '{t}', {_FIRST_COLUMN[t]}, 'bad_time', '{c}', {c} FROM {t} "
                      f"WHERE {c} IS NOT NULL AND {time_sql(c)} IS NULL")

@@ -1,9 +1,9 @@
-"""Daily revenue forecast: a least-squares trend fitted on recent days.
+"""Daily revenue forecast: a weighted least-squares trend over the whole series.
 
 The daily series (days without sales count as 0) has a clear trend, so the forecast
-extends a straight line fitted to the last ``fit_days`` days before the horizon. The
-fit is a single aggregation of sums (n, sum x, sum y, sum xy, sum xx) over the daily
-series, and the forecast rows are generated from the calendar of the horizon, so no
+extends a straight line fitted to all days before the horizon, in which a day's weight
+halves every ``half_life`` days. The fit is a single aggregation of weighted sums over the
+daily series, and the forecast rows are generated from the calendar of the horizon, so no
 data leaves the cluster.
 """
 
@@ -26,18 +26,17 @@ def complete_days(daily: DataFrame, first: dt.date, last: dt.date, value: str) -
 
 
 def trend_forecast(daily: DataFrame, horizon_start: dt.date, horizon_end: dt.date,
-                   value: str = "receita_liquida", fit_days: int = 91) -> DataFrame:
-    """Forecast ``value`` for each day of the horizon from the ``fit_days`` days before
-    it; negative forecasts are clipped to 0."""
-    fit_first = horizon_start - dt.timedelta(days=fit_days)
+                   value: str = "receita_liquida", half_life: float = 30) -> DataFrame:
+    """Forecast ``value`` for each day of the horizon from all days before it;
+    negative forecasts are clipped to 0, and without earlier days all are 0."""
     fit_last = horizon_start - dt.timedelta(days=1)
+    fit_first = daily.where(F.col("data") <= F.lit(fit_last)).agg(F.min("data")).first()[0] or fit_last
     series = complete_days(daily, fit_first, fit_last, value)
     x = F.datediff(F.col("data"), F.lit(horizon_start)).cast("double")
-    sums = series.select(x.alias("x"), "y").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"))
-    slope = ((F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy"))
-             / (F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")))
+    weighted = series.select(x.alias("x"), "y", F.pow(F.lit(2.0), x / half_life).alias("w"))
+    sums = weighted.agg(F.sum("w").alias("n"), F.sum(F.expr("w * x")).alias("sx"), F.sum(F.expr("w * y")).alias("sy"),
+                        F.sum(F.expr("w * x * y")).alias("sxy"), F.sum(F.expr("w * x * x")).alias("sxx"))
+    slope = F.coalesce(F.try_divide(F.expr("n * sxy - sx * sy"), F.expr("n * sxx - sx * sx")), F.lit(0.0))
     fit = sums.select(slope.alias("b"), ((F.col("sy") - slope * F.col("sx")) / F.col("n")).alias("a"))
     # ``fit`` is one row of two coefficients
     coef = fit.first()

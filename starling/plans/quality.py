@@ -52,15 +52,12 @@ def decimal_parse_audit(feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def raw_quarantine(feeds: dict[str, DataFrame]) -> DataFrame:
-    """One row per raw row and fault: a NULL required key, a time that does not read,
-    or money that does not read. The feeds themselves are left untouched."""
+    """One row per raw row and faulty column: a NULL required key, a time that does not
+    read, or money that does not read. The feeds themselves are left untouched."""
     parts = []
     for table, df in feeds.items():
         first = df.columns[0]
-        null_key = None
-        for k in REQUIRED_KEYS[table]:
-            null_key = F.col(k).isNull() if null_key is None else null_key | F.col(k).isNull()
-        checks = [(null_key, F.lit("null_key"), F.lit(None).cast("string"), F.lit(None).cast("string"))]
+        checks = [(F.col(k).isNull(), F.lit("null_key"), F.lit(k), F.col(k)) for k in REQUIRED_KEYS[table]]
         for t, c in TIME_COLUMNS:
             if t == table:
                 checks.append((F.col(c).isNotNull() & parse_time(c).isNull(), F.lit("bad_time"),

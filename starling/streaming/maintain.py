@@ -9,11 +9,13 @@ inside ``foreachBatch``; re-running a batch after a failure writes the same rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.functions.parsing import parse_money, parse_time, upper_trim
+from starling.operators.cleanse import ts_lit
 from starling.operators.merge import upsert
+from starling.operators.scd import OPEN_END
 from starling.plans import silver
 from starling.plans.reports import daily_sales_from_clean
 from starling.plans.warehouse import Warehouse
@@ -57,6 +59,32 @@ def clean_items_from_winners(winners: DataFrame) -> DataFrame:
                    .select(*silver.ITEMS_COLUMNS))
 
 
+def customer_states(raw: DataFrame) -> DataFrame:
+    """The normalised attributes of each customer at each time; rows without either are left out."""
+    typed = raw.select("customer_id", "customer_name", F.lower("email").alias("email"), "city",
+                       upper_trim("state").alias("state"), parse_time("last_update_date").alias("effective_start"))
+    return (typed.where(F.col("customer_id").isNotNull() & F.col("effective_start").isNotNull())
+                 .withColumn("row_hash", silver.customer_hash()))
+
+
+def customer_versions(states: DataFrame) -> DataFrame:
+    """Type 2 history of customers from all their states, in any order and with repeats.
+
+    A version opens where the attributes change and lasts until the next one; of several
+    states at one time the greatest counts. Keys are fingerprints of customer and start, so
+    they don't depend on the order of arrival."""
+    attributes = F.struct("customer_name", "email", "city", "state", "row_hash")
+    by_time = Window.partitionBy("customer_id").orderBy("effective_start")
+    changes = (states.groupBy("customer_id", "effective_start").agg(F.max(attributes).alias("a"))
+               .select("customer_id", "effective_start", "a.*")
+               .withColumn("before", F.lag("row_hash").over(by_time))
+               .where("before is null or before != row_hash"))
+    following = F.lead("effective_start").over(by_time)
+    return (changes.withColumns({"effective_end": F.coalesce(following, ts_lit(OPEN_END)), "is_current": following.isNull(),
+                                 "customer_sk": F.xxhash64("customer_id", "effective_start")})
+                   .select(*silver.CUSTOMER_HISTORY_COLUMNS))
+
+
 def upsert_into(wh: Warehouse, table: str, keys: list[str]):
     """foreachBatch handler: upsert a batch of winners into a stored table by hash."""
 

@@ -87,7 +87,7 @@ def test_heavy_hitters_against_exact_counts(spark):
          .when(F.col("id") % 50 == 13, F.lit("warm2"))
          .otherwise(F.concat(F.lit("v"), (F.col("id") % 997).cast("string"))).alias("p")).repartition(6)
     exact = {r.p: r["count"] for r in df.groupBy("p").count().collect()}
-    got = {r.p: r.approx_lines for r in heavy_hitters(df, "p", 0.01, counters=2000).collect()}
+    got = {r.p: r.approx_lines for r in heavy_hitters(df, "p", 0.01).collect()}
     n = sum(exact.values())
     for value, count in exact.items():
         if count >= 0.01 * n:
