@@ -122,14 +122,20 @@ def describe(docs: DataFrame, k: int, percent: int) -> DataFrame:
 def candidate_lists(described: DataFrame) -> DataFrame:
     """For each shingle that several groups have in their prefix, the texts of these groups.
 
-    A group of several texts is one more list. ``place`` numbers a list's texts."""
+    Of shingles that the same groups have, one stands for all: near copies share many shingles
+    and would otherwise meet in each. A group of several texts is one more list. ``place``
+    numbers a list's texts."""
     texts = (described.where("key is not null").groupBy("key")
              .agg(F.min("doc_id").alias("first"), *[F.first(c).alias(c) for c in ("size", "sketch", "group")]))
     texts = texts.checkpoint()
     groups = (described.where("prefix is not null").select(F.explode("prefix").alias("list"), "group")
               .repartition("list").distinct())
-    shared = groups.withColumn("groups", F.count("*").over(Window.partitionBy("list"))).where("groups > 1")
-    lists = shared.select("list", "group").join(texts, "group").select("list", "key", "first", "size", "sketch")
+    groups = groups.checkpoint()
+    having = [F.bit_xor(F.xxhash64("group", F.lit(turn))).alias(f"having_{turn}") for turn in (0, 1)]
+    chosen = (groups.groupBy("list").agg(F.count("*").alias("groups"), *having).where("groups > 1")
+              .groupBy("groups", "having_0", "having_1").agg(F.min("list").alias("list")))
+    shared = groups.join(chosen.select("list"), "list")
+    lists = shared.join(texts, "group").select("list", "key", "first", "size", "sketch")
     lists = lists.union(texts.select(F.col("group").alias("list"), "key", "first", "size", "sketch"))
     order = Window.partitionBy("list").orderBy("first", "key")
     lists = lists.withColumn("place", F.row_number().over(order) - 1)
