@@ -130,7 +130,6 @@ def candidate_lists(described: DataFrame) -> DataFrame:
     texts = texts.checkpoint()
     groups = (described.where("prefix is not null").select(F.explode("prefix").alias("list"), "group")
               .repartition("list").distinct())
-    groups = groups.checkpoint()
     having = [F.bit_xor(F.xxhash64("group", F.lit(turn))).alias(f"having_{turn}") for turn in (0, 1)]
     chosen = (groups.groupBy("list").agg(F.count("*").alias("groups"), *having).where("groups > 1")
               .groupBy("groups", "having_0", "having_1").agg(F.min("list").alias("list")))
@@ -177,8 +176,10 @@ def verify(pairs: DataFrame, sets: DataFrame, roots: DataFrame | None, percent:
     common = F.size(F.array_intersect("a_set", "b_set"))
     for now in ("turn = 1", "turn > 1"):
         chosen = unconnected(pairs.where(now), roots).select("a", "b")
-        found = (chosen.join(sets.select(F.col("key").alias("b"), F.col("set").alias("b_set")), "b")
-                 .join(sets.select(F.col("key").alias("a"), F.col("set").alias("a_set")), "a")
+        chosen = chosen.checkpoint()
+        a_sets, b_sets = (sets.select(F.col("key").alias(side), F.col("set").alias(f"{side}_set"))
+                          .join(chosen.select(side).distinct(), side, "left_semi") for side in ("a", "b"))
+        found = (chosen.join(b_sets, "b").join(a_sets, "a")
                  .where(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b"))
         found = found if roots is None else found.union(roots.select("node", "root"))
         roots = connected_components(found.checkpoint())
