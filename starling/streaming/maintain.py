@@ -20,6 +20,8 @@ from starling.plans import silver
 from starling.plans.reports import daily_sales_from_clean
 from starling.plans.warehouse import Warehouse
 
+UNDATED = "1900-01-01 00:00:00"
+
 
 def latest_orders(stream: DataFrame) -> DataFrame:
     """Streaming winner per order: latest time, then greatest customer, status and
@@ -60,10 +62,11 @@ def clean_items_from_winners(winners: DataFrame) -> DataFrame:
 
 
 def customer_states(raw: DataFrame) -> DataFrame:
-    """The normalised attributes of each customer at each time; rows without either are left out."""
+    """The normalised attributes of each customer at each time. A state whose time can't be read
+    counts as the oldest, so any dated one replaces it; rows without a customer are left out."""
     typed = raw.select("customer_id", "customer_name", F.lower("email").alias("email"), "city",
-                       upper_trim("state").alias("state"), parse_time("last_update_date").alias("effective_start"))
-    return (typed.where(F.col("customer_id").isNotNull() & F.col("effective_start").isNotNull())
+                       upper_trim("state").alias("state"), F.coalesce(parse_time("last_update_date"), ts_lit(UNDATED)).alias("effective_start"))
+    return (typed.where(F.col("customer_id").isNotNull())
                  .withColumn("row_hash", silver.customer_hash()))
 
 
