@@ -53,19 +53,19 @@ def fine_sketch(hashes: np.ndarray) -> bytes:
 
 
 def most_in_common(left: pa.Array, right: pa.Array) -> pa.Array:
-    """An upper bound of the size of each intersection, from two sketches."""
+    """An upper bound of the size of each intersection, from two sketches; NULL if full cells hide it."""
     a, b = (np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, CELLS) for side in (left, right))
     least = np.minimum(a, b)
-    return pa.array(np.where((least == 255).any(axis=1), 2**62, least.sum(axis=1, dtype=np.int64)))
+    return pa.array(least.sum(axis=1, dtype=np.int64), mask=(least == 255).any(axis=1))
 
 
 def most_in_common_fine(left: pa.Array, right: pa.Array) -> pa.Array:
-    """An upper bound of the size of each intersection, from two fine sketches."""
+    """An upper bound of the size of each intersection, from two fine sketches; NULL if full cells hide it."""
     out = []
     for pair in zip(left.to_pylist(), right.to_pylist()):
         a, b = (np.frombuffer(side, np.uint8) for side in pair)
         if max(a.max(), b.max()) == 255:
-            out.append(2**62)
+            out.append(None)
             continue
         count = min(len(a), len(b))
         a, b = (side.reshape(-1, count).sum(axis=0, dtype=np.int64) for side in (a, b))
@@ -197,7 +197,7 @@ def link(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
     described = describe(docs, k, percent).checkpoint()
     lists = candidate_lists(described)
     fine = described.where("key is not null").groupBy("key").agg(F.first("fine").alias("fine"))
-    enough = 100 * F.col("common") >= percent * (F.col("both") - F.col("common"))
+    enough = F.col("common").isNull() | (100 * F.col("common") >= percent * (F.col("both") - F.col("common")))
     roots, sets, begin, width = None, None, 0, FIRST_PIVOTS
     while lists.take(1):
         pivots = lists.where(F.col("place").between(begin, begin + width - 1))

@@ -43,6 +43,14 @@ def test_similar_texts_link(docs):
     assert found[3][1] == found[4][1] == found[7][1] == 3
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_long_similar_texts_link(spark, percent):
+    words = [f"w{i}" for i in range(20_000)]
+    changed = [*words[:19_000], *(f"v{i}" for i in range(1_000))]
+    table = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert {r.component_id for r in similar.link(table, 4, percent).collect()} == {1}
+
+
 def test_every_token_lies_in_one_piece(docs):
     rows = packing.pack_documents(docs, 16).toPandas()
     assert (rows.groupby("doc_id")["length"].sum() == rows.groupby("doc_id")["doc_tokens"].first()).all()
