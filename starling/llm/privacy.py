@@ -1,14 +1,13 @@
 """Find and mask personal data, and the words that give it away.
 
 Addresses, numbers and the like are found by pattern. Words that stand near them are then
-judged by what the corpus says: a word whose presence reveals a kind of personal data almost
-as surely as the data itself (pointwise mutual information close to the kind's own information
-content) is disclosing, and is masked wherever it stands near such data.
+judged by what the corpus says: a word whose presence reveals a kind of personal data, or one
+single address or number, almost as surely as the data itself (pointwise mutual information
+close to the data's own information content) is disclosing, and is masked wherever it occurs.
 """
 
 from __future__ import annotations
 
-import math
 import re
 
 import numpy as np
@@ -16,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starling.llm.bitmaps import bitmap_of, may_hold
 from starling.llm.text import as_bytes, words
 from starling.session import ensure_checkpoint_dir
 
@@ -30,7 +30,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 BEFORE = re.compile(r"[^\x20\x09-\x0D]+(?=[\x20\x09-\x0D])")
 AFTER = re.compile(r"(?<=[\x20\x09-\x0D])[^\x20\x09-\x0D]+")
 SPANS = "array<struct<kind: string, start: int, end: int>>"
-CONTEXT = "array<struct<term: bigint, kind: string, value: string, start: int, end: int>>"
+TERMS = "array<struct<term: bigint, start: int, end: int>>"
 
 
 def luhn(digits: str) -> bool:
@@ -74,69 +74,93 @@ def nearby(text: str, start: int, end: int) -> list[tuple[int, int]]:
     return left[-NEAR:] + [(a, b) for a, b in right if b < end + 24 * NEAR]
 
 
-def scan_texts(texts: pa.Array) -> pa.Array:
-    """Personal data in each whole text, and the words near it."""
-    rows, terms = [], []
-    for text in texts:
-        text = text.as_py() or ""
-        spans, context = patterns(text), []
-        inside = {i for _, a, b in spans for i in (a, b - 1)}
-        for kind, a, b in spans:
-            for start, end in nearby(text, a, b):
-                if not any(start <= i < end for i in inside):
-                    context.append({"kind": kind, "value": text[a:b], "start": start, "end": end})
+def clear_of(spans: list[tuple[str, int, int]], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which words touch none of the spans."""
+    if not spans:
+        return np.ones(len(starts), bool)
+    first, last = np.array(sorted((a, b) for _, a, b in spans)).T
+    before = np.searchsorted(first, ends)
+    return (before == 0) | (np.maximum.accumulate(last)[before - 1] <= starts)
+
+
+def near_terms(batches):
+    """How often each term stands near each kind and near each single value, text by text."""
+    for batch in batches:
+        ids, subjects, terms = [], [], []
+        for text_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
+            text = text.as_py() or ""
+            spans = patterns(text)
+            near = sorted({(start, end, subject) for kind, a, b in spans for start, end in nearby(text, a, b)
+                           for subject in (kind, f"{kind} {text[a:b]}")})
+            clear = clear_of(spans, *(np.array([n[i] for n in near], np.int64) for i in (0, 1)))
+            for (start, end, subject), free in zip(near, clear):
+                if free:
+                    ids.append(text_id)
+                    subjects.append(subject)
                     terms.append(text[start:end])
-        rows.append({"spans": [{"kind": k, "start": a, "end": b} for k, a, b in spans], "context": context})
-    codes = iter(words(*as_bytes(pa.array(terms, pa.string())))[0].view(np.int64).tolist())
-    for row in rows:
-        for near in row["context"]:
-            near["term"] = next(codes)
-    span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-    near = pa.struct([("term", pa.int64()), ("kind", pa.string()), ("value", pa.string()),
-                      ("start", pa.int32()), ("end", pa.int32())])
-    return pa.array(rows, pa.struct([("spans", pa.list_(span)), ("context", pa.list_(near))]))
+        codes = words(*as_bytes(pa.array(terms, pa.string())))[0].view(np.int64)
+        rows = pa.table([pa.array(ids, pa.int64()), pa.array(codes), pa.array(subjects, pa.string())], ["id", "term", "subject"])
+        yield from rows.group_by(["id", "term", "subject"]).aggregate([([], "count_all")]).to_batches()
 
 
-def scan(text: Column) -> Column:
-    return F.arrow_udf(scan_texts, f"struct<spans: {SPANS}, context: {CONTEXT}>")(text)
-
-
-def term_counts(docs: DataFrame, wanted: DataFrame, filter_bits: int = 22) -> DataFrame:
+def term_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """How often each ``term`` of ``wanted`` occurs in all texts.
 
     A bitmap of fixed size, made from the terms, keeps most other words out of the shuffle."""
-    cells = wanted.select((F.col("term").bitwiseAND(2**filter_bits - 1)).cast("int").alias("cell")).distinct()
-    bitmap = np.zeros(2**filter_bits, bool)
-    bitmap[cells.toPandas()["cell"].to_numpy(int)] = True
-    packed = np.packbits(bitmap)
+    listed = bitmap_of(wanted, F.col("term"))
 
     def count(batches):
-        known = np.unpackbits(packed).astype(bool)
         for batch in batches:
             codes = words(*as_bytes(batch.column("text")))[0]
-            codes = codes[known[(codes & np.uint64(2**filter_bits - 1)).astype(np.int64)]]
-            terms, counts = np.unique(codes, return_counts=True)
+            terms, counts = np.unique(codes[may_hold(listed, codes)], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts)], ["term", "count"])
 
-    counted = docs.select("text").mapInArrow(count, "term long, count long")
+    counted = texts.select("text").mapInArrow(count, "term long, count long")
     return counted.groupBy("term").agg(F.sum("count").alias("count")).join(wanted, "term", "left_semi")
 
 
-def disclosing_terms(docs: DataFrame, context: DataFrame, share: float = 0.8, support: int = 5) -> DataFrame:
-    """Pairs of term and kind where the term reveals the kind.
-
-    A term must stand near at least ``support`` different values of the kind, so that copies of
-    one text prove nothing. Its mutual information with the kind must reach ``share`` of the
-    kind's information content: P(kind near | term) >= P(kind near) ** (1 - share)."""
-    near = context.groupBy("term", "kind").agg(F.countDistinct("value").alias("values"))
-    near = near.where(F.col("values") >= support).checkpoint()
-    total = docs.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0] or 1
-    kinds = {r["kind"]: r["count"] for r in context.groupBy("kind").count().collect()}
-    limits = [F.when(F.col("kind") == kind, min(1.0, n / total) ** (1 - share)) for kind, n in kinds.items()]
-    counts = term_counts(docs, near.select("term").distinct())
-    return (near.join(counts, "term")
-            .where(F.col("values") / F.col("count") >= F.coalesce(*limits, F.lit(math.inf)))
-            .select("term", "kind"))
+def disclosing_terms(docs: DataFrame, share: float = 0.8, support: int = 5) -> DataFrame:
+    """Each ``term`` that reveals a kind of personal data or a single value.
+
+    A term must stand near its subject, the kind or the value, in at least ``support`` different
+    texts, so that copies of one text prove nothing. Its mutual information with the subject must
+    reach ``share`` of the subject's information content:
+    P(subject near | term) >= P(subject near) ** (1 - share)."""
+    texts = docs.select(F.xxhash64("text").alias("id"), "text")
+    total = texts.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0] or 1
+    near = texts.mapInArrow(near_terms, "id long, term long, subject string, count_all long")
+    near = near.groupBy("id", "term", "subject").agg(F.sum("count_all").alias("near"))
+    near = near.groupBy("term", "subject").agg(F.count("*").alias("texts"), F.sum("near").alias("near")).checkpoint()
+    subjects = near.groupBy("subject").agg(F.sum("near").alias("all_near"))
+    pairs = near.where(F.col("texts") >= support)
+    counts = term_counts(texts, pairs.select("term").distinct())
+    limit = F.pow(F.least(F.lit(1.0), F.col("all_near") / total), F.lit(1 - share))
+    return (pairs.join(subjects, "subject").join(counts, "term")
+            .where(F.col("near") / F.col("count") >= limit).select("term").distinct())
+
+
+def scan(text: Column, listed: np.ndarray) -> Column:
+    """Personal data in each whole text, and the words that may be in the bitmap ``listed``."""
+    def scan_texts(texts: pa.Array) -> pa.Array:
+        data, bounds = as_bytes(texts)
+        codes, starts, ends, offsets = words(data, bounds)
+        chosen = np.flatnonzero(may_hold(listed, codes))
+        rows = []
+        for text, a, b, own in zip(texts, bounds, bounds[1:], np.split(chosen, np.searchsorted(chosen, offsets[1:-1]))):
+            text = text.as_py() or ""
+            spans, first, last = patterns(text), starts[own] - a, ends[own] - a
+            if len(own) and not text.isascii():
+                characters = np.cumsum((data[a:b] & 0xC0) != 0x80)
+                first, last = characters[first] - 1, characters[last - 1]
+            clear = clear_of(spans, first, last)
+            found = zip(codes[own][clear].view(np.int64).tolist(), first[clear].tolist(), last[clear].tolist())
+            rows.append({"spans": [{"kind": k, "start": i, "end": j} for k, i, j in spans],
+                         "terms": [{"term": t, "start": i, "end": j} for t, i, j in found]})
+        span, term = (pa.struct([(name, kind), ("start", pa.int32()), ("end", pa.int32())])
+                      for name, kind in (("kind", pa.string()), ("term", pa.int64())))
+        return pa.array(rows, pa.struct([("spans", pa.list_(span)), ("terms", pa.list_(term))]))
+
+    return F.arrow_udf(scan_texts, f"struct<spans: {SPANS}, terms: {TERMS}>")(text)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -145,13 +169,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Spans by pattern come first; disclosing words have the kind ``term``. NULL and empty texts
     have no spans."""
     ensure_checkpoint_dir(docs.sparkSession)
-    found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", scan(F.col("text")).alias("found"))
+    disclosing = disclosing_terms(docs).checkpoint()
+    found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
+                        scan(F.col("text"), bitmap_of(disclosing, F.col("term"))).alias("found"))
     found = found.select("row", "doc_id", "found.*").checkpoint()
-    context = found.select("row", F.inline("context"))
-    terms = context.join(disclosing_terms(docs, context), ["term", "kind"])
-    more = terms.groupBy("row").agg(F.array_sort(F.collect_set(F.struct(F.lit(TERM).alias("kind"), "start", "end"))).alias("terms"))
+    terms = found.select("row", F.inline("terms")).join(disclosing, "term")
+    more = terms.groupBy("row").agg(F.array_sort(F.collect_list(F.struct(F.lit(TERM).alias("kind"), "start", "end"))).alias("more"))
     return found.join(more, "row", "left").select(
-        "doc_id", F.concat("spans", F.coalesce("terms", F.array().cast(SPANS))).alias("spans"))
+        "doc_id", F.concat("spans", F.coalesce("more", F.array().cast(SPANS))).alias("spans"))
 
 
 def described(spans: Column) -> Column:

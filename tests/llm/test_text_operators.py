@@ -85,6 +85,20 @@ def test_personal_data_is_found_and_masked(spark):
     assert {r.doc_id: r.text for r in shown.collect()} == {1: "write to <EMAIL> or <PHONE> now", 2: None, 3: ""}
 
 
+def terms_in(table):
+    """The disclosing words of each document."""
+    rows = table.join(privacy.find_personal_data(table), "doc_id").collect()
+    return {r.doc_id: [r.text[s.start:s.end] for s in r.spans if s.kind == "term"] for r in rows}
+
+
+def test_a_name_that_goes_with_one_address_is_masked_everywhere(spark):
+    # an invented name and address
+    rows = [(i, f"{SENTENCE}note{i} Zoë Quillfeather ann.lee@example.com {SENTENCE}") for i in range(6)]
+    rows += [(6, f"é {SENTENCE}Quillfeather was here"), (7, SENTENCE * 20)]
+    found = terms_in(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found[0] == ["Zoë", "Quillfeather"] and found[6] == ["Quillfeather"] and found[7] == []
+
+
 def test_scores_without_training_texts(docs):
     rows = scoring.score_texts(docs, docs.where("false")).collect()
     assert len(rows) == 8 and all(r.score == 0 and r.n_known == 0 and r.train_tokens == 0 for r in rows)
