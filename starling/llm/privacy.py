@@ -83,9 +83,14 @@ def clear_of(spans: list[tuple[str, int, int]], starts: np.ndarray, ends: np.nda
     return (before == 0) | (np.maximum.accumulate(last)[before - 1] <= starts)
 
 
+def without_copies(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for each ``id`` in a batch."""
+    return batch.take(pa.array(np.unique(batch.column("id").to_numpy(), return_index=True)[1]))
+
+
 def near_terms(batches):
     """How often each term stands near each kind and near each single value, text by text."""
-    for batch in batches:
+    for batch in map(without_copies, batches):
         ids, subjects, terms = [], [], []
         for text_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
             text = text.as_py() or ""
@@ -103,19 +108,25 @@ def near_terms(batches):
         yield from rows.group_by(["id", "term", "subject"]).aggregate([([], "count_all")]).to_batches()
 
 
-def term_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """How often each ``term`` of ``wanted`` occurs in all texts.
+def term_counts(texts: DataFrame, wanted: DataFrame, copied: np.ndarray) -> DataFrame:
+    """How often each ``term`` of ``wanted`` occurs in all different texts.
 
-    A bitmap of fixed size, made from the terms, keeps most other words out of the shuffle."""
+    A bitmap of fixed size, made from the terms, keeps most other words out of the shuffle. Only
+    texts in the bitmap ``copied`` are counted one by one, to drop their copies."""
     listed = bitmap_of(wanted, F.col("term"))
 
     def count(batches):
         for batch in batches:
-            codes = words(*as_bytes(batch.column("text")))[0]
-            terms, counts = np.unique(codes[may_hold(listed, codes)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts)], ["term", "count"])
-
-    counted = texts.select("text").mapInArrow(count, "term long, count long")
+            batch = without_copies(batch)
+            codes, _, _, offsets = words(*as_bytes(batch.column("text")))
+            ids = batch.column("id").to_numpy()
+            chosen = may_hold(listed, codes)
+            owner = pa.array(np.repeat(ids, np.diff(offsets))[chosen], mask=np.repeat(~may_hold(copied, ids), np.diff(offsets))[chosen])
+            rows = pa.table([owner, pa.array(codes[chosen].view(np.int64))], ["id", "term"])
+            yield from rows.group_by(["id", "term"]).aggregate([([], "count_all")]).to_batches()
+
+    counted = texts.mapInArrow(count, "id long, term long, count_all long").groupBy("id", "term").agg(
+        F.when(F.col("id").isNull(), F.sum("count_all")).otherwise(F.max("count_all")).alias("count"))
     return counted.groupBy("term").agg(F.sum("count").alias("count")).join(wanted, "term", "left_semi")
 
 
@@ -123,17 +134,19 @@ def disclosing_terms(docs: DataFrame, share: float = 0.8, support: int = 5) -> D
     """Each ``term`` that reveals a kind of personal data or a single value.
 
     A term must stand near its subject, the kind or the value, in at least ``support`` different
-    texts, so that copies of one text prove nothing. Its mutual information with the subject must
-    reach ``share`` of the subject's information content:
+    texts. Copies of a text count once in all numbers, so that they change nothing. The term's
+    mutual information with the subject must reach ``share`` of the subject's information content:
     P(subject near | term) >= P(subject near) ** (1 - share)."""
     texts = docs.select(F.xxhash64("text").alias("id"), "text")
-    total = texts.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0] or 1
+    length = F.max(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))
+    sizes = texts.groupBy("id").agg(F.count("*").alias("copies"), length.alias("length")).checkpoint()
+    total = sizes.agg(F.sum("length")).first()[0] or 1
     near = texts.mapInArrow(near_terms, "id long, term long, subject string, count_all long")
-    near = near.groupBy("id", "term", "subject").agg(F.sum("count_all").alias("near"))
+    near = near.groupBy("id", "term", "subject").agg(F.max("count_all").alias("near"))
     near = near.groupBy("term", "subject").agg(F.count("*").alias("texts"), F.sum("near").alias("near")).checkpoint()
     subjects = near.groupBy("subject").agg(F.sum("near").alias("all_near"))
     pairs = near.where(F.col("texts") >= support)
-    counts = term_counts(texts, pairs.select("term").distinct())
+    counts = term_counts(texts, pairs.select("term").distinct(), bitmap_of(sizes.where("copies > 1"), F.col("id")))
     limit = F.pow(F.least(F.lit(1.0), F.col("all_near") / total), F.lit(1 - share))
     return (pairs.join(subjects, "subject").join(counts, "term")
             .where(F.col("near") / F.col("count") >= limit).select("term").distinct())

@@ -99,6 +99,15 @@ def test_a_name_that_goes_with_one_address_is_masked_everywhere(spark):
     assert found[0] == ["Zoë", "Quillfeather"] and found[6] == ["Quillfeather"] and found[7] == []
 
 
+def test_copies_do_not_change_what_is_masked(spark):
+    # invented numbers, and copies made on purpose
+    rows = [(i, f"{SENTENCE}note{i} ringme +1 (555) 010-{1000 + i} {SENTENCE}") for i in range(8)]
+    rows += [(8, f"{SENTENCE}ringme later")]
+    copies = [(i, rows[8][1]) for i in range(9, 300)]
+    once, often = (terms_in(spark.createDataFrame(r, "doc_id long, text string")) for r in (rows, rows + copies))
+    assert once[0] == ["ringme"] and all(often[i] == once[i] for i in once)
+
+
 def test_scores_without_training_texts(docs):
     rows = scoring.score_texts(docs, docs.where("false")).collect()
     assert len(rows) == 8 and all(r.score == 0 and r.n_known == 0 and r.train_tokens == 0 for r in rows)
