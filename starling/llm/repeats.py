@@ -5,7 +5,8 @@ strings meet under one key wherever they stand. Stretches of text under a key th
 are done; of equal stretches, all but the first are repeats. The others go to groups by key. A
 group builds the transform of each shard of its text once and merges them: the interleaving is
 refined symbol by symbol, and where neighbours stop to agree gives their common prefixes. What
-still agrees after WIDTH symbols is a repeated interval.
+still agrees after WIDTH symbols is a repeated interval. A key with more text than a group may
+hold is first split into keys of longer substrings.
 """
 
 from __future__ import annotations
@@ -27,11 +28,12 @@ SHARDS = 4
 END_OF_SHARD, END_OF_STRETCH = 0, 1
 
 
-def stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key, start and end of each stretch of a text: the strings in a row that share a key."""
+def stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Key, start and end of each stretch of a text, the strings in a row that share a key, and
+    where the substring of the key starts."""
     count = len(data) - WIDTH + 1
     if count < 1:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight = np.ndarray(len(data), "<u8", padded.tobytes(), strides=(1,))
     hashes = mix(eight[:len(data) - KEY_BYTES + 1] + mix(eight[8:len(data) - KEY_BYTES + 9]))
@@ -42,7 +44,7 @@ def stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         width *= 2
     at = (np.minimum(low[:count], low[span - width:span - width + count]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     starts = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-    return mix(hashes[at[starts]]), starts, np.append(starts[1:], count) + WIDTH - 1
+    return mix(hashes[at[starts]]), starts, np.append(starts[1:], count) + WIDTH - 1, at[starts]
 
 
 def transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,6 +106,58 @@ def repeated_starts(contents: list[bytes], places: np.ndarray) -> list[np.ndarra
     return [np.sort(offset[owner == i]) for i in range(len(contents))]
 
 
+def number_equal(rows: DataFrame) -> DataFrame:
+    """Number the equal stretches of each key in ``turn``; only the first keeps its content.
+
+    A stretch unlike all others has no place in the result if no other has its key."""
+    by_key, same = Window.partitionBy("key"), Window.partitionBy("key", "hash").orderBy("doc_id", "start")
+    return (rows.withColumn("hash", F.xxhash64("content")).withColumn("turn", F.row_number().over(same))
+            .withColumn("alone", F.min("hash").over(by_key) == F.max("hash").over(by_key))
+            .withColumn("end", F.col("start") + F.length("content")).where("turn > 1 or not alone")
+            .withColumn("content", F.when(F.col("turn") == 1, F.col("content"))).drop("hash", "alone").checkpoint())
+
+
+def in_bitmap(bitmap: np.ndarray):
+    def look_up(keys: pa.Array) -> pa.Array:
+        return pa.array(may_hold(bitmap, keys.to_numpy(zero_copy_only=False)))
+
+    return F.arrow_udf(look_up, "boolean")
+
+
+def split_keys(rows: DataFrame, known: int) -> tuple[DataFrame, int]:
+    """Deal stretches to keys of longer substrings, and the length of these.
+
+    All strings of a key share ``known`` bytes from ``anchor`` on. Of its other bytes, each string
+    has at least half on one side of them; these join the key. Equal strings have them on the same
+    side, so they stay together. A stretch is cut in two where the side changes."""
+    rest = WIDTH - known
+    more = rest - rest // 2
+    rows = rows.withColumn("turning", F.col("anchor") - rest // 2)
+    after = rows.selectExpr("key", "doc_id", "start", "anchor", "content", "greatest(turning, 0) as skipped").selectExpr(
+        f"xxhash64(key, 1, substring(content, int(anchor + 1), {known + more})) as key", "doc_id", "start + skipped as start",
+        "anchor - skipped as anchor", "substring(content, int(skipped + 1)) as content")
+    before = rows.where("turning > 0").selectExpr(
+        f"xxhash64(key, 0, substring(content, int(anchor + 1 - {more}), {known + more})) as key", "doc_id", "start",
+        f"anchor - {more} as anchor", f"substring(content, 1, int(turning + {WIDTH - 1})) as content")
+    return after.union(before).where(F.length("content") >= WIDTH), known + more
+
+
+def compare_stretches(first: DataFrame, groups: int) -> DataFrame:
+    """doc_id, start and end of what different stretches of a key have in common, but for the first."""
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["doc_id", "start"])
+        rows = []
+        starts = repeated_starts(group["content"].tolist(), np.arange(len(group)))
+        for doc_id, start, own in zip(group["doc_id"], group["start"], starts):
+            for part in np.split(own, np.flatnonzero(np.diff(own) > WIDTH) + 1):
+                if len(part):
+                    rows.append((doc_id, start + part[0], start + part[-1] + WIDTH))
+        return pd.DataFrame(rows, columns=["doc_id", "start", "end"], dtype="int64")
+
+    return (first.withColumn("group", F.pmod("key", F.lit(groups))).groupBy("group")
+            .applyInPandas(compare, "doc_id long, start long, end long"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id, start and end of bytes that belong to a string with an earlier start."""
     def keys(batches):
@@ -121,36 +175,33 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             data, offsets = as_bytes(batch.column("text"))
             rows = []
             for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), offsets, offsets[1:]):
-                found, starts, ends = stretches(data[a:b])
+                found, starts, ends, anchors = stretches(data[a:b])
                 for i in np.flatnonzero(may_hold(shared, found)):
-                    rows.append((int(found[i].view(np.int64)), doc_id, starts[i], data[a + starts[i]:a + ends[i]].tobytes()))
-            columns = list(zip(*rows)) or [[]] * 4
+                    rows.append((int(found[i].view(np.int64)), doc_id, starts[i], anchors[i] - starts[i],
+                                 data[a + starts[i]:a + ends[i]].tobytes()))
+            columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                ["key", "doc_id", "start", "content"])
+                [pa.array(c, t) for c, t in zip(columns, (*[pa.int64()] * 4, pa.binary()))],
+                ["key", "doc_id", "start", "anchor", "content"])
 
-    by_key, same = Window.partitionBy("key"), Window.partitionBy("key", "hash").orderBy("doc_id", "start")
-    found = (docs.mapInArrow(cut, "key long, doc_id long, start long, content binary")
-             .withColumn("hash", F.xxhash64("content")).withColumn("turn", F.row_number().over(same))
-             .withColumn("alone", F.min("hash").over(by_key) == F.max("hash").over(by_key))
-             .withColumn("end", F.col("start") + F.length("content")).where("turn > 1 or not alone")
-             .withColumn("content", F.when(F.col("turn") == 1, F.col("content"))).drop("hash", "alone").checkpoint())
-    first = found.where("turn = 1")
-    groups = int((first.agg(F.sum(F.length("content"))).first()[0] or 0) // GROUP_BYTES) + 1
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "start"])
-        rows = []
-        starts = repeated_starts(group["content"].tolist(), np.arange(len(group)))
-        for doc_id, start, own in zip(group["doc_id"], group["start"], starts):
-            for part in np.split(own, np.flatnonzero(np.diff(own) > WIDTH) + 1):
-                if len(part):
-                    rows.append((doc_id, start + part[0], start + part[-1] + WIDTH))
-        return pd.DataFrame(rows, columns=["doc_id", "start", "end"], dtype="int64")
-
-    compared = (first.withColumn("group", F.pmod("key", F.lit(groups))).groupBy("group")
-                .applyInPandas(compare, "doc_id long, start long, end long"))
-    return found.where("turn > 1").select("doc_id", "start", "end").union(compared)
+    rows, known = docs.mapInArrow(cut, "key long, doc_id long, start long, anchor long, content binary"), KEY_BYTES
+    spans = None
+    while True:
+        found = number_equal(rows)
+        first = found.where("turn = 1")
+        sizes = first.groupBy("key").agg(F.sum(F.length("content")).alias("bytes")).checkpoint()
+        total, most = sizes.agg(F.sum("bytes"), F.max("bytes")).first()
+        split = (most or 0) > GROUP_BYTES
+        if split:
+            large = bitmap_of(sizes.where(F.col("bytes") > GROUP_BYTES), F.col("key"))
+            first = first.withColumn("large", in_bitmap(large)("key"))
+            rows, known = split_keys(first.where("large"), known)
+            first = first.where("not large")
+        now = found.where("turn > 1").select("doc_id", "start", "end").union(
+            compare_stretches(first, int((total or 0) // GROUP_BYTES) + 1))
+        spans = now if spans is None else spans.union(now)
+        if not split:
+            return spans
 
 
 def drop_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -37,6 +37,26 @@ def test_repeated_passages_go(docs):
     assert {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()} == expected
 
 
+def test_a_common_phrase_is_split_among_groups(spark, monkeypatch):
+    letters = np.random.default_rng(3).integers(97, 123, (120, 2, 90), np.uint8)
+    sides = [[bytes(part).decode() for part in pair] for pair in letters]
+    phrase = "a phrase that stands in each of these texts, always the same"
+    texts = {i: sides[i][0] + phrase + sides[i][1] for i in range(120)}
+    texts |= {120 + i: sides[i][0][i:] + phrase + sides[i + 1][1] for i in range(60)}
+    texts |= {180 + i: sides[i + 7][0][-25:] + phrase + sides[i + 7][1][:i] for i in range(60)}
+    sizes, compare = [], repeats.compare_stretches
+
+    def watched(first, groups):
+        sizes.extend(r[1] for r in first.groupBy("key").agg(F.sum(F.length("content"))).collect())
+        return compare(first, groups)
+
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 2000)
+    monkeypatch.setattr(repeats, "compare_stretches", watched)
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(table).collect()} == removed(texts)
+    assert 0 < max(sizes) <= 2000
+
+
 def test_similar_texts_link(docs):
     found = {r.doc_id: (r["size"], r.component_id) for r in similar.link(docs, 4, 85).collect()}
     assert found[1] == (0, 1) and found[2] == (0, 2) and found[5] == (1, 5)
