@@ -222,10 +222,9 @@ def link(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
             rooted = lists.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
             rooted = rooted.withColumns({"low": F.min("root").over(every), "high": F.max("root").over(every)})
             lists = rooted.where("low != high").drop("root", "low", "high").checkpoint()
-    named = described.select("doc_id", "size", "key")
-    if roots is None:
-        return named.select("doc_id", "size", F.col("doc_id").alias("component_id"))
-    named = named.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    named = described.select("doc_id", "size", "key", F.col("key").alias("root"))
+    if roots is not None:
+        named = named.drop("root").join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     names = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return named.join(names, "root", "left").select(
         "doc_id", "size", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -63,6 +63,11 @@ def test_similar_texts_link(docs):
     assert found[3][1] == found[4][1] == found[7][1] == 3
 
 
+def test_exact_copies_link_without_other_pairs(docs):
+    found = {r.doc_id: r.component_id for r in similar.link(docs.where("doc_id in (3, 4, 5)")).collect()}
+    assert found == {3: 3, 4: 3, 5: 5}
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 def test_long_similar_texts_link(spark, percent):
     words = [f"w{i}" for i in range(20_000)]
