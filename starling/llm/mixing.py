@@ -41,14 +41,14 @@ def source_targets(totals: DataFrame, cycle=(1, 2, 3), epochs: int = 3) -> DataF
 def mix_sources(docs: DataFrame, epochs: int = 3, seed: int = 17) -> DataFrame:
     """How much of each document enters the mix.
 
-    ``docs`` has doc_id, source and ``size`` (NULL counts as 0). Returns these with
+    ``docs`` has doc_id, source and ``size`` (NULL counts as 0), and may have more. Returns these with
     source_size, target and ``taken``, how much of the document the mix takes, repeats counted:
     the last epoch of a source ends exactly at its target, inside a document if need be.
     ``copies`` (0 to ``epochs``) is for users who want whole documents only: that document
     counts if at least half of it fits. An empty table gives an empty mix."""
     ensure_checkpoint_dir(docs.sparkSession)
     key = F.xxhash64("doc_id", F.lit(seed))
-    keyed = docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"), key.alias("key"))
+    keyed = docs.withColumns({"size": F.coalesce("size", F.lit(0)).cast("long"), "key": key})
     keyed = keyed.checkpoint()
     ranges = max(1, keyed.count() // ROWS_PER_RANGE)
     keyed = keyed.withColumn("range", F.floor((F.col("key") / 2.0**64 + 0.5) * ranges))
@@ -68,4 +68,4 @@ def mix_sources(docs: DataFrame, epochs: int = 3, seed: int = 17) -> DataFrame:
     part = F.greatest(F.lit(0), F.least(F.col("size"), rest.cast("long")))
     return (placed.withColumn("taken", full * F.col("size") + part)
             .withColumn("copies", F.least(full + (rest >= F.col("size") / 2).cast("int"), F.lit(epochs)).cast("int"))
-            .select("doc_id", "source", "size", "source_size", "target", "copies", "taken"))
+            .select(*docs.columns, "source_size", "target", "copies", "taken"))
