@@ -8,12 +8,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import fingerprint, language, mixing, packing, privacy, quality, repeats, scoring, similar, topk
+from starling.llm import (fingerprint, hosts, language, mixing, packing, privacy, quality, repeats, resampling, scoring,
+                          similar, topk)
 from starling.llm.neighbours import map_with_next
 from starling.session import ensure_checkpoint_dir
 
 #: A word, for the jobs that count words: anything between spaces, tabs and line ends.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Which addresses to crawl, by host and start of the path; the longest rule that fits decides.
+CRAWL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
+               ("allow", "com/fr/"), ("block", "com/de/")]
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -107,3 +111,13 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     left = repeats.remove_repeats(read(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
                        "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the documents by how much they resemble the benchmark's texts."""
+    return resampling.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def judge_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the rules, or else by its host's reputation."""
+    return hosts.judge_pages(read(spark, data_dir, "pages"), CRAWL_RULES)

@@ -7,18 +7,27 @@ memory is bounded by the batch plus a fixed block, whatever the length of one te
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK = 1 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SPACES = b" \t\n\x0b\x0c\r"
 
-_byte_codes = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-_byte_codes[list(range(65, 91))] = _byte_codes[list(range(97, 123))]
-_byte_codes[list(SPACES)] = 0
-_is_space = np.zeros(256, bool)
-_is_space[list(SPACES)] = True
+
+def byte_codes(separators: bytes = SPACES, fold_case: bool = True) -> np.ndarray:
+    """A random odd number for each byte, 0 for those between words; A-Z may count as a-z."""
+    codes = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+    if fold_case:
+        codes[list(range(65, 91))] = codes[list(range(97, 123))]
+    codes[list(separators)] = 0
+    return codes
+
+
+FOLDED = byte_codes()
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -53,9 +62,23 @@ def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, ends - ends[0]
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Fingerprint, start and end of every word, and the n + 1 offsets of the texts in them."""
-    inside = ~_is_space[data]
+def by_size(texts: pa.Array, most: int = 4 * BLOCK) -> Iterator[pa.Array]:
+    """The texts in slices of at most about ``most`` bytes; a longer text is a slice of its own."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < len(texts):
+        before = sizes[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(sizes, before + most, "right")))
+        yield texts.slice(first, last - first)
+        first = last
+
+
+def words(data: np.ndarray, offsets: np.ndarray,
+          codes_of: np.ndarray = FOLDED) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprint, start and end of every word, and the n + 1 offsets of the texts in them.
+
+    ``codes_of`` (see ``byte_codes``) says which bytes separate words and which count as equal."""
+    inside = (codes_of != 0)[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     first = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -72,7 +95,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + BLOCK, "right")))
         low, high = starts[i], ends[j - 1]
         up, down = _powers_to(high - low)
-        sums = np.add.reduceat(_byte_codes[data[low:high]] * up[:high - low], starts[i:j] - low)
+        sums = np.add.reduceat(codes_of[data[low:high]] * up[:high - low], starts[i:j] - low)
         codes[i:j] = mix(sums * down[starts[i:j] - low])
         i = j
     return codes, starts, ends, np.searchsorted(starts, offsets)
