@@ -3,9 +3,10 @@ table's next contents. None of them deletes rows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -13,6 +14,17 @@ class DuplicateSourceKeys(ValueError):
     """The source of a merge holds more than one row for a key."""
 
 
+def keyed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the value of each key, a column name or another SQL expression, as ``_key0``, ``_key1``, ..."""
+    return df.withColumns({f"_key{i}": F.expr(key) for i, key in enumerate(keys)})
+
+
+def match_keys(left: DataFrame, right: DataFrame, how: str, count: int) -> DataFrame:
+    """The rows of ``left`` whose ``count`` key values ``right`` has (left_semi) or lacks (left_anti)."""
+    names = [f"_key{i}" for i in range(count)]
+    return left.join(right.select(names), names, how)
+
+
 def _key_condition(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool) -> Column:
     conds = [left[k].eqNullSafe(right[k]) if null_safe else left[k] == right[k] for k in keys]
     return reduce(lambda a, b: a & b, conds)
@@ -28,8 +40,8 @@ def check_unique(df: DataFrame, keys: list[str]) -> None:
 def changed_rows(target: DataFrame | None, source: DataFrame, keys: list[str],
                  hash_col: str = "row_hash", null_safe: bool = False,
                  preserve: tuple[str, ...] = ()) -> DataFrame:
-    """Source rows that would insert or update: no target row with the key, or a target
-    row whose hash is NULL or differs. Columns in ``preserve`` come from the target row
+    """Source rows that would insert or update: no target row with the key, or target rows
+    whose hashes are NULL or differ. Columns in ``preserve`` come from the target row
     (NULL for inserts); a boolean ``_is_new`` tells inserts from updates."""
     if target is None:
         out = source
@@ -51,13 +63,15 @@ def changed_rows(target: DataFrame | None, source: DataFrame, keys: list[str],
     src_keys = source.select(*keys)
     t_hit = t.join(src_keys, cond(src_keys, t), "left_semi")
     if not preserve:
-        # every source row of a key with a new or changed row; neither join multiplies rows
-        unmatched = source.join(t_hit, cond(source, t_hit) & (t_hit[f"_t_{hash_col}"] == source[hash_col]), "left_anti")
-        touched = unmatched.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
-        rows = source.join(touched, cond(source, touched, null_safe=True), "left_semi")
-        known = t_hit.select(*tk, "_t__present").distinct()
-        return rows.join(known, cond(rows, known), "left").select(
-            *source.columns, F.col("_t__present").isNull().alias("_is_new"))
+        # A key may have several rows. It is unchanged only if both sides have the same hashes,
+        # equally often; otherwise all its source rows count, and replace what is stored.
+        code = F.xxhash64(F.col(hash_col)).cast("decimal(20,0)")
+        every = Window.partitionBy(*keys)
+        rows = source.withColumns({"_rows": F.count("*").over(every), "_sum": F.sum(code).over(every)})
+        stored = t_hit.groupBy(*tk).agg(F.count("*").alias("_t_rows"), F.sum(F.xxhash64(f"_t_{hash_col}").cast("decimal(20,0)")).alias("_t_sum"))
+        same = (F.col("_rows") == F.col("_t_rows")) & (F.col("_sum") == F.col("_t_sum"))
+        return rows.join(stored, cond(rows, stored), "left").where(~F.coalesce(same, F.lit(False))).select(
+            *source.columns, F.col("_t_rows").isNull().alias("_is_new"))
     joined = source.join(t_hit, cond(source, t_hit), "left")
     differs = (F.col("_t__present").isNull() | F.col(f"_t_{hash_col}").isNull()
                | (F.col(f"_t_{hash_col}") != F.col(hash_col)))
@@ -109,24 +123,31 @@ def insert_missing(target: DataFrame | None, source: DataFrame, keys: list[str])
     return target.unionByName(new.select(*target.columns))
 
 
-def upsert_dimension(target: DataFrame | None, source: DataFrame, keys: list[str], sk: str,
-                     hash_col: str = "row_hash") -> DataFrame:
-    """Type 1 dimension merge: changed members are updated in place and keep their
-    surrogate key; new members get keys above every existing key, ranked by natural
-    key."""
+def dimension_changes(target: DataFrame | None, source: DataFrame, keys: list[str], sk: str,
+                      hash_col: str = "row_hash") -> DataFrame:
+    """New and changed members of a Type 1 dimension: changed ones keep their surrogate key, new
+    ones get keys above every existing key, ranked by natural key."""
     from starling.operators.keys import assign_surrogate_keys, max_key
 
     changes = changed_rows(target, source, keys, hash_col, preserve=(sk,))
     if target is not None:
-        changes = changes.checkpoint(eager=True)  # read three times below
-        if changes.isEmpty():
-            return target
+        changes = changes.checkpoint(eager=True)  # read twice below
     columns = [sk] + [c for c in source.columns if c != sk]
+    if target is not None and changes.isEmpty():
+        return changes.select(*columns)
     inserted = assign_surrogate_keys(changes.where(F.col("_is_new")).drop("_is_new", sk), sk, keys,
                                      start_after=max_key(target, sk))
     if target is None:
         return inserted.select(*columns)
-    updated = changes.where(~F.col("_is_new")).drop("_is_new")
-    ck = changes.select(*keys)
-    kept = target.join(ck, keys, "left_anti")
-    return kept.select(*columns).unionByName(updated.select(*columns)).unionByName(inserted.select(*columns))
+    return changes.where(~F.col("_is_new")).select(*columns).unionByName(inserted.select(*columns))
+
+
+def upsert_dimension(target: DataFrame | None, source: DataFrame, keys: list[str], sk: str,
+                     hash_col: str = "row_hash") -> DataFrame:
+    """Next contents of a Type 1 dimension (see ``dimension_changes``)."""
+    changes = dimension_changes(target, source, keys, sk, hash_col)
+    if target is None:
+        return changes
+    changes = changes.checkpoint(eager=True)
+    kept = target.join(changes.select(*keys), keys, "left_anti")
+    return kept.select(*changes.columns).unionByName(changes)

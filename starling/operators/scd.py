@@ -45,11 +45,11 @@ def detect_changes(history: DataFrame | None, incoming: DataFrame, key: str,
              .drop("_cur_key"))
 
 
-def scd2_merge(history: DataFrame | None, incoming: DataFrame, key: str, time_col: str,
-               as_of: str | dt.datetime, sk: str = "customer_sk",
-               hash_col: str = "row_hash", start: str = "effective_start",
-               end: str = "effective_end", flag: str = "is_current") -> DataFrame:
-    """Next contents of a Type 2 history given one latest row per key.
+def scd2_changes(history: DataFrame | None, incoming: DataFrame, key: str, time_col: str,
+                 as_of: str | dt.datetime, sk: str = "customer_sk",
+                 hash_col: str = "row_hash", start: str = "effective_start",
+                 end: str = "effective_end", flag: str = "is_current") -> DataFrame:
+    """The versions that one latest row per key closes and opens; both have their own ``sk``.
 
     A key with no current version gets a new version; a current version whose hash
     differs is closed at the incoming row's time (``as_of`` when NULL) and a new version
@@ -61,28 +61,33 @@ def scd2_merge(history: DataFrame | None, incoming: DataFrame, key: str, time_co
     changes = detect_changes(history, incoming, key, hash_col, sk)
     if history is not None:
         changes = changes.checkpoint(eager=True)  # feeds both the closing and the opening
-        if changes.isEmpty():
-            return history
     attrs = [c for c in incoming.columns if c not in (key, time_col, hash_col)]
     opened = changes.select(
         F.col(key), *[F.col(c) for c in attrs],
         at.alias(start), ts_lit(OPEN_END).alias(end), F.lit(True).alias(flag),
         F.col(hash_col))
-    opened = assign_surrogate_keys(opened, sk, [key],
-                                   start_after=max_key(history, sk))
+    if history is not None and changes.isEmpty():
+        return history.where("false")
+    opened = assign_surrogate_keys(opened, sk, [key], start_after=max_key(history, sk)).select(
+        sk, key, *attrs, start, end, flag, hash_col)
     if history is None:
-        return opened.select(sk, key, *attrs, start, end, flag, hash_col)
+        return opened
     closing = changes.where(F.col("change_kind") == "changed").select(
-        F.col("_old_sk").alias("_close_sk"), at.alias("_close_at"))
-    h = history.join(closing, history[sk] == closing["_close_sk"], "left")
-    closed = (h.withColumn(end, F.when(F.col("_close_sk").isNotNull(), F.col("_close_at"))
-                                 .otherwise(F.col(end)))
-               .withColumn(flag, F.when(F.col("_close_sk").isNotNull(), F.lit(False))
-                                  .otherwise(F.col(flag)))
-               .drop("_close_sk", "_close_at"))
+        F.col("_old_sk").alias(sk), at.alias("_close_at"))
+    closed = history.join(closing, sk).withColumns({end: F.col("_close_at"), flag: F.lit(False)})
     return closed.select(*history.columns).unionByName(opened.select(*history.columns))
 
 
+def scd2_merge(history: DataFrame | None, incoming: DataFrame, key: str, time_col: str,
+               as_of: str | dt.datetime, sk: str = "customer_sk", **columns: str) -> DataFrame:
+    """Next contents of a Type 2 history given one latest row per key (see ``scd2_changes``)."""
+    changes = scd2_changes(history, incoming, key, time_col, as_of, sk, **columns)
+    if history is None:
+        return changes
+    changes = changes.checkpoint(eager=True)
+    return history.join(changes.select(sk), sk, "left_anti").select(*history.columns).unionByName(changes)
+
+
 def ensure_unknown_member(dim: DataFrame | None, member: DataFrame, key: str) -> DataFrame:
     """Add the unknown member row unless a row with its key is already there, so the
     step can run any number of times."""

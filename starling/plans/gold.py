@@ -7,8 +7,7 @@
 * ``fact_vendas`` - one row per order line with the customer version valid on the
   order date; ``fact_vendas_current`` points each line at the current customer.
 
-Each model takes its inputs and the table's current contents (``None`` on a first
-load) and returns the next contents.
+Each model takes its inputs and returns the rows to merge into its table.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from starling.functions.parsing import upper_trim
 from starling.operators.calendar import calendar_attributes, date_bounds, date_spine
 from starling.operators.cleanse import cutoff, ts_lit
 from starling.operators.lookup import lookup_as_of, lookup_key
-from starling.operators.merge import insert_missing, upsert, upsert_dimension
+from starling.operators.merge import upsert_dimension
 from starling.operators.scd import OPEN_END, current_rows, ensure_unknown_member
 from starling.plans.silver import AS_OF, ORDERS_LOOKBACK_DAYS, products_hash
 
@@ -35,9 +34,6 @@ CLIENTE_SCD_COLUMNS = ["customer_sk", "customer_id", "customer_name", "email", "
                        "effective_start", "effective_end", "is_current", "row_hash"]
 FACT_COLUMNS = ["order_id", "order_item_id", "fk_tempo_sk", "fk_customer_sk", "fk_product_sk",
                 "quantity", "unit_price", "discount_amount", "revenue_gross", "revenue_net", "row_hash"]
-# Line identity used to merge facts: the line id, with the order telling apart lines
-# that arrived without an id.
-FACT_MERGE_KEYS = ["order_item_id", "order_id"]
 
 UNKNOWN_CUSTOMER_ID = "_UNKNOWN_"
 UNKNOWN_CUSTOMER_NAME = "Desconhecido"
@@ -45,20 +41,23 @@ UNKNOWN_START = "1900-01-01 00:00:00"
 
 
 # -- calendar ----------------------------------------------------------------
-def dim_tempo(orders: DataFrame, target: DataFrame | None = None) -> DataFrame:
+def dim_tempo(orders: DataFrame) -> DataFrame:
     """Every day from the first to the last order date (2019-01-01..2030-12-31 when
-    there are no orders); existing days are never changed, missing ones inserted."""
-    days = calendar_attributes(date_spine(date_bounds(orders, "order_date")))
-    return insert_missing(target, days, ["tempo_sk"]).select(*TEMPO_COLUMNS)
+    there are no orders)."""
+    return calendar_attributes(date_spine(date_bounds(orders, "order_date"))).select(*TEMPO_COLUMNS)
 
 
 # -- products ----------------------------------------------------------------
 def dim_produto(products: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    source = products.select(
+    """Next contents of the product dimension."""
+    return upsert_dimension(target, produto_rows(products), ["nk_product_id"], "product_sk").select(*PRODUTO_COLUMNS)
+
+
+def produto_rows(products: DataFrame) -> DataFrame:
+    return products.select(
         F.col("product_id").alias("nk_product_id"), "product_name", "category", "subcategory",
         "brand", "cost_price", "list_price", "is_active", "last_update",
         products_hash().alias("row_hash"))
-    return upsert_dimension(target, source, ["nk_product_id"], "product_sk").select(*PRODUTO_COLUMNS)
 
 
 # -- customers ---------------------------------------------------------------
@@ -85,27 +84,24 @@ def add_unknown_customer(dim: DataFrame) -> DataFrame:
     return ensure_unknown_member(dim, unknown_customer(dim.sparkSession), "nk_customer_id")
 
 
-def dim_cliente(history: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    """Current-customer snapshot: the open version's key and cleaned text, merged on the
-    natural key by hash, plus the unknown member."""
+def dim_cliente(history: DataFrame) -> DataFrame:
+    """Current-customer snapshot: the open version's key and cleaned text, plus the unknown member."""
     source = current_rows(history).select(
         "customer_sk", F.col("customer_id").alias("nk_customer_id"), "customer_name",
         F.lower("email").alias("email"), F.trim("city").alias("city"),
         upper_trim("state").alias("state"), "effective_start", "effective_end")
-    source = source.withColumn("row_hash", cliente_hash())
-    merged = upsert(target, source, ["nk_customer_id"]).select(*CLIENTE_COLUMNS)
-    return add_unknown_customer(merged).select(*CLIENTE_COLUMNS)
+    return add_unknown_customer(source.withColumn("row_hash", cliente_hash())).select(*CLIENTE_COLUMNS)
 
 
-def dim_cliente_scd(history: DataFrame, target: DataFrame | None = None) -> DataFrame:
+def dim_cliente_scd(history: DataFrame) -> DataFrame:
     """Copy of every customer version keyed by surrogate key; the hash includes the
     validity and the current flag, so closing a version updates the copy."""
-    source = history.select(*[c for c in CLIENTE_SCD_COLUMNS if c != "row_hash"]).withColumn(
+    rows = history.select(*[c for c in CLIENTE_SCD_COLUMNS if c != "row_hash"]).withColumn(
         "row_hash", H.row_hash(H.text_part("customer_name"), H.text_part(F.lower("email")),
                                H.text_part(F.trim("city")), H.text_part(upper_trim("state")),
                                H.timestamp_part("effective_start"), H.timestamp_part("effective_end"),
                                H.bool_part("is_current")))
-    return upsert(target, source, ["customer_sk"]).select(*CLIENTE_SCD_COLUMNS)
+    return rows.select(*CLIENTE_SCD_COLUMNS)
 
 
 # -- facts -------------------------------------------------------------------
@@ -131,8 +127,7 @@ def _fact_lines(items: DataFrame, orders: DataFrame, calendar: DataFrame, produc
     o = orders.select("order_id", "customer_id", "order_date")
     if days is not None:
         o = o.where(F.col("order_date") >= F.lit(cutoff(as_of, days).date()))
-    # the calendar has one row per day of the order range: bounded, safe to broadcast
-    cal = F.broadcast(calendar.select(F.col("tempo_sk").alias("fk_tempo_sk"), F.col("data")))
+    cal = calendar.select(F.col("tempo_sk").alias("fk_tempo_sk"), F.col("data"))
     lines = (items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price",
                           "discount_amount")
                   .join(o, "order_id")
@@ -164,18 +159,3 @@ def fact_current_stage(items: DataFrame, orders: DataFrame, calendar: DataFrame,
     lines = lookup_key(lines, snapshot, "customer_id", "nk_customer_id", "customer_sk",
                        "fk_customer_sk", default=0)
     return _finish_fact(lines)
-
-
-def merge_fact(target: DataFrame | None, stage: DataFrame) -> DataFrame:
-    """Upsert fact rows on the line identity by hash (whole-table form)."""
-    return upsert(target, stage, FACT_MERGE_KEYS, null_safe=True).select(*FACT_COLUMNS)
-
-
-def fact_vendas(items, orders, calendar, products, history, target=None, as_of=AS_OF,
-                days: int | None = ORDERS_LOOKBACK_DAYS, bounds: str = "half_open") -> DataFrame:
-    return merge_fact(target, fact_stage(items, orders, calendar, products, history, as_of, days, bounds))
-
-
-def fact_vendas_current(items, orders, calendar, products, snapshot, target=None, as_of=AS_OF,
-                        days: int | None = ORDERS_LOOKBACK_DAYS) -> DataFrame:
-    return merge_fact(target, fact_current_stage(items, orders, calendar, products, snapshot, as_of, days))

@@ -21,7 +21,7 @@ from starling.operators.scd import detect_changes
 from starling.plans import analytics, forecast, gold, quality, reports, scoring, silver
 from starling.plans.replay import (arrived_before, customer_history_from_batches,
                                    replay_customer_history)
-from starling.plans.warehouse import Warehouse, run_concurrently
+from starling.plans.warehouse import Warehouse, feeds_at, run_concurrently
 from starling.session import configure, new_work_dir
 from starling.sources.raw import FEEDS, read_feeds, read_raw
 
@@ -189,7 +189,7 @@ def unknown_member_once(spark, data_dir) -> DataFrame:
     """Re-applies the unknown-member step to the stored snapshot; it stays one row."""
     wh = _customer_dimensions(spark, data_dir, "unknown_member")
     for _ in range(3):
-        wh.save("dim_cliente", gold.add_unknown_customer(wh.table("dim_cliente")))
+        wh.upsert("dim_cliente", gold.unknown_customer(spark))
     return wh.table("dim_cliente")
 
 
@@ -278,14 +278,14 @@ def vw_vendas_diarias(spark, data_dir) -> DataFrame:
     wh = star_schema(spark, data_dir, "daily_sales")
     wh.load_fact(AS_OF, DAYS)
     wh.publish_views()
-    return spark.table("vw_vendas_diarias")
+    return wh.stored.read("vw_vendas_diarias")
 
 
 def vw_receita_por_estado(spark, data_dir) -> DataFrame:
     wh = star_schema(spark, data_dir, "revenue_by_state")
     wh.load_fact(AS_OF, DAYS)
     wh.publish_views()
-    return spark.table("vw_receita_por_estado")
+    return wh.stored.read("vw_receita_por_estado")
 
 
 def revenue_by_state_reconciled(spark, data_dir) -> DataFrame:
@@ -314,18 +314,38 @@ def refresh_warehouse_rerun(spark, data_dir) -> DataFrame:
     feeds = _start(spark, data_dir)
     wh = _warehouse(spark, "rerun")
     wh.refresh(feeds, AS_OF)
-    first = {t: wh.store.version(wh.name(t)) for t in wh.tables()}
+    first = {t: wh.stored.folders(t) for t in wh.tables()}
     wh.refresh(feeds, AS_OF)
-    parts = []
-    for t, v in first.items():
-        before, after = wh.store.read(wh.name(t), v), wh.table(t)
-        diff = before.exceptAll(after).unionByName(after.exceptAll(before))
-        parts.append(diff.agg(F.count(F.lit(1)).alias("rows_changed"))
-                         .select(F.lit(t).alias("table_name"), "rows_changed"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    changed = {}
+    for t, folders in first.items():
+        before, after = wh.stored.snapshot(t, folders), wh.stored.read(t)
+        changed[t] = before.exceptAll(after).unionByName(after.exceptAll(before))
+    return row_counts(changed).withColumnRenamed("row_count", "rows_changed")
+
+
+# Three daily loads, of which the log and the reports tell.
+LOAD_DAYS = [dt.datetime(2025, 12, 30), dt.datetime(2025, 12, 31), AS_OF]
+
+
+def warehouse_load_log(spark, data_dir) -> DataFrame:
+    """Loads an empty warehouse on three successive days, each with the feeds as they stood then,
+    and returns the log of what every load added to and removed from each table."""
+    feeds = _start(spark, data_dir)
+    wh = _warehouse(spark, "load_log")
+    for as_of in LOAD_DAYS:
+        wh.refresh(feeds_at(feeds, as_of), as_of)
+        wh.log_load(as_of, f"{as_of:%Y-%m-%d}")
+    return wh.load_log()
+
+
+def report_views_after_reload(spark, data_dir) -> DataFrame:
+    """Publishes the two revenue reports after the first of three daily loads and reads them
+    after the last, from a session that neither loaded nor published anything."""
+    feeds = _start(spark, data_dir)
+    wh = _warehouse(spark, "report_views")
+    for as_of in LOAD_DAYS:
+        wh.refresh(feeds_at(feeds, as_of), as_of, publish=as_of == LOAD_DAYS[0])
+    return reports.published(configure(spark.newSession()), wh.stored.database)
 
 
 def refresh_warehouse_restart(spark, data_dir) -> DataFrame:
@@ -365,9 +385,9 @@ class WholeHistory:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         feeds = _start(spark, data_dir)
-        self.orders = silver.orders_clean(feeds["raw_orders"], None, AS_OF, None)
-        self.items = silver.order_items_clean(feeds["raw_order_items"], None, AS_OF, None)
-        self.products = silver.products_clean(feeds["raw_products"])
+        self.orders = silver.stage_orders(feeds["raw_orders"], AS_OF, None)
+        self.items = silver.stage_order_items(feeds["raw_order_items"], AS_OF, None)
+        self.products = silver.stage_products(feeds["raw_products"])
         self.history = silver.dim_customer_scd(feeds["raw_customers"], None, AS_OF, None).checkpoint(eager=True)
         self.calendar = gold.dim_tempo(self.orders)
         self.dim_produto = gold.dim_produto(self.products).checkpoint(eager=True)
@@ -539,9 +559,8 @@ def raw_quarantine(spark, data_dir) -> DataFrame:
     jobs keep reading the full feeds."""
     feeds = _start(spark, data_dir)
     wh = _warehouse(spark, "quarantine")
-    wh.store.write("quality/raw_quarantine", quality.raw_quarantine(feeds))
-    return wh.store.read("quality/raw_quarantine")
-
+    wh.stored.replace("raw_quarantine", quality.raw_quarantine(feeds))
+    return wh.stored.read("raw_quarantine")
 
 
 # -- models ----------------------------------------------------------------------------------

@@ -8,7 +8,7 @@ product holding a large share of the rows is combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.plans.gold import with_revenue
@@ -16,26 +16,38 @@ from starling.plans.silver import stage_order_items, stage_orders
 
 
 def _with_dates(fact: DataFrame, calendar: DataFrame, *cols: str) -> DataFrame:
-    # the calendar holds one row per day of the order range: bounded, broadcast
-    cal = F.broadcast(calendar.select("tempo_sk", *cols))
+    cal = calendar.select("tempo_sk", *cols)
     return fact.join(cal, fact["fk_tempo_sk"] == cal["tempo_sk"]).drop("tempo_sk")
 
 
+# The two published reports. The same text serves DataFrames and the views that SQL users read.
+DAILY_SALES = """
+    SELECT data, sum(revenue_net) AS receita_liquida, sum(quantity) AS itens
+    FROM {fact} JOIN {calendar} ON fk_tempo_sk = tempo_sk
+    GROUP BY data"""
+REVENUE_BY_STATE = """
+    SELECT data, state, sum(revenue_net) AS receita_liquida
+    FROM {fact} JOIN {calendar} ON fk_tempo_sk = tempo_sk JOIN {customers} ON fk_customer_sk = customer_sk
+    GROUP BY data, state"""
+
+
 def daily_sales(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Net revenue and units per calendar day with sales."""
-    return (_with_dates(fact, calendar, "data")
-            .groupBy("data")
-            .agg(F.sum("revenue_net").alias("receita_liquida"), F.sum("quantity").alias("itens")))
+    return fact.sparkSession.sql(DAILY_SALES, fact=fact, calendar=calendar)
 
 
 def revenue_by_state(fact: DataFrame, calendar: DataFrame, customers: DataFrame) -> DataFrame:
     """Net revenue per day and customer state. ``customers`` maps ``customer_sk`` to
     ``state``; fact rows whose key it lacks drop out (inner join)."""
-    c = customers.select(F.col("customer_sk").alias("_sk"), "state")
-    return (_with_dates(fact, calendar, "data")
-            .join(c, F.col("fk_customer_sk") == F.col("_sk"))
-            .groupBy("data", "state")
-            .agg(F.sum("revenue_net").alias("receita_liquida")))
+    return fact.sparkSession.sql(REVENUE_BY_STATE, fact=fact, calendar=calendar, customers=customers)
+
+
+def published(spark: SparkSession, database: str) -> DataFrame:
+    """Both reports as their views in the catalog show them, one row for each row of a view."""
+    daily, by_state = (spark.table(f"`{database}`.{view}").withColumn("view_name", F.lit(view))
+                       for view in ("vw_vendas_diarias", "vw_receita_por_estado"))
+    return daily.unionByName(by_state, allowMissingColumns=True).select(
+        "view_name", "data", "state", "receita_liquida", "itens")
 
 
 def state_by_version(history: DataFrame, snapshot: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
-"""Declared schemas of the stored silver and gold tables, used to create empty typed
-targets (first load, or an explicit rebuild)."""
+"""Declared schemas of the stored silver and gold tables, how each is split into partitions, and
+what identifies its rows in a merge."""
 
 from __future__ import annotations
 
@@ -35,6 +35,37 @@ TABLE_DDL = {
 }
 TABLE_DDL["fact_vendas_current"] = TABLE_DDL["fact_vendas"]
 
+# Partition column of each table and its value. Dates keep a load to the days it touches; tables
+# without a date are spread over buckets by key.
+_BUCKET = "cast(pmod(xxhash64({}), {{buckets}}) as int)"
+PARTITION_BY = {
+    "orders_clean": ("order_date", "order_date"),
+    "order_items_clean": ("updated_on", "to_date(updated_at)"),
+    "products_clean": ("bucket", _BUCKET.format("product_id")),
+    "dim_customer_scd": ("bucket", _BUCKET.format("customer_id")),
+    "dim_tempo": ("ano", "ano"),
+    "dim_produto": ("bucket", _BUCKET.format("nk_product_id")),
+    "dim_cliente": ("bucket", _BUCKET.format("nk_customer_id")),
+    "dim_cliente_scd": ("bucket", _BUCKET.format("customer_id")),
+    "fact_vendas": ("fk_tempo_sk", "fk_tempo_sk"),
+    "fact_vendas_current": ("fk_tempo_sk", "fk_tempo_sk"),
+}
+
+# A loaded fact line replaces the rows with its line id; lines without one replace those of their order.
+_LINE = "coalesce('line ' || order_item_id, 'order ' || order_id)"
+MERGE_KEYS = {
+    "orders_clean": ["order_id"],
+    "order_items_clean": ["order_id", "product_id"],
+    "products_clean": ["product_id"],
+    "dim_customer_scd": ["customer_sk"],
+    "dim_tempo": ["tempo_sk"],
+    "dim_produto": ["nk_product_id"],
+    "dim_cliente": ["nk_customer_id"],
+    "dim_cliente_scd": ["customer_sk"],
+    "fact_vendas": [_LINE],
+    "fact_vendas_current": [_LINE],
+}
+
 
 def table_schema(name: str) -> StructType:
     return StructType.fromDDL(TABLE_DDL[name])

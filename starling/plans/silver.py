@@ -1,7 +1,6 @@
 """Silver layer: typed, deduplicated, fingerprinted tables built from the raw feeds.
 
-Each model takes a raw feed and the table's current contents (``None`` for a first
-load) and returns the table's next contents. Times are read with the eight accepted
+Each model takes a raw feed and returns the rows to merge into its table. Times are read with the eight accepted
 layouts, money with either decimal mark, and each key keeps its latest row. Orders
 and lines only look at a recent window (60 days before ``as_of``), customers at 90
 days; ``days=None`` loads the whole history.
@@ -18,8 +17,7 @@ from starling.functions import hashing as H
 from starling.functions.parsing import parse_money, parse_time, upper_trim
 from starling.operators.cleanse import lookback, require_keys
 from starling.operators.dedupe import latest_per_key
-from starling.operators.merge import upsert
-from starling.operators.scd import backfill_hash, scd2_merge
+from starling.operators.scd import backfill_hash, scd2_changes
 
 AS_OF = dt.datetime(2026, 1, 1)
 ORDERS_LOOKBACK_DAYS = 60
@@ -67,12 +65,6 @@ def stage_orders(raw: DataFrame, as_of=AS_OF, days: int | None = ORDERS_LOOKBACK
                   .select(*ORDERS_COLUMNS))
 
 
-def orders_clean(raw: DataFrame, target: DataFrame | None = None, as_of=AS_OF,
-                 days: int | None = ORDERS_LOOKBACK_DAYS) -> DataFrame:
-    """Silver orders: upsert of the staged batch on ``order_id`` by hash."""
-    return upsert(target, stage_orders(raw, as_of, days), ["order_id"]).select(*ORDERS_COLUMNS)
-
-
 # -- order lines ---------------------------------------------------------------
 def items_hash():
     return H.row_hash(H.decimal_part("quantity"), H.decimal_part("unit_price"),
@@ -93,14 +85,6 @@ def stage_order_items(raw: DataFrame, as_of=AS_OF, days: int | None = ORDERS_LOO
     return latest.withColumn("row_hash", items_hash()).select(*ITEMS_COLUMNS)
 
 
-def order_items_clean(raw: DataFrame, target: DataFrame | None = None, as_of=AS_OF,
-                      days: int | None = ORDERS_LOOKBACK_DAYS) -> DataFrame:
-    """Silver order lines: upsert on (order_id, product_id) by hash. The hash leaves out
-    the line id, so a re-sent line that differs only in its id changes nothing."""
-    return upsert(target, stage_order_items(raw, as_of, days),
-                  ["order_id", "product_id"]).select(*ITEMS_COLUMNS)
-
-
 # -- products ----------------------------------------------------------------
 def products_hash():
     return H.row_hash(H.text_part("product_name"), H.text_part("category"),
@@ -123,10 +107,6 @@ def stage_products(raw: DataFrame) -> DataFrame:
     return latest.withColumn("row_hash", products_hash()).select(*PRODUCTS_COLUMNS)
 
 
-def products_clean(raw: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    return upsert(target, stage_products(raw), ["product_id"]).select(*PRODUCTS_COLUMNS)
-
-
 # -- customers (Type 2) ------------------------------------------------------
 def customer_hash():
     """Fingerprint of the tracked customer attributes, normalised as stored."""
@@ -153,13 +133,9 @@ def stage_customers(raw: DataFrame, as_of=AS_OF, days: int | None = CUSTOMERS_LO
 
 def dim_customer_scd(raw: DataFrame, history: DataFrame | None = None, as_of=AS_OF,
                      days: int | None = CUSTOMERS_LOOKBACK_DAYS) -> DataFrame:
-    """Type 2 customer history after one load: stored hashes are backfilled first so a
-    missing hash never hides a change, then changed versions close and new ones open
-    in one plan."""
-    if history is not None and not history.where(F.col("row_hash").isNull()).isEmpty():
-        history = backfill_hash(history, customer_hash())
+    """The versions that one load closes and opens in the Type 2 customer history."""
     incoming = stage_customers(raw, as_of, days)
-    return scd2_merge(history, incoming, "customer_id", "_t", as_of).select(*CUSTOMER_HISTORY_COLUMNS)
+    return scd2_changes(history, incoming, "customer_id", "_t", as_of).select(*CUSTOMER_HISTORY_COLUMNS)
 
 
 def backfill_customer_hashes(history: DataFrame) -> DataFrame:

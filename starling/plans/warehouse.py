@@ -1,39 +1,42 @@
 """The warehouse load: land the raw feeds, clean and historise them (silver), and
 publish the star schema and its reports (gold), in dependency order with one ``as_of``.
 
-Tables live in a :class:`~starling.sources.store.TableStore`, so every step reads the
-previous committed version of its target and publishes a new one; a load that stops
-between steps leaves consistent tables behind, and running it again finishes the job.
-A second identical load changes no row: merges skip equal hashes, the calendar only
-inserts missing days, and new surrogate keys are only given to new members.
-
-The sales facts are partitioned by day key and merged partition by partition: only
-the days that gain, lose or change a row are rewritten.
+Tables live in the session's catalog (see :mod:`starling.sources.tables`). Each step merges
+its rows into the stored table and rewrites only the partitions that gain, lose or change a
+row. A load that stops half way is finished by running it again, and a second identical load
+changes no row: merges skip equal hashes, the calendar only inserts missing days, and new
+surrogate keys are only given to new members.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.operators.merge import changed_rows
+from starling.functions.parsing import parse_time
+from starling.operators.cleanse import ts_lit
+from starling.operators.merge import changed_rows, dimension_changes, keyed
+from starling.operators.profiling import row_counts
 from starling.plans import gold, silver
-from starling.plans.reports import daily_sales, revenue_by_state
-from starling.plans.schemas import table_schema
+from starling.plans.reports import DAILY_SALES, REVENUE_BY_STATE
+from starling.plans.schemas import MERGE_KEYS, PARTITION_BY, table_schema
 from starling.sources.raw import FEEDS, conform_raw
-from starling.sources.store import TableStore
-
-FACT_PARTITION = "fk_tempo_sk"
+from starling.sources.tables import Tables
 
 SILVER_TABLES = ["orders_clean", "order_items_clean", "products_clean", "dim_customer_scd"]
 GOLD_TABLES = ["dim_tempo", "dim_produto", "dim_cliente", "dim_cliente_scd", "fact_vendas",
                "fact_vendas_current"]
-LAYER = {**{t: "bronze" for t in FEEDS}, **{t: "silver" for t in SILVER_TABLES},
-         **{t: "gold" for t in GOLD_TABLES}}
-PARTITIONED = {"fact_vendas": FACT_PARTITION, "fact_vendas_current": FACT_PARTITION}
+BUCKETS = 16
+LOG = "load_log"
+LOG_COLUMNS = ["as_of", "table_name", "row_count", "rows_added", "rows_removed"]
+# The time column that says when a row of a feed came to be.
+FEED_TIMES = {"raw_products": "last_update", "raw_customers": "last_update_date", "raw_orders": "order_date",
+              "raw_order_items": "updated_at"}
 
 
 def run_concurrently(*steps) -> None:
@@ -47,6 +50,11 @@ def run_concurrently(*steps) -> None:
             future.result()
 
 
+def feeds_at(feeds: dict[str, DataFrame], instant: dt.datetime) -> dict[str, DataFrame]:
+    """The feeds as they stood at ``instant``: rows whose own time parses and precedes it."""
+    return {name: df.where(parse_time(FEED_TIMES[name]) < ts_lit(instant)) for name, df in feeds.items()}
+
+
 @dataclass
 class Lookbacks:
     """Days of history each incremental step looks at; ``None`` loads everything."""
@@ -62,59 +70,75 @@ class Lookbacks:
 
 @dataclass
 class Warehouse:
+    """A warehouse under ``root``. Tables without a date are spread over ``buckets`` partitions:
+    more of them make a small change cheaper and a first load slower."""
     spark: SparkSession
     root: str
-    store: TableStore = field(init=False)
+    buckets: int = BUCKETS
+    stored: Tables = field(init=False)
 
     def __post_init__(self):
-        self.store = TableStore(self.spark, self.root)
-
-    @staticmethod
-    def name(table: str) -> str:
-        return f"{LAYER[table]}/{table}"
+        self.stored = Tables(self.spark, self.root)
 
     def table(self, table: str) -> DataFrame | None:
-        return self.store.read(self.name(table))
+        """Current contents, None if the table was never made."""
+        rows = self.stored.read(table)
+        return rows.select(table_schema(table).names) if rows is not None and table in PARTITION_BY else rows
 
     def target(self, table: str) -> DataFrame | None:
         """Current contents as a merge target: None when the table is missing or empty,
         so merging into it takes the first-load path."""
-        name = self.name(table)
-        return self.store.read(name) if self.store.has_rows(name) else None
-
-    def save(self, table: str, df: DataFrame) -> None:
-        self.store.write(self.name(table), df, PARTITIONED.get(table))
-
-    def merge_into(self, table: str, merge) -> None:
-        """Run ``merge(target)`` against the table's current contents and store the
-        result, unless the merge returned its target unchanged (then no version is
-        written)."""
-        target = self.target(table)
-        result = merge(target)
-        if target is not None and result.sameSemantics(target):
-            return
-        self.save(table, result)
+        return self.table(table) if self.stored.exists(table) and self.stored.partitions(table) else None
 
     def tables(self) -> list[str]:
-        return [t for t in list(LAYER) if self.store.exists(self.name(t))]
+        return [t for t in FEEDS + SILVER_TABLES + GOLD_TABLES if self.stored.exists(t)]
+
+    def create(self, table: str) -> None:
+        """Create a silver or gold table, empty and typed, if there is none."""
+        column, value = PARTITION_BY[table]
+        schema = table_schema(table)
+        if column not in schema.names:
+            schema.add(column, "date" if value.startswith("to_date") else "integer")
+        self.stored.create(table, schema, column)
+
+    def put(self, table: str, rows: DataFrame, keys: list[str] | None = None) -> bool:
+        """Put rows in place of all stored ones with their keys; returns whether anything changed."""
+        column, value = PARTITION_BY[table]
+        self.create(table)
+        rows = rows.withColumn(column, F.expr(value.format(buckets=self.buckets)))
+        return self.stored.merge(table, rows, keys or MERGE_KEYS[table])
+
+    def upsert(self, table: str, rows: DataFrame) -> bool:
+        """Merge rows by key and hash: new keys come in, changed ones replace what is stored."""
+        keys, target = MERGE_KEYS[table], self.target(table)
+        if target is not None:
+            rows = changed_rows(keyed(target, keys), keyed(rows, keys), [f"_key{i}" for i in range(len(keys))])
+        return self.put(table, rows.select(table_schema(table).names))
 
     # -- steps ----------------------------------------------------------------
     def land(self, feeds: dict[str, DataFrame]) -> None:
         """Store each feed under its declared all-text schema, replacing the last load."""
-        run_concurrently(*[(lambda n=name: self.save(n, conform_raw(feeds[n], n))) for name in FEEDS])
+        run_concurrently(*[(lambda n=name: self.stored.replace(n, conform_raw(feeds[n], n))) for name in FEEDS])
 
     # silver steps: each merges one feed into its table
     def load_orders(self, raw: DataFrame, as_of, days: int | None) -> None:
-        self.merge_into("orders_clean", lambda t: silver.orders_clean(raw, t, as_of, days))
+        self.upsert("orders_clean", silver.stage_orders(raw, as_of, days))
 
     def load_items(self, raw: DataFrame, as_of, days: int | None) -> None:
-        self.merge_into("order_items_clean", lambda t: silver.order_items_clean(raw, t, as_of, days))
+        self.upsert("order_items_clean", silver.stage_order_items(raw, as_of, days))
 
     def load_products(self, raw: DataFrame) -> None:
-        self.merge_into("products_clean", lambda t: silver.products_clean(raw, t))
+        self.upsert("products_clean", silver.stage_products(raw))
 
     def load_customers(self, raw: DataFrame, as_of, days: int | None) -> None:
-        self.merge_into("dim_customer_scd", lambda t: silver.dim_customer_scd(raw, t, as_of, days))
+        """Close and open customer versions. Missing hashes are filled first, so that none hides a change."""
+        history = self.target("dim_customer_scd")
+        if history is not None:
+            unhashed = history.where("row_hash IS NULL")
+            if not unhashed.isEmpty():
+                self.put("dim_customer_scd", silver.backfill_customer_hashes(unhashed))
+                history = self.target("dim_customer_scd")
+        self.put("dim_customer_scd", silver.dim_customer_scd(raw, history, as_of, days))
 
     def load_silver(self, as_of, lookbacks: Lookbacks, feeds: dict[str, DataFrame] | None = None) -> None:
         raw = feeds or {n: self.table(n) for n in FEEDS}
@@ -126,18 +150,18 @@ class Warehouse:
 
     # gold steps
     def load_calendar(self) -> None:
-        orders = self.table("orders_clean")
-        self.merge_into("dim_tempo", lambda t: gold.dim_tempo(orders, t))
+        """Insert the days the calendar lacks; stored days never change."""
+        days, known = gold.dim_tempo(self.table("orders_clean")), self.target("dim_tempo")
+        self.put("dim_tempo", days if known is None else days.join(known.select("tempo_sk"), "tempo_sk", "left_anti"))
 
     def load_product_dim(self) -> None:
-        products = self.table("products_clean")
-        self.merge_into("dim_produto", lambda t: gold.dim_produto(products, t))
+        self.put("dim_produto", dimension_changes(self.target("dim_produto"), gold.produto_rows(self.table("products_clean")),
+                                                  ["nk_product_id"], "product_sk"))
 
     def load_customer_dims(self) -> None:
         history = self.table("dim_customer_scd")
-        run_concurrently(
-            lambda: self.merge_into("dim_cliente", lambda t: gold.dim_cliente(history, t)),
-            lambda: self.merge_into("dim_cliente_scd", lambda t: gold.dim_cliente_scd(history, t)))
+        run_concurrently(lambda: self.upsert("dim_cliente", gold.dim_cliente(history)),
+                         lambda: self.upsert("dim_cliente_scd", gold.dim_cliente_scd(history)))
 
     def load_dimensions(self) -> None:
         """Calendar, product and customer dimensions (independent of each other)."""
@@ -145,13 +169,13 @@ class Warehouse:
 
     def load_fact(self, as_of, days: int | None, bounds: str = "half_open") -> None:
         """Sales fact with the customer version valid on the order date."""
-        self.merge_fact("fact_vendas", gold.fact_stage(
+        self.upsert("fact_vendas", gold.fact_stage(
             self.table("order_items_clean"), self.table("orders_clean"), self.table("dim_tempo"),
             self.table("dim_produto"), self.table("dim_cliente_scd"), as_of, days, bounds))
 
     def load_fact_current(self, as_of, days: int | None) -> None:
         """Sales fact pointing at the current customer snapshot."""
-        self.merge_fact("fact_vendas_current", gold.fact_current_stage(
+        self.upsert("fact_vendas_current", gold.fact_current_stage(
             self.table("order_items_clean"), self.table("orders_clean"), self.table("dim_tempo"),
             self.table("dim_produto"), self.table("dim_cliente"), as_of, days))
 
@@ -161,44 +185,22 @@ class Warehouse:
     def load_gold(self, as_of, lookbacks: Lookbacks) -> None:
         self.load_dimensions()
         self.load_facts(as_of, lookbacks.facts)
-        self.publish_views()
-
-    def merge_fact(self, table: str, stage: DataFrame) -> None:
-        """Merge fact rows by line identity and hash, rewriting only the day partitions
-        that gain, lose or change rows. A partition left without rows leaves the
-        table. Nothing is written when no row changes."""
-        name = self.name(table)
-        target = self.target(table)
-        if target is None:
-            self.store.write(name, stage.select(*gold.FACT_COLUMNS), FACT_PARTITION)
-            return
-        keys = gold.FACT_MERGE_KEYS
-        changes = (changed_rows(target, stage, keys, null_safe=True)
-                   .drop("_is_new").select(*gold.FACT_COLUMNS)
-                   .checkpoint(eager=True))
-        ck = changes.select(*[F.col(k).alias(f"_c_{k}") for k in keys])
-        moved_from = target.join(ck, _match(target, ck, keys), "left_semi").select(FACT_PARTITION)
-        # the touched day keys are bounded by the calendar, not by the data volume
-        touched = sorted(r[0] for r in changes.select(FACT_PARTITION).union(moved_from)
-                         .distinct().collect())
-        if not touched:
-            return
-        in_touched = target.where(F.col(FACT_PARTITION).isin(touched))
-        kept = in_touched.join(ck, _match(in_touched, ck, keys), "left_anti")
-        nxt = kept.select(*gold.FACT_COLUMNS).unionByName(changes)
-        self.store.replace_partitions(name, nxt, FACT_PARTITION, touched)
 
     def publish_views(self) -> None:
-        fact, calendar = self.table("fact_vendas"), self.table("dim_tempo")
-        daily_sales(fact, calendar).createOrReplaceTempView("vw_vendas_diarias")
-        revenue_by_state(fact, calendar, self.table("dim_cliente")).createOrReplaceTempView(
-            "vw_receita_por_estado")
+        """Define the two reports as views of the catalog. They read the tables by name, so they
+        follow later loads and serve every session."""
+        names = {"fact": "fact_vendas", "calendar": "dim_tempo", "customers": "dim_cliente"}
+        names = {role: self.stored.name(table) for role, table in names.items()}
+        for view, query in (("vw_vendas_diarias", DAILY_SALES), ("vw_receita_por_estado", REVENUE_BY_STATE)):
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.stored.name(view)} AS {query.format(**names)}")
 
     # -- whole loads ----------------------------------------------------------
     def refresh(self, feeds: dict[str, DataFrame], as_of=silver.AS_OF,
-                lookbacks: Lookbacks | None = None, stop_after: str | None = None) -> DataFrame:
+                lookbacks: Lookbacks | None = None, stop_after: str | None = None,
+                publish: bool = True) -> DataFrame:
         """One incremental load. ``stop_after='bronze'`` or ``'silver'`` ends the run
-        after that layer (the next full run picks up from the stored tables)."""
+        after that layer (the next full run picks up from the stored tables). ``publish``
+        defines the report views; once defined they follow every load."""
         lookbacks = lookbacks or Lookbacks()
         self.ensure_tables()
         self.land(feeds)
@@ -206,17 +208,19 @@ class Warehouse:
             self.load_silver(as_of, lookbacks)
             if stop_after != "silver":
                 self.load_gold(as_of, lookbacks)
+                if publish:
+                    self.publish_views()
         return self.row_counts()
 
     def ensure_tables(self) -> None:
         """Create every silver and gold table as an empty typed table if absent."""
         for t in SILVER_TABLES + GOLD_TABLES:
-            self.store.ensure(self.name(t), table_schema(t), PARTITIONED.get(t))
+            self.create(t)
 
     def drop_tables(self) -> None:
-        """Replace every silver and gold table by an empty typed table."""
+        """Drop every silver and gold table."""
         for t in SILVER_TABLES + GOLD_TABLES:
-            self.store.drop(self.name(t), table_schema(t), PARTITIONED.get(t))
+            self.stored.drop(t)
 
     def rebuild(self, feeds: dict[str, DataFrame], as_of=silver.AS_OF) -> DataFrame:
         """Explicit rebuild: drop every silver and gold table, recreate them empty and
@@ -225,17 +229,33 @@ class Warehouse:
         return self.refresh(feeds, as_of, Lookbacks.none())
 
     def row_counts(self) -> DataFrame:
-        parts = [self.table(t).agg(F.count(F.lit(1)).alias("row_count"))
-                 .select(F.lit(t).alias("table_name"), "row_count") for t in self.tables()]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-
-def _match(left: DataFrame, right: DataFrame, keys: list[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[f"_c_{k}"])
-        cond = c if cond is None else cond & c
-    return cond
+        return row_counts({t: self.table(t) for t in self.tables()})
+
+    # -- load log --------------------------------------------------------------
+    def log_load(self, as_of: dt.datetime, load: str) -> bool:
+        """Append what changed in each table since the last logged load; nothing if ``load`` is
+        logged already.
+
+        Each entry keeps the folders its table had. Only folders that came or went since are
+        compared, row by row with repeats, so a load that stopped and ran again is logged whole."""
+        last = {}
+        if self.stored.exists(LOG):
+            newest = self.stored.read(LOG).groupBy("table_name").agg(F.max_by("folders", "logged_at"))
+            last = {r[0]: set(r[1]) for r in newest.collect()}  # one row for each table
+        entries = []
+        for table in SILVER_TABLES + GOLD_TABLES:
+            folders, before = self.stored.folders(table), last.get(table, set())
+            came = self.stored.snapshot(table, sorted(set(folders) - before)).withColumn("_n", F.lit(1))
+            went = self.stored.snapshot(table, sorted(before - set(folders))).withColumn("_n", F.lit(-1))
+            moved = came.union(went).groupBy(came.drop("_n").columns).agg(F.sum("_n").alias("_n"))
+            entries.append(moved.select(F.sum(F.greatest("_n", F.lit(0))).alias("added"), F.sum(F.greatest(-F.col("_n"), F.lit(0))).alias("removed"))
+                           .select(F.lit(table).alias("table_name"), F.coalesce("added", F.lit(0)).alias("rows_added"),
+                                   F.coalesce("removed", F.lit(0)).alias("rows_removed"), F.lit(folders).cast("array<string>").alias("folders")))
+        counts = row_counts({t: self.table(t) for t in SILVER_TABLES + GOLD_TABLES})
+        rows = reduce(DataFrame.union, entries).join(counts, "table_name").select(
+            ts_lit(as_of).alias("as_of"), *LOG_COLUMNS[1:], "folders", F.current_timestamp().alias("logged_at"))
+        return self.stored.append(LOG, rows, load)
+
+    def load_log(self) -> DataFrame:
+        """Every logged load: rows of each table after it, and rows it added and removed."""
+        return self.stored.read(LOG).select(LOG_COLUMNS)

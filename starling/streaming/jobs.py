@@ -51,10 +51,8 @@ def stream_items_exact_dedup(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def _maintain_orders(spark, data_dir, wh: Warehouse, after_batch=None) -> None:
-    handle = maintain.upsert_into(wh, "orders_clean", ["order_id"])
-
     def on_batch(batch, epoch_id):
-        handle(maintain.clean_orders_from_winners(batch), epoch_id)
+        wh.upsert("orders_clean", maintain.clean_orders_from_winners(batch))
         if after_batch:
             after_batch()
 
@@ -64,10 +62,8 @@ def _maintain_orders(spark, data_dir, wh: Warehouse, after_batch=None) -> None:
 
 
 def _maintain_items(spark, data_dir, wh: Warehouse, after_batch=None) -> None:
-    handle = maintain.upsert_into(wh, "order_items_clean", ["order_id", "product_id"])
-
     def on_batch(batch, epoch_id):
-        handle(maintain.clean_items_from_winners(batch), epoch_id)
+        wh.upsert("order_items_clean", maintain.clean_items_from_winners(batch))
         if after_batch:
             after_batch()
 
@@ -94,7 +90,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, work_dir: str | Non
 
     _maintain_items(spark, data_dir, wh, refresh)
     _maintain_orders(spark, data_dir, wh, refresh)
-    return wh.store.read("gold/daily_revenue")
+    return wh.stored.read("daily_revenue")
 
 
 def stream_order_status_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -105,11 +101,11 @@ def stream_order_status_counts(spark: SparkSession, data_dir: str, work_dir: str
               .agg(F.count(F.lit(1)).alias("n")))
 
     def on_batch(batch, epoch_id):
-        wh.store.write("gold/order_status_counts", batch)
+        wh.stored.replace("order_status_counts", batch)
 
     run_to_end(counts.writeStream.outputMode("complete").foreachBatch(on_batch),
                f"{wh.root}/_checkpoints/status_counts")
-    return wh.store.read("gold/order_status_counts")
+    return wh.stored.read("order_status_counts")
 
 
 def stream_customer_scd(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -125,10 +121,7 @@ def stream_customer_scd(spark: SparkSession, data_dir: str, work_dir: str | None
         maintain.customer_states(batch).write.mode("append").parquet(states)
         customers = batch.select("customer_id").distinct()
         renewed = maintain.customer_versions(spark.read.parquet(states).join(customers, "customer_id", "left_semi"))
-        history = wh.table("dim_customer_scd")
-        if history is not None:
-            renewed = history.join(customers, "customer_id", "left_anti").select(*renewed.columns).union(renewed)
-        wh.save("dim_customer_scd", renewed)
+        wh.put("dim_customer_scd", renewed, ["customer_id"])
 
     run_to_end(feed_stream(spark, data_dir, "raw_customers").writeStream.foreachBatch(on_batch),
                f"{wh.root}/_checkpoints/customers")

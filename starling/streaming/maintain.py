@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starling.functions.parsing import parse_money, parse_time, upper_trim
 from starling.operators.cleanse import ts_lit
-from starling.operators.merge import upsert
 from starling.operators.scd import OPEN_END
 from starling.plans import silver
 from starling.plans.reports import daily_sales_from_clean
@@ -88,18 +87,9 @@ def customer_versions(states: DataFrame) -> DataFrame:
                    .select(*silver.CUSTOMER_HISTORY_COLUMNS))
 
 
-def upsert_into(wh: Warehouse, table: str, keys: list[str]):
-    """foreachBatch handler: upsert a batch of winners into a stored table by hash."""
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        wh.save(table, upsert(wh.table(table), batch, keys).select(*batch.columns))
-
-    return handle
-
-
 def refresh_daily_sales(wh: Warehouse, table: str = "daily_revenue") -> None:
     """Recompute daily revenue from the stored clean orders and lines."""
     orders, items = wh.table("orders_clean"), wh.table("order_items_clean")
     if orders is None or items is None:
         return
-    wh.store.write(f"gold/{table}", daily_sales_from_clean(orders, items))
+    wh.stored.replace(table, daily_sales_from_clean(orders, items))

@@ -157,16 +157,21 @@ def test_return_scores_rank_returns_higher(spark, data_root):
     assert auc >= 0.60
 
 
-def test_second_fact_load_rewrites_only_touched_days(spark, small_dir):
+def test_small_load_leaves_other_partitions_alone(spark, small_dir):
     wh, feeds = jobs.fact_two_loads(spark, small_dir)
-    name = "gold/fact_vendas"
-    first_run = wh.store._read_manifest(name, 1)["paths"]
-    final = wh.store.manifest(name)["paths"]
-    runs = {p.split("/")[1] for p in final}
-    assert len(runs) == 2                                   # untouched days kept their folders
-    assert {p.split("/")[1] for p in first_run} <= runs
-    days = {f"fk_tempo_sk={r.fk_tempo_sk}" for r in wh.table("fact_vendas").select("fk_tempo_sk").distinct().collect()}
-    assert set(wh.store.partition_folders(name)) == days   # no empty partition is listed
-    version = wh.store.version(name)
-    wh.load_fact(jobs.AS_OF, jobs.DAYS)                     # the same second load again
-    assert wh.store.version(name) == version                # nothing changed, nothing written
+    days = {f"fk_tempo_sk={r[0]}" for r in wh.table("fact_vendas").select("fk_tempo_sk").distinct().collect()}
+    assert wh.stored.partitions("fact_vendas") == days          # no empty partition is left
+    tables = ["orders_clean", "order_items_clean", "fact_vendas"]
+    before = {t: wh.stored.folders(t) for t in tables}
+    wh.load_fact(jobs.AS_OF, jobs.DAYS)                         # the same load again
+    assert wh.stored.folders("fact_vendas") == before["fact_vendas"]
+
+    line = feeds["raw_order_items"].join(wh.table("fact_vendas").where("order_item_id is not null").select("order_item_id").limit(1),
+                                         "order_item_id").select(feeds["raw_order_items"].columns).limit(1)
+    again = line.withColumns({"quantity": F.lit("77"), "updated_at": F.lit("2025-12-31 23:59:59")}).checkpoint()
+    wh.load_items(again, jobs.AS_OF, jobs.DAYS)
+    wh.load_fact(jobs.AS_OF, jobs.DAYS)
+    changed = {t: len(set(before[t]) ^ set(wh.stored.folders(t))) for t in tables}
+    assert changed["orders_clean"] == 0 and changed["fact_vendas"] == 2   # one folder for another
+    assert changed["order_items_clean"] in (2, 3, 4)                      # the day it left and the one it came to
+    assert wh.table("fact_vendas").where("quantity = 77").count() == 1

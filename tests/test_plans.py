@@ -67,7 +67,7 @@ def test_window_check_sees_unpartitioned_windows(spark):
 
 
 def test_silver_and_flagship_plans(feeds):
-    for df in (silver.orders_clean(feeds["raw_orders"]), silver.order_items_clean(feeds["raw_order_items"]),
+    for df in (silver.stage_orders(feeds["raw_orders"]), silver.stage_order_items(feeds["raw_order_items"]),
                silver.dim_customer_scd(feeds["raw_customers"]),
                reports.daily_revenue_from_raw(feeds["raw_orders"], feeds["raw_order_items"])):
         _check(df)
@@ -77,7 +77,8 @@ def test_fact_and_report_plans(star):
     fact = gold.fact_stage(star.table("order_items_clean"), star.table("orders_clean"), star.table("dim_tempo"),
                            star.table("dim_produto"), star.table("dim_cliente_scd"))
     plan = _check(fact)
-    assert "GreaterThanOrEqual(order_date" in plan      # the order-date window reaches the scan
+    scan = next(line for line in plan.splitlines() if "PartitionFilters" in line and "order_date" in line)
+    assert ">= 2025-11-02" in scan.split("PartitionFilters")[1]      # older days are not read
     _check(reports.daily_sales(fact, star.table("dim_tempo")))
     _check(reports.revenue_by_state(fact, star.table("dim_tempo"), star.table("dim_cliente")))
 

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from starling.operators.merge import changed_rows
+from starling.plans.schemas import table_schema
+from starling.plans.warehouse import Warehouse
+from starling.session import new_work_dir
 from starling.sources.raw import raw_schema
 from starling.streaming.feeds import feed_stream, run_to_end
 
@@ -24,3 +29,34 @@ def test_stream_reads_a_feed_stored_as_a_folder(spark, tmp_path):
     stream = feed_stream(spark, str(tmp_path / "in"), "raw_orders")
     run_to_end(stream.writeStream.format("parquet").option("path", str(tmp_path / "out")), str(tmp_path / "ck"))
     assert spark.read.parquet(str(tmp_path / "out")).count() == 6
+
+
+FACTS = "order_id string, order_item_id string, fk_tempo_sk int, row_hash string"
+
+
+def _after(spark, stored, loaded):
+    """(order, line, hash) of the fact rows that a second load leaves."""
+    names = table_schema("fact_vendas")
+    def rows(values):
+        facts = spark.createDataFrame(values, FACTS)
+        return facts.select(*[F.col(f.name) if f.name in facts.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in names])
+    wh = Warehouse(spark, new_work_dir(spark, "fact_merge"))
+    wh.upsert("fact_vendas", rows(stored))
+    wh.upsert("fact_vendas", rows(loaded))
+    folders = wh.stored.folders("fact_vendas")
+    wh.upsert("fact_vendas", rows(loaded))
+    assert wh.stored.folders("fact_vendas") == folders  # a repeated load writes nothing
+    return sorted((r.order_id, r.order_item_id or "", r.row_hash) for r in wh.table("fact_vendas").collect())
+
+
+def test_line_that_gains_an_id_is_not_counted_twice(spark):
+    stored = [("O1", None, 1, "a"), ("O1", None, 1, "b"), ("O2", None, 1, "c")]
+    assert _after(spark, stored, [("O1", None, 1, "a"), ("O1", "L2", 1, "d")]) == [("O1", "", "a"), ("O1", "L2", "d"), ("O2", "", "c")]
+
+
+def test_line_that_changes_order_leaves_the_old_one(spark):
+    assert _after(spark, [("O1", "L1", 1, "a"), ("O3", "L3", 1, "c")], [("O2", "L1", 2, "b")]) == [("O2", "L1", "b"), ("O3", "L3", "c")]
+
+
+def test_equal_lines_without_an_id_are_counted(spark):
+    assert _after(spark, [("O1", None, 1, "a")] * 3, [("O1", None, 1, "a")] * 2) == [("O1", "", "a")] * 2

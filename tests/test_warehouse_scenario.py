@@ -14,9 +14,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starling.plans import gold, reports
+from starling.plans.schemas import MERGE_KEYS
 from starling.plans.warehouse import Warehouse
 from starling.sources.raw import RAW_COLUMNS
-from starling.session import new_work_dir
+from starling.session import configure, new_work_dir
 
 RUN1 = dt.datetime(2024, 3, 10, 12)
 RUN2 = dt.datetime(2024, 3, 20, 12)
@@ -63,9 +64,11 @@ def _snapshot(wh):
 def loads(spark):
     wh = Warehouse(spark, new_work_dir(spark, "scenario"))
     wh.refresh(_feeds(spark, CUSTOMERS, PRODUCTS, ORDERS, ITEMS), RUN1)
+    wh.log_load(RUN1, "first")
     first = {t: wh.table(t).collect() for t in wh.tables()}
     feeds2 = _feeds(spark, CUSTOMERS + CUSTOMERS_2, PRODUCTS, ORDERS + ORDERS_2, ITEMS + ITEMS_2)
-    wh.refresh(feeds2, RUN2)
+    wh.refresh(feeds2, RUN2, publish=False)
+    wh.log_load(RUN2, "second")
     return wh, first, feeds2
 
 
@@ -124,22 +127,38 @@ def test_closed_bounds_match_both_versions_on_the_change_day(loads):
     assert sorted(r.fk_customer_sk for r in closed.where("order_item_id = 'I5'").collect()) == [1, 3]
 
 
+def test_views_follow_later_loads_in_other_sessions(spark, loads):
+    wh, _, _ = loads
+    shown = reports.published(configure(spark.newSession()), wh.stored.database).collect()
+    daily = reports.daily_sales(wh.table("fact_vendas"), wh.table("dim_tempo")).collect()
+    states = reports.revenue_by_state(wh.table("fact_vendas"), wh.table("dim_tempo"), wh.table("dim_cliente")).collect()
+    assert Counter(tuple(r)[1:] for r in shown) == Counter(
+        [(r.data, None, r.receita_liquida, r.itens) for r in daily] + [(r.data, r.state, r.receita_liquida, None) for r in states])
+
+
+def test_load_log_tells_what_each_load_changed(loads):
+    wh, first, _ = loads
+    log = {(r.as_of, r.table_name): tuple(r)[2:] for r in wh.load_log().collect()}
+    assert len(log) == 2 * len(MERGE_KEYS)
+    for t in MERGE_KEYS:
+        before, after = (Counter(tuple(r) for r in rows) for rows in (first[t], wh.table(t).collect()))
+        assert log[RUN1, t] == (before.total(), before.total(), 0)
+        assert log[RUN2, t] == (after.total(), (after - before).total(), (before - after).total())
+    assert not wh.log_load(RUN2, "second") and wh.load_log().count() == len(log)  # logged once
+    assert wh.log_load(RUN2, "third")                                             # nothing new since
+    assert sorted(tuple(r)[3:] for r in wh.load_log().collect()).count((0, 0)) >= len(MERGE_KEYS)
+
+
 def test_repeating_the_second_load_changes_nothing(loads):
     wh, _, feeds2 = loads
     before = _snapshot(wh)
-    unchanged = ["silver/orders_clean", "silver/order_items_clean", "silver/products_clean",
-                 "silver/dim_customer_scd",
-                 "gold/dim_tempo", "gold/dim_produto", "gold/dim_cliente", "gold/dim_cliente_scd",
-                 "gold/fact_vendas", "gold/fact_vendas_current"]
-    versions = {t: wh.store.version(t) for t in unchanged}
+    folders = {t: wh.stored.folders(t) for t in MERGE_KEYS}
     wh.refresh(feeds2, RUN2)
     assert _snapshot(wh) == before
-    # merges that change nothing write no new version
-    assert {t: wh.store.version(t) for t in unchanged} == versions
+    assert {t: wh.stored.folders(t) for t in MERGE_KEYS} == folders  # nothing was written
 
 
 def test_fact_partitions_follow_rows(loads):
     wh, _, _ = loads
-    folders = wh.store.partition_folders("gold/fact_vendas")
-    keys = {f"fk_tempo_sk={r.fk_tempo_sk}" for r in wh.table("fact_vendas").select("fk_tempo_sk").distinct().collect()}
-    assert set(folders) == keys
+    days = {f"fk_tempo_sk={r[0]}" for r in wh.table("fact_vendas").select("fk_tempo_sk").distinct().collect()}
+    assert wh.stored.partitions("fact_vendas") == days
