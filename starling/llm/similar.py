@@ -128,10 +128,12 @@ def candidate_lists(described: DataFrame) -> DataFrame:
     texts = (described.where("key is not null").groupBy("key")
              .agg(F.min("doc_id").alias("first"), *[F.first(c).alias(c) for c in ("size", "sketch", "group")]))
     texts = texts.checkpoint()
+    # most shingles stand in one prefix only and go no further than this shuffle
     groups = (described.where("prefix is not null").select(F.explode("prefix").alias("list"), "group")
-              .repartition("list").distinct())
+              .repartition("list").distinct().withColumn("groups", F.count("*").over(Window.partitionBy("list")))
+              .where("groups > 1").select("list", "group").checkpoint())
     having = [F.bit_xor(F.xxhash64("group", F.lit(turn))).alias(f"having_{turn}") for turn in (0, 1)]
-    chosen = (groups.groupBy("list").agg(F.count("*").alias("groups"), *having).where("groups > 1")
+    chosen = (groups.groupBy("list").agg(F.count("*").alias("groups"), *having)
               .groupBy("groups", "having_0", "having_1").agg(F.min("list").alias("list")))
     shared = groups.join(chosen.select("list"), "list")
     lists = shared.join(texts, "group").select("list", "key", "first", "size", "sketch")
@@ -158,6 +160,13 @@ def whole_sets(docs: DataFrame, first: DataFrame, k: int) -> DataFrame:
     return hashed.mapInArrow(read, "key long, set array<long>").checkpoint()
 
 
+def among(sets: DataFrame, keys: DataFrame) -> DataFrame:
+    """The sets with one of the keys and a few others, found before anything is shuffled."""
+    wanted = bitmap_of(keys, F.col("key"))
+    held = F.arrow_udf(lambda values: pa.array(may_hold(wanted, values.to_numpy())), "boolean")
+    return sets.where(held("key"))
+
+
 def unconnected(pairs: DataFrame, roots: DataFrame | None) -> DataFrame:
     """The pairs whose texts a and b are not known to be in one component."""
     if roots is None:
@@ -177,7 +186,10 @@ def verify(pairs: DataFrame, sets: DataFrame, roots: DataFrame | None, percent:
     for now in ("turn = 1", "turn > 1"):
         chosen = unconnected(pairs.where(now), roots).select("a", "b")
         chosen = chosen.checkpoint()
-        a_sets, b_sets = (sets.select(F.col("key").alias(side), F.col("set").alias(f"{side}_set"))
+        if not chosen.take(1):
+            continue
+        needed = among(sets, chosen.select(F.explode(F.array("a", "b")).alias("key")))
+        a_sets, b_sets = (needed.select(F.col("key").alias(side), F.col("set").alias(f"{side}_set"))
                           .join(chosen.select(side).distinct(), side, "left_semi") for side in ("a", "b"))
         found = (chosen.join(b_sets, "b").join(a_sets, "a")
                  .where(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b"))
