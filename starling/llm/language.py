@@ -115,16 +115,17 @@ def fit_language_model(labelled: DataFrame, windows_per_language: int = 2500,
                        windows_per_text: int = 5) -> ByteConvNet | None:
     """Train on ``text`` and ``lang`` of the labelled rows; None when there are none.
 
-    At most about ``windows_per_language`` windows of each language, drawn by hash from all
-    its texts and from all parts of a text, reach the driver: the fit is on a bounded sample."""
-    labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    At most about ``windows_per_language`` windows of each language, drawn by hash from its
+    different texts and from all parts of a text, reach the driver: the fit is on a bounded
+    sample. Copies of a text count once, so they neither crowd out others nor hide a language."""
+    labelled = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text", F.lit(11)).alias("hash"))
+    counts = {r["lang"]: r["texts"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")).collect()}
     if not counts:
         return None
     texts_wanted = windows_per_language / windows_per_text * 1.5
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts_wanted / n))])
-    draw = (F.xxhash64("text", F.lit(11)) % 1_000_000 + 1_000_000) % 1_000_000 / 1_000_000
-    sample = labelled.where(draw < share[F.col("lang")])
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts_wanted / max(n, 1)))])
+    draw = F.pmod("hash", F.lit(1_000_000)) / 1_000_000
+    sample = labelled.where(draw < share[F.col("lang")]).dropDuplicates(["lang", "hash"]).select("lang", "text")
 
     def drawn(batches):
         for batch in batches:

@@ -45,10 +45,13 @@ def mix_sources(docs: DataFrame, epochs: int = 3, seed: int = 17) -> DataFrame:
     source_size, target and ``taken``, how much of the document the mix takes, repeats counted:
     the last epoch of a source ends exactly at its target, inside a document if need be.
     ``copies`` (0 to ``epochs``) is for users who want whole documents only: that document
-    counts if at least half of it fits. An empty table gives an empty mix."""
+    counts if at least half of it fits. Columns that have these names already are replaced, all
+    others stay as they are. An empty table gives an empty mix."""
     ensure_checkpoint_dir(docs.sparkSession)
-    key = F.xxhash64("doc_id", F.lit(seed))
-    keyed = docs.withColumns({"size": F.coalesce("size", F.lit(0)).cast("long"), "key": key})
+    size = F.coalesce("size", F.lit(0)).cast("long")
+    kept = [c for c in docs.columns if c not in ("source_size", "target", "copies", "taken")]
+    keyed = docs.select(F.struct(*[size.alias("size") if c == "size" else F.col(f"`{c}`") for c in kept]).alias("doc"), "doc_id", "source",
+                        size.alias("size"), F.xxhash64("doc_id", F.lit(seed)).alias("key"))
     keyed = keyed.checkpoint()
     ranges = max(1, keyed.count() // ROWS_PER_RANGE)
     keyed = keyed.withColumn("range", F.floor((F.col("key") / 2.0**64 + 0.5) * ranges))
@@ -68,4 +71,4 @@ def mix_sources(docs: DataFrame, epochs: int = 3, seed: int = 17) -> DataFrame:
     part = F.greatest(F.lit(0), F.least(F.col("size"), rest.cast("long")))
     return (placed.withColumn("taken", full * F.col("size") + part)
             .withColumn("copies", F.least(full + (rest >= F.col("size") / 2).cast("int"), F.lit(epochs)).cast("int"))
-            .select(*docs.columns, "source_size", "target", "copies", "taken"))
+            .select("doc.*", "source_size", "target", "copies", "taken"))

@@ -20,8 +20,11 @@ def map_with_next(docs: DataFrame, function: Callable[[pa.Table, pa.Table], pa.R
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    ranged = Bucketizer(splits=splits, inputCol="at", outputCol="range").transform(
-        docs.withColumn("at", F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf")))))
+    ranged = docs.withColumn("at", F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf"))))
+    if cuts:
+        ranged = Bucketizer(splits=splits, inputCol="at", outputCol="range").transform(ranged)
+    else:  # an empty table, or a single range
+        ranged = ranged.withColumn("range", F.lit(0))
     ranged = ranged.withColumn("range", F.col("range").cast("int")).drop("at")
     firsts = ranged.groupBy("range").agg(F.min("doc_id").alias("first")).orderBy("range").collect()
     before = {row["first"]: firsts[i - 1]["range"] for i, row in enumerate(firsts) if row["first"] is not None}
