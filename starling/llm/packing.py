@@ -38,29 +38,35 @@ def encoding_in(folder: str | None):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
-def cut_pieces(docs: DataFrame, window: int, tokenizer_dir: str | None = None, end_id: int = 0) -> DataFrame:
+def cut_pieces(docs: DataFrame, window: int, tokenizer_dir: str | None = None, end_id: int = 0,
+               with_ids: bool = False) -> DataFrame:
     """Tokenise whole texts, add ``end_id`` and cut them into pieces of at most ``window`` ids.
 
     Returns doc_id, start, length, ids_crc32 (of the ids as little-endian unsigned 32-bit
-    numbers) and doc_tokens. A NULL text counts as empty and gives one piece, the end id."""
+    numbers), doc_tokens and, if wanted, the ids themselves. A NULL text counts as empty and
+    gives one piece, the end id."""
     end = np.array([end_id], "<u4")
     fields = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
 
     def cut(batches):
         encoding = encoding_in(tokenizer_dir)
         for batch in batches:
-            rows = []
+            rows, pieces = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4")
                 ids = np.concatenate([ids, end])
                 for at in range(0, len(ids), window):
                     piece = ids[at:at + window]
                     rows.append((doc_id, at, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
-            columns = zip(*rows) if rows else [[]] * len(fields)
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], fields)
+                    if with_ids:
+                        pieces.append(piece.astype(np.int32))
+            columns = {name: pa.array(x, pa.int64()) for name, x in zip(fields, zip(*rows) if rows else [[]] * len(fields))}
+            if with_ids:
+                columns["ids"] = pa.array(pieces, pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_pydict(columns)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, ", ".join(f"{x} long" for x in fields))
+        cut, ", ".join(f"{x} long" for x in fields) + (", ids array<int>" if with_ids else ""))
 
 
 def best_fit(lengths: list[int], window: int) -> tuple[list[int], list[int]]:
@@ -123,3 +129,16 @@ def pack_pieces(pieces: DataFrame, window: int) -> DataFrame:
 def pack_documents(docs: DataFrame, window: int = 1024, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenise, cut and pack ``doc_id`` and ``text``; one row per piece."""
     return pack_pieces(cut_pieces(docs, window, tokenizer_dir), window)
+
+
+def pack_sequences(docs: DataFrame, window: int = 1024, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenise, cut and pack texts for training: one row per piece, with its token ids.
+
+    ``doc_id`` may be NULL or repeated; ``document`` numbers the rows of ``docs``. The pieces of a
+    sequence in order of offset are its ids, those of a document in order of start are its text."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    docs = docs.select(F.monotonically_increasing_id().alias("document"), F.col("doc_id").cast("long"), "text").checkpoint()
+    pieces = cut_pieces(docs.select(F.col("document").alias("doc_id"), "text"), window, tokenizer_dir, with_ids=True)
+    pieces = pieces.withColumnRenamed("doc_id", "document").checkpoint()
+    placed = pack_pieces(pieces.select("document", "start", "length"), window).drop("length")
+    return docs.select("document", "doc_id").join(pieces, "document").join(placed, ["document", "start"])
