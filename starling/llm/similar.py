@@ -22,20 +22,15 @@ from pyspark.sql import functions as F
 
 from starling.llm.bitmaps import bitmap_of, may_hold
 from starling.llm.components import connected_components
-from starling.llm.text import as_bytes, mix, shingle_sets, shingles, words
+from starling.llm.text import as_bytes, by_size, mix, shingle_sets, shingles, words
 from starling.session import ensure_checkpoint_dir
 
 FREQUENT = 6
 REPEATED = 2
-TEXTS_AT_ONCE = 2000
 CELLS = 64
 FIRST_PIVOTS = 8
 
 
-def parts(batch: pa.RecordBatch):
-    return (batch.slice(i, TEXTS_AT_ONCE) for i in range(0, len(batch), TEXTS_AT_ONCE))
-
-
 def set_key(hashes: np.ndarray) -> int:
     """One fingerprint of a whole set."""
     return int(mix(mix(hashes).sum(keepdims=True) + np.uint64(len(hashes))).view(np.int64)[0])
@@ -80,8 +75,11 @@ def frequent_shingles(docs: DataFrame, k: int) -> np.ndarray:
     time in the join, but no link."""
     def count(batches):
         for batch in batches:
-            codes, _, _, offsets = words(*as_bytes(batch.column("text")))
-            found, counts = np.unique(shingles(codes, offsets, k)[0], return_counts=True)
+            found = []
+            for texts in by_size(batch.column("text")):
+                codes, _, _, offsets = words(*as_bytes(texts))
+                found.append(shingles(codes, offsets, k)[0])
+            found, counts = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
             often = counts >= REPEATED
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found[often].view(np.int64)), pa.array(counts[often])], ["shingle", "count"])
@@ -99,8 +97,8 @@ def describe(docs: DataFrame, k: int, percent: int) -> DataFrame:
     def read(batches):
         for batch in batches:
             given, rows = set(), []
-            for part in parts(batch):
-                for hashes in shingle_sets(part.column("text"), k):
+            for texts in by_size(batch.column("text")):
+                for hashes in shingle_sets(texts, k):
                     if not len(hashes):
                         rows.append((0, None, None, None, None, None))
                         continue
@@ -150,8 +148,8 @@ def whole_sets(docs: DataFrame, first: DataFrame, k: int) -> DataFrame:
     def read(batches):
         for batch in batches:
             batch = batch.filter(pa.array(may_hold(listed, batch.column("hash").to_numpy())))
-            for part in parts(batch):
-                sets = shingle_sets(part.column("text"), k)
+            for texts in by_size(batch.column("text")):
+                sets = shingle_sets(texts, k)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([set_key(s) for s in sets], pa.int64()),
                      pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["key", "set"])
