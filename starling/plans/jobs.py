@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starling.operators.profiling import preview, row_counts
 from starling.operators.scd import detect_changes
-from starling.plans import analytics, forecast, gold, quality, reports, scoring, silver
+from starling.plans import analytics, baskets, forecast, gold, quality, reports, scoring, silver
 from starling.plans.replay import (arrived_before, customer_history_from_batches,
                                    replay_customer_history)
 from starling.plans.warehouse import Warehouse, feeds_at, run_concurrently
@@ -456,6 +456,20 @@ def orders_without_lines(spark, data_dir) -> DataFrame:
                                           silver.stage_order_items(feeds["raw_order_items"]))
 
 
+def order_line_reconciliation(spark, data_dir) -> DataFrame:
+    feeds = _start(spark, data_dir)
+    return baskets.line_outcomes(feeds["raw_order_items"], feeds["raw_orders"], AS_OF, DAYS)
+
+
+def products_bought_together(spark, data_dir) -> DataFrame:
+    configure(spark)
+    return baskets.bought_together(silver.stage_order_items(read_raw(spark, data_dir, "raw_order_items"), days=None))
+
+
+def customer_cohort_retention(spark, data_dir) -> DataFrame:
+    return baskets.cohort_retention(_orders_whole_history(spark, data_dir))
+
+
 def customer_point_in_time_lookup(spark, data_dir) -> DataFrame:
     wh = _customer_dimensions(spark, data_dir, "point_in_time")
     orders = silver.stage_orders(read_raw(spark, data_dir, "raw_orders"), days=None)

@@ -71,17 +71,24 @@ def items_hash():
                       H.decimal_part("discount_amount"), H.timestamp_part("updated_at"))
 
 
-def stage_order_items(raw: DataFrame, as_of=AS_OF, days: int | None = ORDERS_LOOKBACK_DAYS) -> DataFrame:
-    """Typed, recent, latest line per (order, product). Distinct line ids of one order
-    and product collapse to one row; ``promotion_id`` is not kept."""
-    typed = require_keys(raw, ["order_id", "product_id"]).select(
+ITEMS_ORDER = ["updated_at", "order_item_id", "quantity", "unit_price", "discount_amount"]
+
+
+def typed_order_items(raw: DataFrame) -> DataFrame:
+    """Every raw line with its numbers and time read; what can't be read is NULL."""
+    return raw.select(
         "order_item_id", "order_id", "product_id",
         parse_money("quantity").alias("quantity"),
         parse_money("unit_price").alias("unit_price"),
         parse_money(F.coalesce(F.col("discount_amount"), F.lit("0"))).alias("discount_amount"),
         parse_time("updated_at").alias("updated_at"))
-    latest = _latest_in_window(typed, "updated_at", days, as_of, ["order_id", "product_id"],
-                               ["updated_at", "order_item_id", "quantity", "unit_price", "discount_amount"])
+
+
+def stage_order_items(raw: DataFrame, as_of=AS_OF, days: int | None = ORDERS_LOOKBACK_DAYS) -> DataFrame:
+    """Typed, recent, latest line per (order, product). Distinct line ids of one order
+    and product collapse to one row; ``promotion_id`` is not kept."""
+    typed = typed_order_items(require_keys(raw, ["order_id", "product_id"]))
+    latest = _latest_in_window(typed, "updated_at", days, as_of, ["order_id", "product_id"], ITEMS_ORDER)
     return latest.withColumn("row_hash", items_hash()).select(*ITEMS_COLUMNS)
 
 
