@@ -88,7 +88,7 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every text: counts by kind, a digest of what patterns find, and all spans."""
     found = privacy.find_personal_data(read(spark, data_dir, "documents"))
     of = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    by_pattern = F.filter("spans", lambda s: s["kind"] != privacy.TERM)
+    by_pattern = F.filter("spans", lambda s: s["kind"].isin(*privacy.KINDS))
     return found.select("doc_id", *map(of, privacy.KINDS),
                         F.sha2(privacy.described(by_pattern), 256).alias("base_sha256"),
                         privacy.described(F.col("spans")).alias("spans"))

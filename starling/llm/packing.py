@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starling.session import ensure_checkpoint_dir
+from starling.session import ensure_checkpoint_dir, new_work_dir
 
 PIECES_PER_GROUP = 50_000
 #: How the vocabulary's byte-level BPE splits a text before merging bytes, and its special token.
@@ -43,7 +43,8 @@ def cut_pieces(docs: DataFrame, window: int, tokenizer_dir: str | None = None, e
     """Tokenise whole texts, add ``end_id`` and cut them into pieces of at most ``window`` ids.
 
     Returns doc_id, start, length, ids_crc32 (of the ids as little-endian unsigned 32-bit
-    numbers), doc_tokens and, if wanted, the ids themselves. A NULL text counts as empty and
+    numbers), doc_tokens and, if wanted, the ids themselves and ``document``, a number for each row
+    of ``docs``. A NULL text counts as empty and
     gives one piece, the end id."""
     end = np.array([end_id], "<u4")
     fields = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
@@ -51,8 +52,8 @@ def cut_pieces(docs: DataFrame, window: int, tokenizer_dir: str | None = None, e
     def cut(batches):
         encoding = encoding_in(tokenizer_dir)
         for batch in batches:
-            rows, pieces = [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            rows, pieces, owners = [], [], []
+            for doc_id, document, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "document")), batch.column("text")):
                 ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4")
                 ids = np.concatenate([ids, end])
                 for at in range(0, len(ids), window):
@@ -60,13 +61,14 @@ def cut_pieces(docs: DataFrame, window: int, tokenizer_dir: str | None = None, e
                     rows.append((doc_id, at, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
                     if with_ids:
                         pieces.append(piece.astype(np.int32))
+                        owners.append(document)
             columns = {name: pa.array(x, pa.int64()) for name, x in zip(fields, zip(*rows) if rows else [[]] * len(fields))}
             if with_ids:
-                columns["ids"] = pa.array(pieces, pa.list_(pa.int32()))
+                columns |= {"ids": pa.array(pieces, pa.list_(pa.int32())), "document": pa.array(owners, pa.int64())}
             yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, ", ".join(f"{x} long" for x in fields) + (", ids array<int>" if with_ids else ""))
+    return docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("document"), "text").mapInArrow(
+        cut, ", ".join(f"{x} long" for x in fields) + (", ids array<int>, document long" if with_ids else ""))
 
 
 def best_fit(lengths: list[int], window: int) -> tuple[list[int], list[int]]:
@@ -136,9 +138,8 @@ def pack_sequences(docs: DataFrame, window: int = 1024, tokenizer_dir: str | Non
 
     ``doc_id`` may be NULL or repeated; ``document`` numbers the rows of ``docs``. The pieces of a
     sequence in order of offset are its ids, those of a document in order of start are its text."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.monotonically_increasing_id().alias("document"), F.col("doc_id").cast("long"), "text").checkpoint()
-    pieces = cut_pieces(docs.select(F.col("document").alias("doc_id"), "text"), window, tokenizer_dir, with_ids=True)
-    pieces = pieces.withColumnRenamed("doc_id", "document").checkpoint()
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "pieces")
+    cut_pieces(docs, window, tokenizer_dir, with_ids=True).write.parquet(folder)
+    pieces = spark.read.parquet(folder)
     placed = pack_pieces(pieces.select("document", "start", "length"), window).drop("length")
-    return docs.select("document", "doc_id").join(pieces, "document").join(placed, ["document", "start"])
+    return pieces.join(placed, ["document", "start"])

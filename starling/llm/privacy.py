@@ -1,6 +1,7 @@
 """Find and mask personal data, and the words that give it away.
 
-Addresses, numbers and the like are found by pattern. Words that stand near them are then
+Addresses, numbers and the like are found by pattern, and so are secrets: long strings in which
+letters and digits take turns, as in keys and access tokens. Words that stand near any of them are then
 judged by what the corpus says: a word whose presence reveals a kind of personal data, or one
 single address or number, almost as surely as the data itself (pointwise mutual information
 close to the data's own information content) is disclosing, and is masked wherever it occurs.
@@ -20,6 +21,7 @@ from starling.llm.text import as_bytes, words
 from starling.session import ensure_checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
+SECRET = "secret"
 TERM = "term"
 NEAR = 4
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -27,8 +29,9 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-BEFORE = re.compile(r"[^\x20\x09-\x0D]+(?=[\x20\x09-\x0D])")
-AFTER = re.compile(r"(?<=[\x20\x09-\x0D])[^\x20\x09-\x0D]+")
+LONG_CODE = re.compile(r"[A-Za-z0-9]{20,}")
+TURNS = re.compile(r"(?:[0-9]+[A-Za-z]+){3}")
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 TERMS = "array<struct<term: bigint, start: int, end: int>>"
 
@@ -66,12 +69,25 @@ def patterns(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def nearby(text: str, start: int, end: int) -> list[tuple[int, int]]:
-    """Spans of the whole words next to a span, at most NEAR on each side."""
-    low = max(0, start - 24 * NEAR)
-    left = [(m.start(), m.end()) for m in BEFORE.finditer(text, low, start) if m.start() > low or low == 0]
-    right = [(m.start(), m.end()) for _, m in zip(range(NEAR), AFTER.finditer(text, end, end + 24 * NEAR))]
-    return left[-NEAR:] + [(a, b) for a, b in right if b < end + 24 * NEAR]
+def protected(text: str) -> list[tuple[str, int, int]]:
+    """Spans of personal data and then of secrets that lie outside it."""
+    found = patterns(text)
+    codes = [m.span() for m in LONG_CODE.finditer(text) if TURNS.search(m[0])]
+    if codes:
+        free = clear_of(found, *np.array(codes).T)
+        found += [(SECRET, *span) for span, outside in zip(codes, free) if outside]
+    return found
+
+
+def nearby(text: str, spans: list[tuple[str, int, int]]) -> list[list[tuple[int, int]]]:
+    """For each span, the whole words next to it, at most NEAR on each side, however far they reach."""
+    if not spans:
+        return []
+    around = [m.span() for m in WORD.finditer(text)]
+    first, last = np.array(around).T
+    _, starts, ends = zip(*spans)
+    left, right = np.searchsorted(last, starts), np.searchsorted(first, ends, "right")
+    return [around[max(0, i - NEAR):i] + around[j:j + NEAR] for i, j in zip(left, right)]
 
 
 def clear_of(spans: list[tuple[str, int, int]], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -94,8 +110,9 @@ def near_terms(batches):
         ids, subjects, terms = [], [], []
         for text_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
             text = text.as_py() or ""
-            spans = patterns(text)
-            near = sorted({(start, end, subject) for kind, a, b in spans for start, end in nearby(text, a, b)
+            spans = protected(text)
+            near = sorted({(start, end, subject) for (kind, a, b), words_by in zip(spans, nearby(text, spans))
+                           for start, end in words_by if any(map(str.isalnum, text[start:end]))
                            for subject in (kind, f"{kind} {text[a:b]}")})
             clear = clear_of(spans, *(np.array([n[i] for n in near], np.int64) for i in (0, 1)))
             for (start, end, subject), free in zip(near, clear):
@@ -161,7 +178,7 @@ def scan(text: Column, listed: np.ndarray) -> Column:
         rows = []
         for text, a, b, own in zip(texts, bounds, bounds[1:], np.split(chosen, np.searchsorted(chosen, offsets[1:-1]))):
             text = text.as_py() or ""
-            spans, first, last = patterns(text), starts[own] - a, ends[own] - a
+            spans, first, last = protected(text), starts[own] - a, ends[own] - a
             if len(own) and not text.isascii():
                 characters = np.cumsum((data[a:b] & 0xC0) != 0x80)
                 first, last = characters[first] - 1, characters[last - 1]
@@ -179,7 +196,7 @@ def scan(text: Column, listed: np.ndarray) -> Column:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end) of every document, by kind and then place.
 
-    Spans by pattern come first; disclosing words have the kind ``term``. NULL and empty texts
+    Spans by pattern come first, then those of kind ``secret``; disclosing words have the kind ``term``. NULL and empty texts
     have no spans."""
     ensure_checkpoint_dir(docs.sparkSession)
     disclosing = disclosing_terms(docs).checkpoint()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -124,6 +126,24 @@ def test_a_name_that_goes_with_one_address_is_masked_everywhere(spark):
     assert found[0] == ["Zoë", "Quillfeather"] and found[6] == ["Quillfeather"] and found[7] == []
 
 
+def test_secrets_are_found_and_what_names_them_is_disclosing(spark):
+    # made-up access tokens
+    secrets = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(6)]
+    rows = [(i, f"{SENTENCE}n{i} passkey = '{secret}' {SENTENCE}") for i, secret in enumerate(secrets)]
+    rows += [(6, SENTENCE * 20 + "a" * 40 + " " + "1" * 30)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: {(s.kind, r.text[s.start:s.end]) for s in r.spans}
+             for r in table.join(privacy.find_personal_data(table), "doc_id").collect()}
+    assert found == {i: {("secret", secret), ("term", "passkey")} for i, secret in enumerate(secrets)} | {6: set()}
+
+
+def test_words_near_data_count_however_long_they_are():
+    text = f"one two {'x' * 200} é, ann.lee@example.com ({'y' * 150} last"
+    near = privacy.nearby(text, privacy.protected(text))
+    assert [text[a:b] for a, b in near[0]] == ["one", "two", "x" * 200, "é,", "(" + "y" * 150, "last"]
+    assert privacy.nearby("", []) == []
+
+
 def test_copies_do_not_change_what_is_masked(spark):
     # invented numbers, and copies made on purpose
     rows = [(i, f"{SENTENCE}note{i} ringme +1 (555) 010-{1000 + i} {SENTENCE}") for i in range(8)]
