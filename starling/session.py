@@ -52,8 +52,9 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder under which jobs keep their tables."""
-    explicit = spark.conf.get("spark.starling.workdir", None)
+    """Shared folder under which jobs keep their tables: the one set for this library, the cluster's
+    checkpoint folder or, where neither is set, the warehouse."""
+    explicit = spark.conf.get("spark.starling.workdir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if explicit:
         return explicit.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/starling"
