@@ -1,13 +1,15 @@
 """Score texts with a log-bilinear language model trained by noise-contrastive estimation.
 
-The frequent words of the training texts form classes of their own, all others share one. The
-model predicts the next class from the two classes before it: each context word adds a vector,
-and the product with the next class's vector gives its logit. Matrix products over all contexts
-normalise it exactly. Within the shared class a word has its discounted relative frequency, and
-one event stands for every word unseen in training, so the chances of all events add up to 1.
-
-Counts cover all training texts. They are shuffled by word fingerprint; only a fixed number of
-the most frequent words and the class statistics reach the driver.
+Every frequent word has vectors of its own: two as context, one for each place before the next
+word, and one as the next word. Frequent words are split into groups of similar frequency. The
+model first predicts the next word's group and then the word within it, so that products with few
+vectors normalise it exactly, however large the vocabulary. Rare words share one more group, in
+which a word has its discounted relative frequency and one event stands for every word unseen in
+training. The chances of all events add up to 1.
+
+Each task trains on all tokens of its own texts; Spark averages what the tasks learnt. A word is
+frequent from sqrt(N) / 16 occurrences among N tokens. The vocabulary so grows with the corpus, but
+never beyond 16 * sqrt(N) words, and only these and a fixed number of word counts reach the driver.
 """
 
 from __future__ import annotations
@@ -23,9 +25,10 @@ from pyspark.sql import functions as F
 from starling.llm.text import as_bytes, words
 from starling.session import ensure_checkpoint_dir
 
-CLASSES = 128
-OTHER = CLASSES - 1
+DEPTH = 16
 HEAD_WORDS = 100_000
+STEP, NOISE, RATE = 1024, 64, 0.05
+BLOCK = 1 << 14
 END = np.uint64(0x5BD1E9955BD1E995)
 
 
@@ -60,65 +63,141 @@ def word_counts(training: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def contexts(classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Two classes before each token and its own, as one number; a text starts after two ENDs."""
-    start = np.zeros(len(classes), bool)
+def contexts(own: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word before each token and the one before that; a text starts after two ENDs (word 0)."""
+    start = np.zeros(len(own), bool)
     start[offsets[:-1]] = True
-    one = np.where(start, 0, np.roll(classes, 1))
-    two = np.where(start | np.roll(start, 1), 0, np.roll(classes, 2))
-    return (two * CLASSES + one) * CLASSES + classes
-
-
-def class_counts(training: DataFrame, classes: WordTable) -> tuple[np.ndarray, np.ndarray]:
-    """How often each context and next class occur, over all training texts."""
-    def count(batches):
+    return np.where(start, 0, np.roll(own, 1)), np.where(start | np.roll(start, 1), 0, np.roll(own, 2))
+
+
+def log_sum(logits: np.ndarray) -> np.ndarray:
+    top = logits.max(axis=1)
+    return top + np.log(np.exp(logits - top[:, None]).sum(axis=1))
+
+
+class Model:
+    """Vectors of ``n`` frequent words, numbered by falling frequency, and of their groups.
+
+    Number ``n`` stands for all rare words. The last component of a next word's or group's vector
+    is its bias, which starts at the logarithm of its frequency."""
+
+    def __init__(self, n: int, vectors: np.ndarray):
+        self.n, self.vectors, self.size = n, vectors, math.isqrt(n - 1) + 1
+        self.starts = np.cumsum([0, n + 1, n + 1, n])
+        self.first, self.second, self.word, self.group = np.split(vectors, self.starts[1:])
+
+    @classmethod
+    def untrained(cls, counts: np.ndarray, rare: int) -> Model:
+        n, size = len(counts), math.isqrt(len(counts) - 1) + 1
+        grouped = np.append(np.add.reduceat(counts, np.arange(0, n, size)), rare + 0.5)
+        vectors = np.random.default_rng(9).normal(0, 0.1, (3 * n + 2 + len(grouped), DEPTH + 1)).astype(np.float32)
+        model = cls(n, vectors)
+        model.first[:, -1], model.second[:, -1] = 1, 0
+        model.word[:, -1], model.group[:, -1] = np.log(counts / counts.sum()), np.log(grouped / grouped.sum())
+        return model
+
+    def group_of(self, own: np.ndarray) -> np.ndarray:
+        return np.where(own == self.n, len(self.group) - 1, own // self.size)
+
+    def log_chances(self, own: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """Natural logarithm of each token's chance after its two context words."""
+        out = np.empty(len(own))
+        for at in range(0, len(own), BLOCK):
+            part = slice(at, at + BLOCK)
+            context, group = self.first[one[part]] + self.second[two[part]], self.group_of(own[part])
+            logits = context @ self.group.T
+            value = logits[np.arange(len(group)), group] - log_sum(logits)
+            order = np.argsort(group, kind="stable")
+            bounds = np.searchsorted(group[order], np.arange(len(self.group)))
+            for number, rows in enumerate(np.split(order, bounds[1:])[:-1]):
+                if len(rows):
+                    low = number * self.size
+                    logits = context[rows] @ self.word[low:low + self.size].T
+                    value[rows] += logits[np.arange(len(rows)), own[part][rows] - low] - log_sum(logits)
+            out[part] = value
+        return out
+
+
+class Training:
+    """Noise-contrastive estimation: tell observed next words, and groups, from drawn ones."""
+
+    def __init__(self, model: Model):
+        self.model = Model(model.n, model.vectors.copy())
+        self.squares = np.ones_like(model.vectors)
+        self.touched = np.zeros(len(model.vectors), np.int64)
+        self.noise = [(start, table[:, -1].copy(), np.cumsum(np.exp(table[:, -1], dtype=float)))
+                      for start, table in zip(model.starts[2:], (model.word, model.group))]
+        self.random = np.random.default_rng(5)
+
+    def descend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
+        order = np.argsort(rows, kind="stable")
+        rows = rows[order]
+        first = np.flatnonzero(np.diff(rows, prepend=-1))
+        total, rows = np.add.reduceat(gradients[order], first), rows[first]
+        self.squares[rows] += total * total
+        self.model.vectors[rows] -= RATE * total / np.sqrt(self.squares[rows])
+        self.touched[rows] += np.diff(first, append=len(order))
+
+    def contrast(self, context: np.ndarray, seen: np.ndarray, start: int, log_noise: np.ndarray, drawn_by: np.ndarray) -> np.ndarray:
+        """Move the seen and the drawn vectors; return the gradient for each context."""
+        drawn = np.minimum(np.searchsorted(drawn_by, self.random.random(NOISE) * drawn_by[-1]), len(drawn_by) - 1)
+        near, far = self.model.vectors[start + seen], self.model.vectors[start + drawn]
+        offset = np.float32(math.log(NOISE))
+        missed = -1 / (1 + np.exp((context * near).sum(axis=1) - offset - log_noise[seen]))
+        taken = 1 / (1 + np.exp(offset + log_noise[drawn] - context @ far.T))
+        self.descend(start + np.concatenate([seen, drawn]), np.concatenate([missed[:, None] * context, taken.T @ context]))
+        return missed[:, None] * near + taken @ far
+
+    def learn(self, own: np.ndarray, one: np.ndarray, two: np.ndarray) -> None:
+        model, group = self.model, self.model.group_of(own)
+        for at in range(0, len(own), STEP):
+            part = slice(at, at + STEP)
+            context = model.first[one[part]] + model.second[two[part]]
+            frequent = np.flatnonzero(own[part] < model.n)
+            back = self.contrast(context, group[part], *self.noise[1])
+            if len(frequent):
+                back[frequent] += self.contrast(context[frequent], own[part][frequent], *self.noise[0])
+            back[:, -1] = 0
+            self.descend(np.concatenate([one[part], model.starts[1] + two[part]]), np.concatenate([back, back]))
+
+
+def train(training: DataFrame, vocabulary: WordTable, model: Model) -> Model:
+    """Train on all texts; each vector becomes the mean over tasks, weighted by how often they moved it."""
+    names = [f"x{i}" for i in range(DEPTH + 1)]
+
+    def learn(batches):
+        task = Training(model)
         for batch in batches:
             codes, offsets = tokens(batch.column("text"))
-            seen = np.bincount(contexts(classes.look_up(codes, OTHER), offsets), minlength=CLASSES**3)
-            cells = np.flatnonzero(seen)
-            yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(seen[cells])], ["cell", "count"])
-
-    found = training.select("text").mapInArrow(count, "cell int, count long").groupBy("cell").agg(F.sum("count").alias("count"))
-    found = found.toArrow().sort_by("cell")
-    return found["cell"].to_numpy(), found["count"].to_numpy()
-
-
-def train(cells: np.ndarray, counts: np.ndarray, depth: int = 16, steps: int = 1500, batch: int = 512,
-          noise: int = 16, rate: float = 0.02, seed: int = 9) -> np.ndarray:
-    """Log chances of the next class after every two classes, by noise-contrastive estimation.
-
-    Each step draws observed triples by their counts and, for each, ``noise`` classes from the
-    overall class frequencies; the model learns to tell them apart."""
-    rng = np.random.default_rng(seed)
-    frequency = np.bincount(cells % CLASSES, weights=counts, minlength=CLASSES) + 0.5
-    frequency /= frequency.sum()
-    drawn_by, noise_by = np.cumsum(counts) / counts.sum(), np.cumsum(frequency)
-    first, second, target = (rng.normal(0, 0.05, (CLASSES, depth)) for _ in range(3))
-    bias = np.log(frequency)
-    params = [first, second, target, bias]
-    squares = [np.full_like(p, 1e-4) for p in params]
-    for _ in range(steps):
-        cell = cells[np.minimum(np.searchsorted(drawn_by, rng.random(batch)), len(cells) - 1)]
-        a, b = cell // CLASSES**2, cell // CLASSES % CLASSES
-        candidates = np.minimum(np.searchsorted(noise_by, rng.random((batch, noise + 1))), CLASSES - 1)
-        candidates[:, 0] = cell % CLASSES
-        predicted = first[a] + second[b]
-        score = np.einsum("nd,nkd->nk", predicted, target[candidates]) + bias[candidates]
-        error = 1 / (1 + np.exp(np.log(noise * frequency[candidates]) - score))
-        error[:, 0] -= 1
-        error /= batch
-        back = np.einsum("nk,nkd->nd", error, target[candidates])
-        gradients = [np.zeros_like(p) for p in params]
-        np.add.at(gradients[0], a, back)
-        np.add.at(gradients[1], b, back)
-        np.add.at(gradients[2], candidates, error[:, :, None] * predicted[:, None])
-        np.add.at(gradients[3], candidates, error)
-        for p, g, s in zip(params, gradients, squares):
-            s += g * g
-            p -= rate * g / np.sqrt(s)
-    left, right = first @ target.T + bias, second @ target.T
-    total = np.log(np.exp(left) @ np.exp(right).T)
-    return left[:, None, :] + right[None, :, :] - total[:, :, None]
+            own = vocabulary.look_up(codes, model.n)
+            task.learn(own, *contexts(own, offsets))
+        rows = np.flatnonzero(task.touched)
+        columns = [rows, task.touched[rows], *task.model.vectors[rows].T]
+        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["row", "moves", *names])
+
+    learnt = training.select("text").mapInArrow(learn, "row long, moves long, " + ", ".join(f"{x} float" for x in names))
+    means = learnt.groupBy("row").agg(*[(F.sum(F.col(x) * F.col("moves")) / F.sum("moves")).cast("float").alias(x) for x in names])
+    means, vectors = means.toArrow(), model.vectors.copy()
+    vectors[means["row"].to_numpy()] = np.column_stack([means[x].to_numpy() for x in names])
+    return Model(model.n, vectors)
+
+
+def common_words(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints and counts by falling count: the end, words that occur ``least`` times, and
+    the most frequent others as long as there are at most HEAD_WORDS.
+
+    A histogram of counts tells where to stop, so that only chosen words reach the driver."""
+    level = F.floor(F.log2("count") * 16)
+    stop, held = math.inf, 0
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        held += row[1]
+        if held > HEAD_WORDS:
+            break
+        stop = row[0]
+    chosen = (F.col("count") >= least) | (F.col("word") == int(END.view(np.int64)))
+    head = counts.where(chosen | (level >= stop) if stop < math.inf else chosen).toPandas()
+    head = head.sort_values(["count", "word"], ascending=[False, True])
+    return head["word"].to_numpy(np.int64).view(np.uint64), head["count"].to_numpy(np.int64)
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -132,25 +211,24 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     total, distinct, once, twice = counts.agg(
         F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1),
         F.count_if(F.col("count") == 2)).first()
-    head = counts.orderBy(F.desc("count"), "word").limit(HEAD_WORDS).toPandas()
-    codes, often = head["word"].to_numpy(np.int64).view(np.uint64), head["count"].to_numpy(np.int64)
-    frequent = np.concatenate([[END], codes[codes != END][:CLASSES - 2]]) if len(codes) else codes
-    order, rank = np.argsort(frequent), np.argsort(codes)
-    classes, known = WordTable(frequent[order], order), WordTable(codes[rank], often[rank])
-    chances = train(*class_counts(training, classes)).reshape(-1) / np.log(10) if total else np.zeros(CLASSES**3)
-    chances = chances.astype(np.float32)
-
-    shared = total - int(known.look_up(frequent, 0).sum())
-    members = distinct - len(frequent)
+    codes, often = common_words(counts, math.sqrt(total) / 16)
+    frequent = (often >= math.sqrt(total) / 16) & (codes != END)
+    chosen = np.concatenate([codes[codes == END], codes[frequent]])
+    order, rank = np.argsort(chosen), np.argsort(codes)
+    vocabulary, known = WordTable(chosen[order], order), WordTable(codes[rank], often[rank])
+    n, own_counts = len(chosen), known.look_up(chosen, 0)
+    shared, members = total - int(own_counts.sum()), distinct - n
+    model = train(training, vocabulary, Model.untrained(own_counts, shared)) if total else None
+
     discount = (once + 0.5) / (once + 2 * twice + 1)
     unseen = math.log10(discount * members / shared) if members else 0.0
 
     def score(batches):
         for batch in batches:
             codes, offsets = tokens(batch.column("text"))
-            own, count = classes.look_up(codes, OTHER), known.look_up(codes, 0)
-            value = chances[contexts(own, offsets)].astype(float)
-            common = (own == OTHER) & (count > 0)
+            own, count = vocabulary.look_up(codes, n), known.look_up(codes, 0)
+            value = model.log_chances(own, *contexts(own, offsets)) / math.log(10) if model else np.zeros(len(own))
+            common = (own == n) & (count > 0)
             value[common] += np.log10((count[common] - discount) / max(shared, 1))
             rare = count == 0
             sums = [np.add.reduceat(x, offsets[:-1]) for x in (~rare * 1, np.log10(count + 1.0), value)]

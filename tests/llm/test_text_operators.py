@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -153,6 +155,32 @@ def test_copies_do_not_change_what_is_masked(spark):
     assert once[0] == ["ringme"] and all(often[i] == once[i] for i in once)
 
 
+def test_chances_of_all_words_add_up_to_one():
+    rng = np.random.default_rng(4)
+    counts = np.sort(rng.integers(5, 5000, 90))[::-1]
+    training = scoring.Training(scoring.Model.untrained(counts, 700))
+    for _ in range(5):
+        training.learn(*rng.integers(0, 91, (3, 5000)))
+    for one, two in ((0, 0), (3, 90), (90, 17)):
+        chances = training.model.log_chances(np.arange(91), np.full(91, one), np.full(91, two))
+        assert abs(np.exp(chances).sum() - 1) < 1e-5
+
+
+def test_language_model_learns_what_follows(spark):
+    rng = np.random.default_rng(8)
+    texts = [" ".join(f"{'abcdefgh'[i]}1 {'abcdefgh'[i]}2" for i in rng.integers(0, 8, 100)) for _ in range(400)]
+    table = spark.createDataFrame(list(enumerate([*texts, "A1 a2 new", None])), "doc_id long, text string")
+    rows = {r.doc_id: r for r in scoring.score_texts(table, table.where("doc_id < 300")).collect()}
+    counts = Counter(w for text in texts[:300] for w in [*text.split(), "end"])
+    total = sum(counts.values())
+    for doc_id, text in {**dict(enumerate(texts)), 400: "a1 a2 new", 401: ""}.items():
+        found, own = rows[doc_id], [*text.split(), "end"]
+        base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own)
+        assert (found.n_tokens, found.n_known, found.train_tokens) == (len(own), sum(w in counts for w in own), total)
+        assert abs(found.base_score - base) < 1e-6
+    assert sum(rows[i].score for i in range(300, 400)) > 0.75 * sum(rows[i].base_score for i in range(300, 400))
+
+
 def test_scores_without_training_texts(docs):
     rows = scoring.score_texts(docs, docs.where("false")).collect()
     assert len(rows) == 8 and all(r.score == 0 and r.n_known == 0 and r.train_tokens == 0 for r in rows)
