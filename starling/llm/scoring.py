@@ -28,7 +28,7 @@ from starling.session import ensure_checkpoint_dir
 DEPTH = 16
 HEAD_WORDS = 100_000
 STEP, NOISE, RATE = 1024, 64, 0.05
-BLOCK = 1 << 14
+BLOCK, SLICE = 1 << 16, 1 << 10
 END = np.uint64(0x5BD1E9955BD1E995)
 
 
@@ -71,8 +71,10 @@ def contexts(own: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def log_sum(logits: np.ndarray) -> np.ndarray:
+    """Logarithm of the sum of each row's exponentials; overwrites ``logits``."""
     top = logits.max(axis=1)
-    return top + np.log(np.exp(logits - top[:, None]).sum(axis=1))
+    logits -= top[:, None]
+    return top + np.log(np.exp(logits, out=logits).sum(axis=1))
 
 
 class Model:
@@ -105,15 +107,20 @@ class Model:
         for at in range(0, len(own), BLOCK):
             part = slice(at, at + BLOCK)
             context, group = self.first[one[part]] + self.second[two[part]], self.group_of(own[part])
-            logits = context @ self.group.T
-            value = logits[np.arange(len(group)), group] - log_sum(logits)
+            value = np.empty(len(group), np.float32)
+            for low in range(0, len(group), SLICE):
+                rows = slice(low, low + SLICE)
+                logits = context[rows] @ self.group.T
+                value[rows] = logits[np.arange(len(logits)), group[rows]]
+                value[rows] -= log_sum(logits)
             order = np.argsort(group, kind="stable")
             bounds = np.searchsorted(group[order], np.arange(len(self.group)))
             for number, rows in enumerate(np.split(order, bounds[1:])[:-1]):
                 if len(rows):
                     low = number * self.size
                     logits = context[rows] @ self.word[low:low + self.size].T
-                    value[rows] += logits[np.arange(len(rows)), own[part][rows] - low] - log_sum(logits)
+                    value[rows] += logits[np.arange(len(rows)), own[part][rows] - low]
+                    value[rows] -= log_sum(logits)
             out[part] = value
         return out
 
@@ -130,21 +137,29 @@ class Training:
         self.random = np.random.default_rng(5)
 
     def descend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
-        order = np.argsort(rows, kind="stable")
+        order = np.argsort(rows)
         rows = rows[order]
-        first = np.flatnonzero(np.diff(rows, prepend=-1))
-        total, rows = np.add.reduceat(gradients[order], first), rows[first]
-        self.squares[rows] += total * total
-        self.model.vectors[rows] -= RATE * total / np.sqrt(self.squares[rows])
-        self.touched[rows] += np.diff(first, append=len(order))
+        bounds = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1], [True]]))
+        total, rows = np.add.reduceat(gradients[order], bounds[:-1]), rows[bounds[:-1]]
+        squares = self.squares[rows] + total * total
+        self.squares[rows] = squares
+        total *= RATE
+        total /= np.sqrt(squares, out=squares)
+        self.model.vectors[rows] -= total
+        self.touched[rows] += bounds[1:] - bounds[:-1]
 
     def contrast(self, context: np.ndarray, seen: np.ndarray, start: int, log_noise: np.ndarray, drawn_by: np.ndarray) -> np.ndarray:
         """Move the seen and the drawn vectors; return the gradient for each context."""
         drawn = np.minimum(np.searchsorted(drawn_by, self.random.random(NOISE) * drawn_by[-1]), len(drawn_by) - 1)
         near, far = self.model.vectors[start + seen], self.model.vectors[start + drawn]
         offset = np.float32(math.log(NOISE))
-        missed = -1 / (1 + np.exp((context * near).sum(axis=1) - offset - log_noise[seen]))
-        taken = 1 / (1 + np.exp(offset + log_noise[drawn] - context @ far.T))
+        missed = -1 / (1 + np.exp(np.einsum("nd,nd->n", context, near) - offset - log_noise[seen]))
+        against = -far
+        against[:, -1] += offset + log_noise[drawn]
+        taken = context @ against.T
+        np.exp(taken, out=taken)
+        taken += 1
+        np.reciprocal(taken, out=taken)
         self.descend(start + np.concatenate([seen, drawn]), np.concatenate([missed[:, None] * context, taken.T @ context]))
         return missed[:, None] * near + taken @ far
 
