@@ -106,7 +106,7 @@ class Model:
         out = np.empty(len(own))
         for at in range(0, len(own), BLOCK):
             part = slice(at, at + BLOCK)
-            context, group = self.first[one[part]] + self.second[two[part]], self.group_of(own[part])
+            context, group = self.first.take(one[part], axis=0) + self.second.take(two[part], axis=0), self.group_of(own[part])
             value = np.empty(len(group), np.float32)
             for low in range(0, len(group), SLICE):
                 rows = slice(low, low + SLICE)
@@ -118,7 +118,7 @@ class Model:
             for number, rows in enumerate(np.split(order, bounds[1:])[:-1]):
                 if len(rows):
                     low = number * self.size
-                    logits = context[rows] @ self.word[low:low + self.size].T
+                    logits = context.take(rows, axis=0) @ self.word[low:low + self.size].T
                     value[rows] += logits[np.arange(len(rows)), own[part][rows] - low]
                     value[rows] -= log_sum(logits)
             out[part] = value
@@ -140,8 +140,8 @@ class Training:
         order = np.argsort(rows)
         rows = rows[order]
         bounds = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1], [True]]))
-        total, rows = np.add.reduceat(gradients[order], bounds[:-1]), rows[bounds[:-1]]
-        squares = self.squares[rows] + total * total
+        total, rows = np.add.reduceat(gradients.take(order, axis=0), bounds[:-1]), rows[bounds[:-1]]
+        squares = self.squares.take(rows, axis=0) + total * total
         self.squares[rows] = squares
         total *= RATE
         total /= np.sqrt(squares, out=squares)
@@ -151,7 +151,7 @@ class Training:
     def contrast(self, context: np.ndarray, seen: np.ndarray, start: int, log_noise: np.ndarray, drawn_by: np.ndarray) -> np.ndarray:
         """Move the seen and the drawn vectors; return the gradient for each context."""
         drawn = np.minimum(np.searchsorted(drawn_by, self.random.random(NOISE) * drawn_by[-1]), len(drawn_by) - 1)
-        near, far = self.model.vectors[start + seen], self.model.vectors[start + drawn]
+        near, far = (self.model.vectors.take(start + x, axis=0) for x in (seen, drawn))
         offset = np.float32(math.log(NOISE))
         missed = -1 / (1 + np.exp(np.einsum("nd,nd->n", context, near) - offset - log_noise[seen]))
         against = -far
@@ -167,7 +167,7 @@ class Training:
         model, group = self.model, self.model.group_of(own)
         for at in range(0, len(own), STEP):
             part = slice(at, at + STEP)
-            context = model.first[one[part]] + model.second[two[part]]
+            context = model.first.take(one[part], axis=0) + model.second.take(two[part], axis=0)
             frequent = np.flatnonzero(own[part] < model.n)
             back = self.contrast(context, group[part], *self.noise[1])
             if len(frequent):
