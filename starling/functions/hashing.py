@@ -11,7 +11,7 @@ unique encoding.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEPARATOR = "||"
@@ -54,3 +54,20 @@ def optional_part(c: str | Column) -> Column:
 def row_hash(*parts: Column) -> Column:
     """SHA-256 hex of the rendered parts joined by ``||``."""
     return F.sha2(F.concat_ws(SEPARATOR, *parts), 256)
+
+
+def pack_hashes(df: DataFrame, hash_col: str = "row_hash") -> DataFrame:
+    """Hold fingerprints as 32 bytes instead of 64 digits while their rows are shuffled. Other
+    text in the column stays as it is."""
+    is_hash = F.col(hash_col).rlike("^[0-9a-f]{64}$")
+    return df.withColumns({"_digest": F.when(is_hash, F.unhex(hash_col)), hash_col: F.when(~is_hash, F.col(hash_col))})
+
+
+def unpack_hashes(df: DataFrame, hash_col: str = "row_hash") -> DataFrame:
+    return df.withColumn(hash_col, F.coalesce(F.lower(F.hex("_digest")), hash_col)).drop("_digest")
+
+
+def row_codes(columns: list[str]) -> list[Column]:
+    """Two numbers of 64 bits that tell whole rows apart. NULL differs from any value."""
+    parts = [part for c in columns for part in (F.col(c), F.col(c).isNull())]
+    return [F.xxhash64(F.lit(seed), *parts).alias(f"_code{seed}") for seed in (0, 1)]

@@ -12,6 +12,7 @@ of daily loads is rebuilt.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -316,11 +317,9 @@ def refresh_warehouse_rerun(spark, data_dir) -> DataFrame:
     wh.refresh(feeds, AS_OF)
     first = {t: wh.stored.folders(t) for t in wh.tables()}
     wh.refresh(feeds, AS_OF)
-    changed = {}
-    for t, folders in first.items():
-        before, after = wh.stored.snapshot(t, folders), wh.stored.read(t)
-        changed[t] = before.exceptAll(after).unionByName(after.exceptAll(before))
-    return row_counts(changed).withColumnRenamed("row_count", "rows_changed")
+    changed = [wh.stored.moves(t, folders).select(F.lit(t).alias("table_name"), (F.col("rows_added") + F.col("rows_removed")).alias("rows_changed"))
+               for t, folders in first.items()]
+    return reduce(DataFrame.union, changed)
 
 
 # Three daily loads, of which the log and the reports tell.
