@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starling.functions.hashing import pack_hashes, unpack_hashes
+
 
 class DuplicateSourceKeys(ValueError):
     """The source of a merge holds more than one row for a key."""
@@ -49,7 +51,9 @@ def changed_rows(target: DataFrame | None, source: DataFrame, keys: list[str],
             if c not in source.columns:
                 out = out.withColumn(c, F.lit(None).cast("long"))
         return out.withColumn("_is_new", F.lit(True))
-    t = target.select(*keys, hash_col, *preserve).withColumn("_present", F.lit(True))
+    # of a stored hash, 8 bytes are enough to compare sums
+    code = F.xxhash64(hash_col)
+    t = target.select(*keys, *([hash_col, *preserve] if preserve else [code.alias("_code")])).withColumn("_present", F.lit(True))
     t = t.select(*[F.col(c).alias(f"_t_{c}") for c in t.columns])
     tk = [f"_t_{k}" for k in keys]
 
@@ -65,12 +69,12 @@ def changed_rows(target: DataFrame | None, source: DataFrame, keys: list[str],
     if not preserve:
         # A key may have several rows. It is unchanged only if both sides have the same hashes,
         # equally often; otherwise all its source rows count, and replace what is stored.
-        code = F.xxhash64(F.col(hash_col)).cast("decimal(20,0)")
         every = Window.partitionBy(*keys)
-        rows = source.withColumns({"_rows": F.count("*").over(every), "_sum": F.sum(code).over(every)})
-        stored = t_hit.groupBy(*tk).agg(F.count("*").alias("_t_rows"), F.sum(F.xxhash64(f"_t_{hash_col}").cast("decimal(20,0)")).alias("_t_sum"))
+        rows = pack_hashes(source.withColumn("_code", code), hash_col).withColumns(
+            {"_rows": F.count("*").over(every), "_sum": F.sum(F.col("_code").cast("decimal(20,0)")).over(every)})
+        stored = t_hit.groupBy(*tk).agg(F.count("*").alias("_t_rows"), F.sum(F.col("_t__code").cast("decimal(20,0)")).alias("_t_sum"))
         same = (F.col("_rows") == F.col("_t_rows")) & (F.col("_sum") == F.col("_t_sum"))
-        return rows.join(stored, cond(rows, stored), "left").where(~F.coalesce(same, F.lit(False))).select(
+        return unpack_hashes(rows.join(stored, cond(rows, stored), "left").where(~F.coalesce(same, F.lit(False))), hash_col).select(
             *source.columns, F.col("_t_rows").isNull().alias("_is_new"))
     joined = source.join(t_hit, cond(source, t_hit), "left")
     differs = (F.col("_t__present").isNull() | F.col(f"_t_{hash_col}").isNull()
