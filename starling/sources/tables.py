@@ -116,9 +116,10 @@ class Tables:
     def _gathered(rows: DataFrame, partition_by: str) -> DataFrame:
         """Rows dealt so that each partition gets few files; adaptive execution splits one that is
         unusually large."""
-        if "row_hash" not in rows.columns:
-            return rows.hint("rebalance", partition_by)
-        return unpack_hashes(pack_hashes(rows).hint("rebalance", partition_by)).select(rows.columns)
+        # streams with state run without adaptive execution, which ignores the hint
+        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        deal = lambda df: df.hint("rebalance", partition_by) if adaptive else df.repartition(partition_by)
+        return unpack_hashes(deal(pack_hashes(rows))).select(rows.columns) if "row_hash" in rows.columns else deal(rows)
 
     def _write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"{self.root}/tables/{table}/{LOAD}={uuid.uuid4().hex[:12]}"

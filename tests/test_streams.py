@@ -48,3 +48,10 @@ def test_each_missing_key_is_quarantined(spark):
     found = raw_quarantine({"raw_order_items": feed(spark, "raw_order_items", [{"order_item_id": "OI1"}])})
     assert sorted((r.reason, r.column_name, r.raw_value) for r in found.collect()) == [
         ("null_key", "order_id", None), ("null_key", "product_id", None)]
+
+
+def test_a_stream_writes_one_file_for_each_day(spark, tmp_path):
+    orders = [{"order_id": f"O{i}", "order_date": f"2025-01-0{i % 3 + 1}"} for i in range(60)]
+    arrive(spark, tmp_path, "raw_orders", 0, orders)
+    stored = streams.stream_orders_clean(spark, str(tmp_path), str(tmp_path / "work"))
+    assert stored.count() == 60 and len(stored.inputFiles()) == 3
