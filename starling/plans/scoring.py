@@ -57,7 +57,8 @@ def return_propensity(orders: DataFrame, items: DataFrame, customers: DataFrame
                       split: dt.date) -> DataFrame:
     """Train on orders dated before ``split`` and score those from ``split`` on (orders
     with a NULL status are left out of both). Returns order_id and score in [0, 1]."""
-    feats = order_features(orders.where(F.col("order_status").isNotNull()), items, customers)
+    # fitting, its summary and scoring each read the features, which take several shuffles to build
+    feats = order_features(orders.where(F.col("order_status").isNotNull()), items, customers).checkpoint()
     train = feats.where(F.col("order_date") < F.lit(split))
     score = feats.where(F.col("order_date") >= F.lit(split))
     pipeline = Pipeline(stages=[
