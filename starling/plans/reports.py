@@ -88,9 +88,10 @@ def monthly_revenue_by_category(fact, calendar, products) -> DataFrame:
 def top_products_by_revenue(fact, products, k: int = 20) -> DataFrame:
     """The ``k`` products with most net revenue and their share of all revenue (rows
     without a product count in the total). A top-k report: the limit is the feature."""
-    per = (fact.where(F.col("fk_product_sk").isNotNull())
-               .groupBy("fk_product_sk").agg(F.sum("revenue_net").alias("receita_liquida")))
-    total = fact.agg(F.sum("revenue_net")).first()[0]  # one scalar aggregate
+    # one row for each product, read twice, so that the fact is computed once
+    sums = fact.groupBy("fk_product_sk").agg(F.sum("revenue_net").alias("receita_liquida")).checkpoint()
+    per = sums.where(F.col("fk_product_sk").isNotNull())
+    total = sums.agg(F.sum("receita_liquida")).first()[0]
     p = products.select(F.col("product_sk").alias("fk_product_sk"), "nk_product_id", "product_name")
     top = (per.join(p, "fk_product_sk", "left")
               .orderBy(F.desc("receita_liquida"), F.asc("nk_product_id"))
