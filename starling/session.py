@@ -24,6 +24,9 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
+# Adaptive execution merges small shuffle partitions up to this size. The sorts and joins of a task
+# hold many times as much in memory, so it is kept below Spark's 64 MB unless the session has its own.
+PARTITION_SIZE = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m")
 
 
 def build_session(app_name: str = "starling", master: str | None = None,
@@ -47,6 +50,8 @@ def configure(spark: SparkSession) -> SparkSession:
     folder exists."""
     for key, value in RUNTIME_SETTINGS.items():
         spark.conf.set(key, value)
+    if not spark.conf.get(PARTITION_SIZE[0], None):
+        spark.conf.set(*PARTITION_SIZE)
     ensure_checkpoint_dir(spark)
     return spark
 
