@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 BITS = 24
 
 
-def bitmap_of(values: DataFrame, column: Column) -> np.ndarray:
-    """Two MB with a set bit for the leading bits of each 64-bit hash in ``column``."""
-    cell = F.shiftrightunsigned(column, 64 - BITS) + 1
+def bitmap_of(values: DataFrame, column: Column, bits: int = BITS) -> np.ndarray:
+    """A set bit for the leading ``bits`` bits of each 64-bit hash in ``column``; two MB for 24."""
+    cell = F.shiftrightunsigned(column, 64 - bits) + 1
     parts = (values.groupBy(F.bitmap_bucket_number(cell).alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits")).collect())
-    out = np.zeros(2**BITS // 8, np.uint8)
+    out = np.zeros(2**bits // 8, np.uint8)
     for row in parts:
-        bits = np.frombuffer(row["bits"], np.uint8)
-        out[(row["part"] - 1) * len(bits):row["part"] * len(bits)] = bits
+        part = np.frombuffer(row["bits"], np.uint8)
+        out[(row["part"] - 1) * len(part):row["part"] * len(part)] = part
     return out
 
 
 def may_hold(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each 64-bit hash may be in the set."""
-    cell = (hashes.view(np.uint64) >> np.uint64(64 - BITS)).astype(np.int64)
+    bits = len(bitmap).bit_length() + 2
+    cell = (hashes.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
     return (bitmap[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)

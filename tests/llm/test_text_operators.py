@@ -61,6 +61,20 @@ def test_a_common_phrase_is_split_among_groups(spark, monkeypatch):
     assert 0 < max(sizes) <= 2000
 
 
+def test_short_common_phrases_are_not_compared(spark, monkeypatch):
+    letters = np.random.default_rng(4).integers(97, 123, (60, 2, 120), np.uint8)
+    texts = [(i, bytes(a).decode() + "forty bytes that all of these texts hold" + bytes(b).decode()) for i, (a, b) in enumerate(letters)]
+    compared, compare = [], repeats.compare_stretches
+
+    def watched(first, most):
+        compared.append(first.count())
+        return compare(first, most)
+
+    monkeypatch.setattr(repeats, "compare_stretches", watched)
+    left = repeats.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert compared == [0] and {r.doc_id: bytes(r.kept).decode() for r in left} == dict(texts)
+
+
 def test_similar_texts_link(docs):
     found = {r.doc_id: (r["size"], r.component_id) for r in similar.link(docs, 4, 85).collect()}
     assert found[1] == (0, 1) and found[2] == (0, 2) and found[5] == (1, 5)
