@@ -7,6 +7,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +76,45 @@ def test_short_common_phrases_are_not_compared(spark, monkeypatch):
     assert compared == [0] and {r.doc_id: bytes(r.kept).decode() for r in left} == dict(texts)
 
 
+def changed_copies(count: int) -> list[str]:
+    """Made-up texts: copies of two texts that share a passage, each with up to 7 words replaced."""
+    rng = np.random.default_rng(5)
+    shared = [f"s{i}" for i in range(40)]
+    texts = []
+    for n in range(count):
+        words = shared + [f"{'ab'[n % 2]}{i}" for i in range(90)]
+        for at in rng.choice(len(words), n % 8, replace=False):
+            words[at] = f"new{rng.integers(300)}"
+        texts.append(" ".join(words))
+    return texts
+
+
+def test_many_changed_copies_are_compared_with_few_texts(spark, monkeypatch):
+    texts = changed_copies(400)
+    sets = [{tuple(w[i:i + 4]) for i in range(len(w) - 3)} for w in map(str.split, texts)]
+    names = list(range(len(texts)))
+    for b in names:
+        for a in range(b):
+            if names[a] != names[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((names[a], names[b]))
+                names = [low if name == high else name for name in names]
+    compared, verify, bound = spark.sparkContext.accumulator(0), similar.verify, similar.most_in_common
+
+    def count_and_verify(pairs, *others):
+        compared.add(pairs.count())
+        return verify(pairs, *others)
+
+    def count_and_bound(left: pa.Array, right: pa.Array) -> pa.Array:
+        compared.add(len(left))
+        return bound(left, right)
+
+    monkeypatch.setattr(similar, "verify", count_and_verify)
+    monkeypatch.setattr(similar, "most_in_common", count_and_bound)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.component_id for r in similar.link(table).collect()} == dict(enumerate(names))
+    assert len(set(names)) > 2 and compared.value < 10 * len(texts), compared.value
+
+
 def test_similar_texts_link(docs):
     found = {r.doc_id: (r["size"], r.component_id) for r in similar.link(docs, 4, 85).collect()}
     assert found[1] == (0, 1) and found[2] == (0, 2) and found[5] == (1, 5)
