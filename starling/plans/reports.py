@@ -103,16 +103,26 @@ def top_products_by_revenue(fact, products, k: int = 20) -> DataFrame:
 
 
 def customer_lifetime_revenue(fact, calendar, history) -> DataFrame:
+    """Revenue, orders, first and last order date and versions with sales of each customer.
+
+    Lines are summed per order and then per customer version before versions meet their customer,
+    so a customer with a large share of all orders never fills one task. Only orders that several
+    versions share keep their id until the end, where they count once."""
     ids = history.select(F.col("customer_sk").alias("_sk"), F.col("customer_id").alias("_cid"))
-    rows = (_with_dates(fact, calendar, "data")
-            .join(ids, F.col("fk_customer_sk") == F.col("_sk"), "left")
-            .withColumn("customer_id",
-                        F.when(F.col("fk_customer_sk") == 0, F.lit("_UNKNOWN_")).otherwise(F.col("_cid"))))
-    return (rows.groupBy("customer_id")
-                .agg(F.sum("revenue_net").alias("receita_liquida"),
-                     F.countDistinct("order_id").alias("orders"),
-                     F.min("data").alias("first_order"), F.max("data").alias("last_order"),
-                     F.countDistinct("fk_customer_sk").alias("versions")))
+    orders = (_with_dates(fact, calendar, "data").groupBy("order_id", "fk_customer_sk")
+              .agg(F.sum("revenue_net").alias("_net"), F.min("data").alias("_first"), F.max("data").alias("_last")))
+    shared = F.count("*").over(Window.partitionBy("order_id")) > 1
+    versions = (orders.withColumn("_shared", F.when(shared, F.col("order_id"))).groupBy("fk_customer_sk", "_shared")
+                .agg(F.sum("_net").alias("_net"), F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+                     F.count(F.when(F.col("_shared").isNull(), F.col("order_id"))).alias("_orders"))
+                .join(ids, F.col("fk_customer_sk") == F.col("_sk"), "left")
+                .withColumn("customer_id",
+                            F.when(F.col("fk_customer_sk") == 0, F.lit("_UNKNOWN_")).otherwise(F.col("_cid"))))
+    return (versions.groupBy("customer_id")
+                    .agg(F.sum("_net").cast("decimal(28,2)").alias("receita_liquida"),
+                         (F.sum("_orders") + F.countDistinct("_shared")).alias("orders"),
+                         F.min("_first").alias("first_order"), F.max("_last").alias("last_order"),
+                         F.countDistinct("fk_customer_sk").alias("versions")))
 
 
 def revenue_by_weekday(fact, calendar) -> DataFrame:

@@ -48,3 +48,15 @@ def test_partition_size_is_bounded_unless_the_session_has_its_own(spark):
     assert session.configure(other).conf.get(key) == size
     other.conf.set(key, "1m")
     assert session.configure(other).conf.get(key) == "1m"
+
+
+def test_lifetime_revenue_sums_versions_before_they_meet_their_customer(spark):
+    """Order O1 has lines of two versions of customer A; one order has no known customer."""
+    fact = spark.createDataFrame([("O1", 1, 1, 5), ("O1", 1, 2, 7), ("O2", 2, 2, 1), ("O2", 2, 2, 1), ("O3", 1, 0, 4)],
+                                 "order_id string, fk_tempo_sk int, fk_customer_sk long, n int").withColumn("revenue_net", F.col("n").cast("decimal(18,2)"))
+    calendar = spark.createDataFrame([(1, dt.date(2025, 1, 1)), (2, dt.date(2025, 1, 2))], "tempo_sk int, data date")
+    history = spark.createDataFrame([(1, "A"), (2, "A"), (3, "B")], "customer_sk long, customer_id string")
+    report = reports.customer_lifetime_revenue(fact, calendar, history)
+    assert "Aggregate" in report._jdf.queryExecution().optimizedPlan().toString().split("LeftOuter")[1]
+    got = {r.customer_id: tuple(r)[1:] for r in report.collect()}
+    assert got == {"A": (14, 2, dt.date(2025, 1, 1), dt.date(2025, 1, 2), 2), "_UNKNOWN_": (4, 1, dt.date(2025, 1, 1), dt.date(2025, 1, 1), 1)}
