@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starling.operators.merge import changed_rows
+from starling.plans import gold, silver
 from starling.plans.schemas import table_schema
 from starling.plans.warehouse import Warehouse
 from starling.session import new_work_dir
@@ -60,3 +61,30 @@ def test_line_that_changes_order_leaves_the_old_one(spark):
 
 def test_equal_lines_without_an_id_are_counted(spark):
     assert _after(spark, [("O1", None, 1, "a")] * 3, [("O1", None, 1, "a")] * 2) == [("O1", "", "a")] * 2
+
+
+def test_derived_columns_follow_from_what_is_merged(spark):
+    """Rows without their hash are merged as rows with it, and get it when they are stored."""
+    def orders(*values):
+        typed = spark.createDataFrame(values, "order_id string, day string, order_status string")
+        return typed.select("order_id", F.lit("C1").alias("customer_id"), F.to_date("day").alias("order_date"), "order_status",
+                            F.lit(1).cast("decimal(18,2)").alias("total_amount"))
+    derived = {"row_hash": silver.orders_hash()}
+    first = orders(("O1", "2025-01-01", "NEW"), ("O2", "2025-01-01", "NEW"))
+    second = orders(("O1", "2025-01-02", "SENT"), ("O2", "2025-01-01", "NEW"), ("O3", "2025-01-03", "NEW"))
+    left, right = (Warehouse(spark, new_work_dir(spark, "derived")) for _ in range(2))
+    for rows in (first, second):
+        left.upsert("orders_clean", rows, derived)
+        right.upsert("orders_clean", rows.withColumns(derived))
+    stored = sorted(left.table("orders_clean").collect())
+    assert stored == sorted(right.table("orders_clean").collect()) and [r.order_status for r in stored] == ["SENT", "NEW", "NEW"]
+    assert all(len(r.row_hash) == 64 for r in stored)
+    assert not left.upsert("orders_clean", second, derived)
+
+
+def test_customers_are_looked_up_for_orders_not_for_lines(spark):
+    empty = {t: spark.createDataFrame([], table_schema(t)).checkpoint() for t in
+             ("order_items_clean", "orders_clean", "dim_tempo", "dim_produto", "dim_cliente_scd")}
+    plan = gold.fact_stage(*empty.values(), days=None)._jdf.queryExecution().analyzed().toString()
+    lookup = plan[plan.index("(customer_id#"):]  # the condition of the lookup and what it reads
+    assert "_v_from" in lookup and "order_item_id" not in lookup
